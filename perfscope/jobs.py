@@ -7,10 +7,17 @@ defaults of the standard dashboard view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from perfscope.operators import rollups
-from perfscope.plans import reports, series, top
-from perfscope.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from perfscope.operators import dictionary, normalize, rollups, tags, timers
+from perfscope.plans import dashboard, ingest, materialize, monitoring, reports, series, top
+from perfscope.schemas import REQUEST_COLUMNS
+from perfscope.session import new_work_dir
+from perfscope.sources import packets, store
+from perfscope.sources.tables import read_stream_table, read_table, stream_pattern, table_path
+from perfscope.streaming import dictionary as stream_dict
+from perfscope.streaming import ingest as stream_ingest
+from perfscope.streaming import rollups as stream_rollups
 
 # Standard dashboard view used by the job defaults.
 SERIES_START = "2026-04-30 21:00:00"
@@ -181,3 +188,273 @@ def series_zero_fill(spark, tables_dir, start=SERIES_START, end=SERIES_END, inte
     """Dense requests-per-second series with zeros for empty buckets."""
     rps = series_rps(spark, tables_dir, start, end, interval)
     return series.series_zero_fill(rps, start, end, interval, "rps")
+
+
+# Dictionary -------------------------------------------------------------------
+
+def _table(spark, tables_dir, name):
+    return read_table(spark, tables_dir, name)
+
+
+def build_dictionary(spark, tables_dir):
+    """Every string of the wire records by source column, with its id."""
+    return dictionary.build_dictionary(_table(spark, tables_dir, "wire_records"))
+
+
+def new_dictionary_entries(spark, tables_dir):
+    """Entries of the wire records not yet stored in dictionary_entries."""
+    batch = dictionary.build_dictionary(_table(spark, tables_dir, "wire_records"))
+    return dictionary.new_dictionary_entries(batch, _table(spark, tables_dir, "dictionary_entries"))
+
+
+def dedupe_dictionary(spark, tables_dir):
+    """One stored dictionary row per column and id."""
+    return dictionary.dedupe_dictionary(_table(spark, tables_dir, "dictionary_entries"))
+
+
+def lookup_names(spark, tables_dir):
+    """Each script name of the requests resolved through the dictionary."""
+    return dictionary.script_names(_requests(spark, tables_dir),
+                                   _table(spark, tables_dir, "dictionary_entries"))
+
+
+def list_schemas(spark, tables_dir):
+    """URL schemes for the scheme filter, without ''."""
+    return dictionary.list_schemas(_table(spark, tables_dir, "dictionary_entries"))
+
+
+def list_server_names(spark, tables_dir):
+    """Server names for the server filter."""
+    return dictionary.list_server_names(_table(spark, tables_dir, "dictionary_entries"))
+
+
+def list_hostnames(spark, tables_dir):
+    """Host names for the host filter."""
+    return dictionary.list_hostnames(_table(spark, tables_dir, "dictionary_entries"))
+
+
+def dictionary_row_counts(spark, tables_dir):
+    """Stored dictionary rows per source column."""
+    return dictionary.dictionary_row_counts(_table(spark, tables_dir, "dictionary_entries"))
+
+
+def encode_dimensions(spark, tables_dir):
+    """Requests with host, server and script replaced by ids."""
+    return dictionary.encode_dimensions(_requests(spark, tables_dir))
+
+
+# Tags and timers ------------------------------------------------------------------
+
+def promote_tags(spark, tables_dir):
+    """Requests with the OS, Device and Browser tags as columns."""
+    return tags.promote_tags(_requests(spark, tables_dir))
+
+
+def tag_name_counts(spark, tables_dir):
+    """Tag names with rows, occurrences and distinct values."""
+    return tags.tag_name_counts(_requests(spark, tables_dir))
+
+
+def explode_timers(spark, tables_dir):
+    """One row per timer with its request's dimensions."""
+    return timers.explode_timers(_requests(spark, tables_dir))
+
+
+def timer_report(spark, tables_dir):
+    """Timer totals by timer group tag."""
+    return timers.timer_report(_requests(spark, tables_dir))
+
+
+# Rollup parts ---------------------------------------------------------------------
+
+def rollup_totals(spark, tables_dir):
+    """Row count and measure totals by server and hour."""
+    return rollups.rollup_totals(_requests(spark, tables_dir), ("server_name",), 3600)
+
+
+def rollup_max(spark, tables_dir):
+    """Measure maxima by server and hour."""
+    return rollups.rollup_max(_requests(spark, tables_dir), ("server_name",), 3600)
+
+
+def rollup_quantiles_sketch(spark, tables_dir):
+    """Per script and measure, p90/p95/p99 read from mergeable sketches."""
+    state = rollups.rollup_quantiles(_requests(spark, tables_dir), ("script_name",))
+    return rollups.unpivot_quantiles(state, ("script_name",))
+
+
+def compact_rollup(spark, tables_dir, grain: int = 3600):
+    """The 5-second rollup state merged into hourly buckets."""
+    spec = rollups.BASE_ROLLUP
+    state = rollups.rollup_state(_requests(spark, tables_dir), spec)
+    return rollups.finalize(rollups.compact_rollup(state, spec, grain), spec)
+
+
+# Wire records and packets ------------------------------------------------------------
+
+def read_packets(spark, tables_dir):
+    """Captured packets read with the declared schema."""
+    return packets.read_packets(spark, table_path(tables_dir, "packets"))
+
+
+def decode_packets(spark, tables_dir):
+    """Wire records of the packets that decode."""
+    return packets.decode_packets(read_packets(spark, tables_dir))
+
+
+def packet_rejects(spark, tables_dir):
+    """Rejected packets by reason."""
+    return packets.packet_rejects(packets.decode_with_errors(read_packets(spark, tables_dir)))
+
+
+def normalize_requests(spark, tables_dir):
+    """Request rows of the wire records that pass the checks."""
+    return normalize.normalize_requests(_table(spark, tables_dir, "wire_records"))
+
+
+def resolve_tags(spark, tables_dir):
+    """Resolved, sorted request tags of the accepted wire records."""
+    wire = normalize.accepted(_table(spark, tables_dir, "wire_records"))
+    return wire.select("hostname", "script_name", "received_at", normalize.resolve_tags().alias("tags"))
+
+
+def split_timer_tags(spark, tables_dir):
+    """Timers with aligned metrics and per-timer sorted tags."""
+    wire = normalize.accepted(_table(spark, tables_dir, "wire_records"))
+    return wire.select("hostname", "script_name", "received_at",
+                       normalize.split_timer_tags().alias("timers"))
+
+
+def wire_rejects(spark, tables_dir):
+    """Wire records that cannot be normalized, by reason."""
+    return normalize.wire_rejects(_table(spark, tables_dir, "wire_records"))
+
+
+# Stored tables -------------------------------------------------------------------------
+
+def ingest_packets_batch(spark, tables_dir, store_root: str | None = None):
+    """Batch ingest of the captured packets into a store; returns stored requests."""
+    root = store_root or new_work_dir(spark, "ingest")
+    pk = read_packets(spark, tables_dir)
+    info = ingest.ingest_batch(pk, _table(spark, tables_dir, "dictionary_entries"), root)
+    return ingest.read_stored_requests(spark, root, info["batch_id"])
+
+
+def store_requests(spark, tables_dir, store_root: str | None = None):
+    """Requests appended to a month-partitioned store, read back with ``month``."""
+    root = store_root or new_work_dir(spark, "requests")
+    req = _requests(spark, tables_dir)
+    ingest.write_requests(req, root, ingest.input_batch_id(req))
+    stored = store.read_appended(spark, root)
+    return stored.select(*REQUEST_COLUMNS, F.col("month").cast("int"))
+
+
+def store_dictionary(spark, tables_dir, store_root: str | None = None):
+    """Dictionary entries appended by source column, read back."""
+    root = store_root or new_work_dir(spark, "dictionary")
+    d = _table(spark, tables_dir, "dictionary_entries")
+    ingest.write_dictionary(d, root, ingest.input_batch_id(d))
+    return store.read_appended(spark, root).select("id", "value", "column_name")
+
+
+def materialize_base_rollup(spark, tables_dir, store_root: str | None = None):
+    """Store the base rollup as sketch state by month; read it back merged."""
+    root = store_root or new_work_dir(spark, "base_rollup")
+    materialize.materialize_rollup(_requests(spark, tables_dir), root)
+    return materialize.read_rollup(spark, root)
+
+
+def scan_rollup_range(spark, tables_dir, start: str = "2026-04-30 22:00:00",
+                      end: str = "2026-05-01 02:00:00", store_root: str | None = None):
+    """One time range of the stored base rollup, reading only its months."""
+    root = store_root or new_work_dir(spark, "base_rollup")
+    materialize.materialize_rollup(_requests(spark, tables_dir), root)
+    return materialize.read_rollup(spark, root, start=start, end=end)
+
+
+# Monitoring --------------------------------------------------------------------------
+
+def counter_irate(spark, tables_dir):
+    """Instant rate of the processed-requests counter."""
+    return monitoring.counter_irate(_table(spark, tables_dir, "metric_samples"))
+
+
+def counter_rate(spark, tables_dir):
+    """30-second mean rate of the processed-requests counter."""
+    return monitoring.counter_rate(_table(spark, tables_dir, "metric_samples"))
+
+
+def gauge_sum_by(spark, tables_dir):
+    """Stored rows per table summed over instances per 15-second step."""
+    return monitoring.gauge_sum_by(_table(spark, tables_dir, "metric_samples"))
+
+
+def table_row_counts(spark, tables_dir):
+    """Stored rows of the request, packet, wire-record and sample tables."""
+    names = ("requests", "packets", "wire_records", "metric_samples")
+    return monitoring.table_row_counts({n: _table(spark, tables_dir, n) for n in names})
+
+
+# Dashboard --------------------------------------------------------------------------------
+
+def dashboard_refresh(spark, tables_dir, end: str | None = None, hours: int = 3):
+    """All panels of one dashboard refresh over the last three hours of data."""
+    req = _requests(spark, tables_dir)
+    if end is None:
+        end = req.agg(F.max("timestamp")).first()[0]
+    return dashboard.refresh(req, _table(spark, tables_dir, "dictionary_entries"), end, hours)
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _run_available(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_packets(spark, tables_dir, store_root: str | None = None):
+    """Streaming ingest of the packets; returns the stored requests."""
+    root = store_root or new_work_dir(spark, "stream_ingest")
+    stream = packets.read_packets(spark, stream_pattern(tables_dir, "packets"), streaming=True,
+                                  max_files_per_trigger=1)
+    q = stream_ingest.start_ingest(stream, _table(spark, tables_dir, "dictionary_entries"), root,
+                                   f"{root}/_checkpoint", {"availableNow": True})
+    _run_available(q)
+    return ingest.read_stored_requests(spark, root)
+
+
+def stream_ingest_counts(spark, tables_dir, store_root: str | None = None):
+    """Requests stored per micro-batch of the streaming ingest."""
+    root = store_root or new_work_dir(spark, "stream_ingest")
+    stream_ingest_packets(spark, tables_dir, root)
+    return stream_ingest.read_ingest_counts(spark, root)
+
+
+def _stream_rollup(spark, tables_dir, spec, name, store_root):
+    root = store_root or new_work_dir(spark, name)
+    req = read_stream_table(spark, tables_dir, "requests")
+    q = stream_rollups.start_rollup(req, spec, f"{root}/state", f"{root}/_checkpoint",
+                                    {"availableNow": True})
+    _run_available(q)
+    return stream_rollups.read_rollup(spark, f"{root}/state", spec)
+
+
+def stream_base_rollup(spark, tables_dir, store_root: str | None = None):
+    """The 5-second base rollup kept by a stream, read back merged."""
+    return _stream_rollup(spark, tables_dir, rollups.BASE_ROLLUP, "stream_base_rollup", store_root)
+
+
+def stream_tag_rollup(spark, tables_dir, store_root: str | None = None):
+    """The 1-minute platform rollup kept by a stream, read back merged."""
+    return _stream_rollup(spark, tables_dir, rollups.PLATFORM_ROLLUP, "stream_tag_rollup", store_root)
+
+
+def stream_dictionary(spark, tables_dir, store_root: str | None = None):
+    """Dictionary entries emitted by a stream over the wire records."""
+    root = store_root or new_work_dir(spark, "stream_dictionary")
+    wire = read_stream_table(spark, tables_dir, "wire_records")
+    q = stream_dict.start_dictionary(wire, _table(spark, tables_dir, "dictionary_entries"),
+                                     f"{root}/entries", f"{root}/_checkpoint", {"availableNow": True})
+    _run_available(q)
+    return stream_dict.read_emitted(spark, f"{root}/entries")

@@ -205,3 +205,13 @@ def rollup_quantiles(requests: DataFrame, keys: tuple[str, ...], grain: int | No
     """Quantile part of a rollup as mergeable sketch state, one per measure."""
     spec = RollupSpec(keys=keys, grain=grain, measures=(), quantile_measures=MEASURES, k=k)
     return rollup_state(requests, spec)
+
+
+def unpivot_quantiles(state: DataFrame, keys: tuple[str, ...], measures=MEASURES,
+                      qs=QUANTILES, k: int = SKETCH_K) -> DataFrame:
+    """One row per key and measure with that measure's p90, p95, p99."""
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"),
+                               sketch_quantiles(f"{m}_sketch", qs, k).alias("q")) for m in measures])
+    rows = state.select(*keys, F.explode(cells).alias("c"))
+    return rows.select(*keys, "c.measure", F.get("c.q", 0).alias("p90"),
+                       F.get("c.q", 1).alias("p95"), F.get("c.q", 2).alias("p99"))

@@ -16,13 +16,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The same table as a file stream.
+def stream_pattern(tables_dir: str, name: str) -> str:
+    """Glob that matches exactly the table's file.
 
-    The file source watches a folder; a glob that matches exactly the table's
-    file lets a single stored file feed a stream as well.
+    The file stream source watches a folder; a glob naming one file lets a
+    single stored file feed a stream as well.
     """
-    base = tables_dir.rstrip("/")
-    pattern = f"{base}/[{name[0]}]{name[1:]}.parquet"
+    return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """The same table as a file stream, with its declared schema."""
     return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
-            .parquet(pattern))
+            .parquet(stream_pattern(tables_dir, name)))
