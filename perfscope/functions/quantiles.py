@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUANTILES = (0.9, 0.95, 0.99)
@@ -49,54 +49,107 @@ def merge_sketches(c: Column | str, k: int = SKETCH_K) -> Column:
 
 
 @lru_cache(maxsize=8)
-def rank_grid(k: int, qs: tuple[float, ...]) -> tuple[float, ...]:
-    """Every rank the exact read of a sketch with ``n <= k`` items can need.
+def rank_blocks(k: int, qs: tuple[float, ...]):
+    """Ranks the exact read of a sketch with ``n <= k`` items can need.
 
     Item ``i`` of ``n`` owns the inclusive rank interval ``(i/n, (i+1)/n]``.
     With ``L = floor(log2 n)`` the dyadic rank ``m / 2^(L+1)`` nearest to
     ``(i + 0.5) / n`` lies inside that interval, because the grid step is
-    below ``1/n``. The set below collects those ranks for the two items
-    around ``q (n - 1)``, for every ``n`` and ``q``; it is computed with the
-    same double arithmetic as the SQL expression that later looks them up.
+    below ``1/n``. For every level ``L`` and quantile ``q`` the values of
+    ``m`` needed by the two items around ``q (n - 1)`` form a short range;
+    the ranges are laid out one after another so that an item's place in the
+    grid is ``offset[L][q] + m - first[L][q]``. The arithmetic is the same
+    double arithmetic as the SQL expression that reads the grid.
+
+    Returns (ranks, offsets, firsts) with offsets/firsts indexed [q][L].
     """
-    ranks = set()
-    for n in range(1, k + 1):
-        scale = float(1 << n.bit_length())
-        for q in qs:
-            lo = math.floor(q * (n - 1))
-            for p in (lo, min(lo + 1, n - 1)):
-                ranks.add(math.floor((p + 0.5) / n * scale + 0.5) / scale)
-    return tuple(sorted(ranks))
+    levels = k.bit_length()
+    ranks: list[float] = []
+    offsets = [[0] * levels for _ in qs]
+    firsts = [[0] * levels for _ in qs]
+    for level in range(levels):
+        scale = float(1 << (level + 1))
+        sizes = range(1 << level, min((1 << (level + 1)) - 1, k) + 1)
+        for qi, q in enumerate(qs):
+            ms = []
+            for n in sizes:
+                lo = math.floor(q * (n - 1))
+                for p in (lo, min(lo + 1, n - 1)):
+                    ms.append(math.floor((p + 0.5) / n * scale + 0.5))
+            first, last = (min(ms), max(ms)) if ms else (0, -1)
+            offsets[qi][level] = len(ranks)
+            firsts[qi][level] = first
+            ranks.extend(m / scale for m in range(first, last + 1))
+    return tuple(ranks), offsets, firsts
+
+
+def rank_grid(k: int, qs: tuple[float, ...]) -> tuple[float, ...]:
+    return rank_blocks(k, qs)[0]
 
 
 def _sql_array(values) -> str:
     return "array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")"
 
 
-@lru_cache(maxsize=64)
-def _sketch_quantiles_sql(sketch: str, qs: tuple[float, ...], k: int) -> str:
-    ranks = rank_grid(k, qs)
-    grid = _sql_array(ranks)
+def _sql_int_array(values) -> str:
+    return "array(" + ", ".join(str(int(v)) for v in values) + ")"
+
+
+@lru_cache(maxsize=8)
+def index_tables(k: int, qs: tuple[float, ...]):
+    """Per sketch size ``n <= k`` and quantile: grid places of the two items
+    around ``q (n - 1)`` and the interpolation fraction.
+
+    Returns (lo_index, hi_index, fraction), each indexed [q][n].
+    """
+    ranks, offsets, firsts = rank_blocks(k, qs)
+    lo_index = [[0] * (k + 1) for _ in qs]
+    hi_index = [[0] * (k + 1) for _ in qs]
+    fraction = [[0.0] * (k + 1) for _ in qs]
+    for n in range(1, k + 1):
+        level = n.bit_length() - 1
+        scale = float(1 << (level + 1))
+        for qi, q in enumerate(qs):
+            pos = q * (n - 1)
+            lo = math.floor(pos)
+            for table, p in ((lo_index, lo), (hi_index, min(lo + 1, n - 1))):
+                m = math.floor((p + 0.5) / n * scale + 0.5)
+                place = offsets[qi][level] + m - firsts[qi][level]
+                assert ranks[place] == m / scale
+                table[qi][n] = place
+            fraction[qi][n] = pos - lo
+    return lo_index, hi_index, fraction
+
+
+def _interpolate(n: Column, vals: Column, qs: tuple[float, ...], k: int, tables) -> Column:
+    """Quantile array from a sketch's count ``n`` and grid values ``vals``."""
+    n_int = n.cast("int")
+    grid_size = len(rank_blocks(k, qs)[0])
+    out = []
+    for qi in range(len(qs)):
+        lo_index, hi_index, fraction = (t[qi] for t in tables)
+        lo_v = F.get(vals, F.get(lo_index, n_int))
+        hi_v = F.get(vals, F.get(hi_index, n_int))
+        exact = lo_v + (hi_v - lo_v) * F.get(fraction, n_int)
+        out.append(F.when(n <= k, exact).otherwise(F.get(vals, grid_size + qi)))
+    return F.when(n > 0, F.array(*out))
+
+
+def _tables(k: int, qs: tuple[float, ...]):
+    """The index tables as constant array columns, one set per call site."""
+    lo_index, hi_index, fraction = index_tables(k, qs)
+    return ([F.expr(_sql_int_array(t)) for t in lo_index],
+            [F.expr(_sql_int_array(t)) for t in hi_index],
+            [F.expr(_sql_array(t)) for t in fraction])
+
+
+def _reads_sql(sketch: str, qs: tuple[float, ...], k: int) -> tuple[str, str]:
+    ranks = rank_blocks(k, qs)[0]
     s = f"`{sketch}`"
-    scale = "pow(2.0D, CAST(length(bin(r.n)) AS DOUBLE))"
-
-    def item(p: str) -> str:
-        rank = f"(floor(({p} + 0.5D) / r.n * {scale} + 0.5D) / {scale})"
-        return f"get(r.vals, CAST(array_position(r.ranks, {rank}) - 1 AS INT))"
-
-    parts = []
-    for idx, q in enumerate(qs):
-        pos = f"({q!r}D * (r.n - 1))"
-        lo = f"floor({pos})"
-        hi = f"least(floor({pos}) + 1, r.n - 1)"
-        exact = f"({item(lo)} + ({item(hi)} - {item(lo)}) * ({pos} - {lo}))"
-        plain = f"get(r.vals, {len(ranks) + idx})"
-        parts.append(f"CASE WHEN r.n <= {k} THEN {exact} ELSE {plain} END")
-    # One read of the sketch answers the exact grid and the plain ranks q.
-    reads = (f"named_struct('n', kll_sketch_get_n_double({s}), 'ranks', {grid}, "
-             f"'vals', CASE WHEN kll_sketch_get_n_double({s}) > 0 "
-             f"THEN kll_sketch_get_quantile_double({s}, {_sql_array(ranks + qs)}) END)")
-    return (f"get(transform(array({reads}), r -> CASE WHEN r.n > 0 THEN array({', '.join(parts)}) END), 0)")
+    n = f"kll_sketch_get_n_double({s})"
+    vals = (f"CASE WHEN kll_sketch_get_n_double({s}) > 0 "
+            f"THEN kll_sketch_get_quantile_double({s}, {_sql_array(ranks + qs)}) END")
+    return n, vals
 
 
 def sketch_quantiles(sketch: str, qs=QUANTILES, k: int = SKETCH_K) -> Column:
@@ -104,12 +157,37 @@ def sketch_quantiles(sketch: str, qs=QUANTILES, k: int = SKETCH_K) -> Column:
 
     While the sketch keeps every value (``n <= k``) the items at positions
     ``floor(q (n - 1))`` and the next one are read exactly through the ranks
-    of :func:`rank_grid` and interpolated linearly. A compacted sketch
+    of :func:`rank_blocks` and interpolated linearly. A compacted sketch
     (``n > k``) answers with its rank-``q`` item, whose position lies within
     one item of ``q (n - 1)`` plus the sketch's rank error.
 
-    The sketch is read once per row: the one-element array binds the reads to
-    a lambda variable that the interpolation refers to repeatedly. The
-    expression is written as SQL text so that it is built in one call.
+    The sketch is read once per row through a lambda variable. For whole
+    tables prefer :func:`with_sketch_quantiles`, which needs no lambda.
+    """
+    qs = tuple(float(q) for q in qs)
+    n, vals = _reads_sql(sketch, qs, k)
+    tables = _tables(k, qs)
+    reads = F.struct(F.expr(n).alias("n"), F.expr(vals).alias("vals"))
+    return F.get(F.transform(F.array(reads), lambda r: _interpolate(r["n"], r["vals"], qs, k, tables)), 0)
+
+
+def with_sketch_quantiles(df: DataFrame, outputs: dict[str, str], qs=QUANTILES,
+                          k: int = SKETCH_K) -> DataFrame:
+    """Add quantile arrays ``{sketch column: output column}`` to ``df``.
+
+    Two projections: the first reads each sketch once (count and the values at
+    the grid ranks), the second interpolates with plain, code-generated
+    expressions that look up constant per-size index tables. The optimizer
+    keeps the projections apart because the reads are expensive and
+    referenced several times.
     """
-    return F.expr(_sketch_quantiles_sql(sketch, tuple(float(q) for q in qs), k))
+    qs = tuple(float(q) for q in qs)
+    tables = _tables(k, qs)
+    temps = {}
+    for i, sketch in enumerate(outputs):
+        n, vals = _reads_sql(sketch, qs, k)
+        temps[sketch] = (f"__sketch_n_{i}", f"__sketch_vals_{i}")
+        df = df.withColumns({temps[sketch][0]: F.expr(n), temps[sketch][1]: F.expr(vals)})
+    out = df.withColumns({col: _interpolate(F.col(temps[s][0]), F.col(temps[s][1]), qs, k, tables)
+                          for s, col in outputs.items()})
+    return out.drop(*[c for pair in temps.values() for c in pair])

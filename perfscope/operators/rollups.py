@@ -28,6 +28,7 @@ from perfscope.functions.quantiles import (
     merge_sketches,
     quantile_sketch,
     sketch_quantiles,
+    with_sketch_quantiles,
 )
 
 MEASURES = ("request_time", "document_size", "memory_peak", "memory_footprint", "utime", "stime")
@@ -153,6 +154,9 @@ def merge_state(state: DataFrame, spec: RollupSpec, grain: int | None = None) ->
 
 def finalize(state: DataFrame, spec: RollupSpec) -> DataFrame:
     """Turn sketch state into ``<m>_quantiles`` arrays, in the rollup's column order."""
+    sketches = {f"{m}_sketch": f"{m}_quantiles" for m in spec.qmeasures if f"{m}_sketch" in state.columns}
+    if sketches:
+        state = with_sketch_quantiles(state, sketches, spec.quantiles, spec.k)
     cols = [F.col(c) for c in spec.keys]
     if "timestamp" in state.columns:
         cols.append(F.col("timestamp"))
@@ -168,9 +172,7 @@ def finalize(state: DataFrame, spec: RollupSpec) -> DataFrame:
 
 
 def _quantile_col(state: DataFrame, m: str, spec: RollupSpec) -> Column:
-    if f"{m}_quantiles" in state.columns:
-        return F.col(f"{m}_quantiles")
-    return sketch_quantiles(f"{m}_sketch", spec.quantiles).alias(f"{m}_quantiles")
+    return F.col(f"{m}_quantiles")
 
 
 def rollup(requests: DataFrame, spec: RollupSpec) -> DataFrame:
@@ -210,8 +212,8 @@ def rollup_quantiles(requests: DataFrame, keys: tuple[str, ...], grain: int | No
 def unpivot_quantiles(state: DataFrame, keys: tuple[str, ...], measures=MEASURES,
                       qs=QUANTILES, k: int = SKETCH_K) -> DataFrame:
     """One row per key and measure with that measure's p90, p95, p99."""
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"),
-                               sketch_quantiles(f"{m}_sketch", qs, k).alias("q")) for m in measures])
+    state = with_sketch_quantiles(state, {f"{m}_sketch": f"{m}_q" for m in measures}, qs, k)
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"{m}_q").alias("q")) for m in measures])
     rows = state.select(*keys, F.explode(cells).alias("c"))
     return rows.select(*keys, "c.measure", F.get("c.q", 0).alias("p90"),
                        F.get("c.q", 1).alias("p95"), F.get("c.q", 2).alias("p99"))

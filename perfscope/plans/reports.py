@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import quantile_columns, ratio, readable_size
-from perfscope.functions.quantiles import QUANTILES, sketch_quantiles
+from perfscope.functions.quantiles import QUANTILES, with_sketch_quantiles
 from perfscope.operators.rollups import (
     MEASURES,
     PLATFORM_ROLLUP,
@@ -42,7 +42,8 @@ def _state(source: DataFrame, keys, from_state: bool, tags=()) -> DataFrame:
 
 
 def _basic_columns(state: DataFrame, keys) -> DataFrame:
-    q = sketch_quantiles("request_time_sketch")
+    q = F.col("request_time_q")
+    state = with_sketch_quantiles(state, {"request_time_sketch": "request_time_q"})
     return state.select(
         *keys,
         "request_count",
@@ -128,13 +129,14 @@ def platform_report(source: DataFrame, keys, from_state: bool = False) -> DataFr
     """
     keys = list(keys)
     tags = () if from_state else tuple((k, PLATFORM_TAGS[k]) for k in keys)
-    st = _state(source, keys, from_state, tags)
+    st = with_sketch_quantiles(_state(source, keys, from_state, tags),
+                               {"request_time_sketch": "request_time_quantiles"})
     return st.select(
         *keys,
         "request_count",
         "request_time_max",
         ratio("request_time_total", "request_count").alias("request_time_avg"),
-        sketch_quantiles("request_time_sketch").alias("request_time_quantiles"),
+        "request_time_quantiles",
         "utime_total",
         "stime_total",
         F.col("document_size_total").alias("traffic_total"),
@@ -161,11 +163,11 @@ def report_by_device_browser(source, from_state=False):
 def full_measure_report(requests: DataFrame, keys=("script_name",)) -> DataFrame:
     """Per key, total, maximum and p90/p95/p99 of each of the six measures."""
     spec = RollupSpec(keys=tuple(keys), grain=None)
-    st = rollup_state(requests, spec)
+    st = with_sketch_quantiles(rollup_state(requests, spec), {f"{m}_sketch": f"{m}_q" for m in MEASURES})
     cols = [*keys, "request_count"]
     for m in MEASURES:
         cols += [f"{m}_total", f"{m}_max",
-                 *quantile_columns(sketch_quantiles(f"{m}_sketch"), [f"{m}_90", f"{m}_95", f"{m}_99"])]
+                 *quantile_columns(f"{m}_q", [f"{m}_90", f"{m}_95", f"{m}_99"])]
     return st.select(*cols)
 
 
@@ -181,6 +183,6 @@ def error_counts_by_script(requests: DataFrame, above: int = 400) -> DataFrame:
 def latency_percentiles_hourly(requests: DataFrame) -> DataFrame:
     """Hourly request count and p90, p95, p99 of request time over all traffic."""
     spec = RollupSpec(keys=(), grain=3600, measures=(), quantile_measures=("request_time",))
-    st = rollup_state(requests, spec)
-    q = sketch_quantiles("request_time_sketch", QUANTILES)
+    st = with_sketch_quantiles(rollup_state(requests, spec), {"request_time_sketch": "q"}, QUANTILES)
+    q = F.col("q")
     return st.select("timestamp", "request_count", *quantile_columns(q, ["p90", "p95", "p99"]))

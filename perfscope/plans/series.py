@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import series_bucket, series_scale, time_bucket
-from perfscope.functions.quantiles import merge_sketches, quantile_sketch, sketch_quantiles
+from perfscope.functions.quantiles import merge_sketches, quantile_sketch, with_sketch_quantiles
 from perfscope.plans.timerange import bucket_range, dimension_filter, raw_range, to_utc
 
 GRAIN = 5
@@ -52,8 +52,9 @@ def _measure_series(source, start, end, interval, measure, filters, from_state)
         aggs = [F.max(f"{measure}_max").alias("mx"), merge_sketches(f"{measure}_sketch").alias("s")]
     else:
         aggs = [F.max(measure).alias("mx"), quantile_sketch(measure).alias("s")]
-    q = sketch_quantiles("s")
-    return (rows.groupBy(_t(scale)).agg(*aggs)
+    q = F.col("q")
+    per_bucket = with_sketch_quantiles(rows.groupBy(_t(scale)).agg(*aggs), {"s": "q"})
+    return (per_bucket
             .select("t", F.col("mx").cast("double").alias("max"),
                     F.get(q, 0).alias("p90"), F.get(q, 1).alias("p95"), F.get(q, 2).alias("p99"))
             .orderBy("t"))

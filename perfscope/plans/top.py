@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import quantile_columns, ratio
-from perfscope.functions.quantiles import sketch_quantiles
+from perfscope.functions.quantiles import with_sketch_quantiles
 from perfscope.operators.rollups import RollupSpec, merge_state, rollup_state
 from perfscope.plans.timerange import bucket_range, dimension_filter, raw_range, to_utc
 
@@ -31,8 +31,8 @@ def _script_state(source: DataFrame, keys, start, end, filters: dict | None,
     return rollup_state(rows, spec)
 
 
-def _table_columns(state: DataFrame, keys, seconds: float) -> list:
-    q = sketch_quantiles("request_time_sketch")
+def _table_columns(keys, seconds: float) -> list:
+    q = F.col("request_time_q")
     s = F.lit(float(seconds))
     return [
         *keys,
@@ -58,7 +58,8 @@ def top_slow_scripts(source: DataFrame, start, end, filters: dict | None = None,
     """
     seconds = _range_seconds(start, end)
     st = _script_state(source, ["script_name"], start, end, filters, from_state, grain)
-    table = st.select(*_table_columns(st, ["script_name"], seconds))
+    st = with_sketch_quantiles(st, {"request_time_sketch": "request_time_q"})
+    table = st.select(*_table_columns(["script_name"], seconds))
     return table.orderBy(F.desc_nulls_last("request_time_99"), F.asc("script_name")).limit(n)
 
 
@@ -72,7 +73,8 @@ def top_slow_scripts_per_server(source: DataFrame, start, end, n: int = 10,
     seconds = _range_seconds(start, end)
     keys = ["server_name", "script_name"]
     st = _script_state(source, keys, start, end, None, from_state, grain)
-    table = st.select(*_table_columns(st, keys, seconds))
+    st = with_sketch_quantiles(st, {"request_time_sketch": "request_time_q"})
+    table = st.select(*_table_columns(keys, seconds))
     w = Window.partitionBy("server_name").orderBy(F.desc_nulls_last("request_time_99"), F.asc("script_name"))
     ranked = table.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     cols = [c for c in ranked.columns if c not in ("server_name", "rank")]

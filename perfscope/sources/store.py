@@ -110,25 +110,27 @@ def write_months(df: DataFrame, root: str, month_col: str = "month", sort_within
                  months: list[int] | None = None) -> list[int]:
     """Commit a new version of every month present in ``df`` (or of ``months``).
 
-    The data is written once, partitioned by month into a staging folder;
-    each month folder is then renamed to ``month=<m>/version=<n+1>``.
-    The list of months is read from the data; it is bounded by the calendar.
+    Every task writes its own files into a staging folder partitioned by
+    month, so no month is funnelled through one task; each staged month
+    folder is then renamed to ``month=<m>/version=<n+1>``. The months written
+    are read from the staging folder's listing, so the data is computed once.
+    Requested months without rows are committed as empty versions.
     """
     spark = df.sparkSession
-    if months is None:
-        months = sorted(r[0] for r in df.select(month_col).distinct().collect())
     staged = _stage_dir(root)
     out = df.where(F.col(month_col).isin(months)) if months else df
-    (out.repartition(month_col).sortWithinPartitions(month_col, *sort_within)
+    (out.sortWithinPartitions(month_col, *sort_within)
         .write.partitionBy(month_col).parquet(staged))
     fs = FileSystem(spark, root)
-    for m in months:
+    written = sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(staged) if d.startswith(f"{month_col}="))
+    targets = sorted(set(written) | set(months or []))
+    for m in targets:
         src = f"{staged}/{month_col}={m}"
         if not fs.exists(src):
             fs.mkdirs(src)
         version = _latest_version(fs, f"{root}/{month_col}={m}") + 1
         _commit(spark, src, f"{root}/{month_col}={m}/version={version}")
-    return months
+    return targets
 
 
 def _latest_version(fs: FileSystem, month_dir: str) -> int:
