@@ -53,14 +53,14 @@ def base_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def platform_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1-minute rollup by status and the OS, Device and Browser tags."""
-    return rollups.rollup(_requests(spark, tables_dir), rollups.exact(rollups.PLATFORM_ROLLUP))
+    return rollups.rollup(_requests(spark, tables_dir), rollups.PLATFORM_ROLLUP)
 
 
 def tag_rollup(spark: SparkSession, tables_dir: str, tags: dict | None = None,
                grain: int = 3600, hashed: bool = False) -> DataFrame:
     """General tag rollup; by default Country and Lang by hour."""
     spec = rollups.tag_rollup_spec(tags or {"country": "Country", "lang": "Lang"}, grain, hashed)
-    return rollups.rollup(_requests(spark, tables_dir), rollups.exact(spec))
+    return rollups.rollup(_requests(spark, tables_dir), spec)
 
 
 # Reports ---------------------------------------------------------------------

@@ -68,25 +68,28 @@ class RollupSpec:
 
 
 BASE_ROLLUP = RollupSpec(keys=("schema", "status", "hostname", "server_name", "script_name"), grain=5)
+# Tag rollups group the whole fleet, so a hot tag combination is not bounded
+# by one host's traffic: they keep sketch state, exact up to 1024 values.
+COARSE_K = 1024
 PLATFORM_ROLLUP = RollupSpec(
     keys=("status", "os", "device", "browser"), grain=60,
-    tags=(("os", "OS"), ("device", "Device"), ("browser", "Browser")))
+    tags=(("os", "OS"), ("device", "Device"), ("browser", "Browser")), k=COARSE_K)
 
 
 def exact(spec: RollupSpec) -> RollupSpec:
     """The same rollup with exact, finalized quantiles instead of sketch state.
 
-    Suited to fine grains, where a group is bounded by what one key can
-    receive within one bucket.
+    Suited to fine grains keyed by host, where a group is bounded by what one
+    host can serve within one bucket.
     """
     return replace(spec, method="exact")
 
 
 def tag_rollup_spec(tags: dict[str, str], grain: int, hashed: bool = False,
-                    keys: tuple[str, ...] = ()) -> RollupSpec:
+                    keys: tuple[str, ...] = (), k: int = COARSE_K) -> RollupSpec:
     """The general tag rollup: any tags (column -> tag name), any grain."""
     return RollupSpec(keys=tuple(keys) + tuple(tags), grain=grain,
-                      tags=tuple(tags.items()), hashed=hashed)
+                      tags=tuple(tags.items()), hashed=hashed, k=k)
 
 
 def promote(df: DataFrame, tags: tuple[tuple[str, str], ...] | dict[str, str],
