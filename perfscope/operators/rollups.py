@@ -69,11 +69,12 @@ class RollupSpec:
 
 BASE_ROLLUP = RollupSpec(keys=("schema", "status", "hostname", "server_name", "script_name"), grain=5)
 # Tag rollups group the whole fleet, so a hot tag combination is not bounded
-# by one host's traffic: they keep sketch state, exact up to 1024 values.
+# by one host's traffic: they keep sketch state (exact up to k values). The
+# minute rollup uses the default k; coarser grains default to 1024.
 COARSE_K = 1024
 PLATFORM_ROLLUP = RollupSpec(
     keys=("status", "os", "device", "browser"), grain=60,
-    tags=(("os", "OS"), ("device", "Device"), ("browser", "Browser")), k=COARSE_K)
+    tags=(("os", "OS"), ("device", "Device"), ("browser", "Browser")))
 
 
 def exact(spec: RollupSpec) -> RollupSpec:
