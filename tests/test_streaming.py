@@ -44,3 +44,46 @@ def test_stream_rollup_equals_batch_across_restart_and_replay(spark, scratch, sf
     want = rollup(req, BASE_ROLLUP).collect()
     ok, a, b = rows_equal(got, want)
     assert ok, (a, b)
+
+
+def test_stream_ingest_survives_restart_and_replay(spark, scratch, sf0001):
+    import os
+
+    from perfscope.operators.dictionary import build_dictionary, new_dictionary_entries
+    from perfscope.operators.normalize import normalize_requests
+    from perfscope.plans import ingest
+    from perfscope.sources.packets import decode_packets, read_packets
+    from perfscope.sources.tables import table_path
+    from perfscope.streaming import ingest as stream_ingest
+
+    packets = read_packets(spark, table_path(sf0001, "packets"))
+    known = read_table(spark, sf0001, "dictionary_entries")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    cut = "2026-04-30 12:00:00"
+    _write_part(packets.where(F.col("received_at") >= cut), f"{landing}/p0.parquet")
+    root, ck = f"{scratch}/store", f"{scratch}/ck"
+
+    def run():
+        stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=1)
+        q = stream_ingest.start_ingest(stream, known, root, ck, {"availableNow": True})
+        q.awaitTermination()
+
+    run()
+    _write_part(packets.where(F.col("received_at") < cut), f"{landing}/p1.parquet")
+    run()
+    counts = stream_ingest.read_ingest_counts(spark, root).collect()
+    assert sorted(r.batch_id for r in counts) == [0, 1]
+    # replaying batch 0 stores nothing new
+    first = spark.read.parquet(f"{landing}/p0.parquet")
+    ingest.ingest_batch(first, known, root, batch_id=0)
+
+    stored = ingest.read_stored_requests(spark, root).collect()
+    expected = normalize_requests(decode_packets(packets)).collect()
+    ok, a, b = rows_equal(stored, expected)
+    assert ok, (a, b)
+    assert sum(r.processed for r in counts) == len(expected)
+    entries = ingest.read_stored_dictionary(spark, root)
+    assert entries.count() == entries.select("column_name", "value").distinct().count()
+    want = new_dictionary_entries(build_dictionary(decode_packets(packets)), known)
+    assert entries.count() == want.count()
