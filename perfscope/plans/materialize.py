@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import month_key
-from perfscope.operators.rollups import BASE_ROLLUP, RollupSpec, finalize, merge_state, rollup_state
+from perfscope.operators.rollups import BASE_ROLLUP, RollupSpec, finalize, rollup_state
 from perfscope.plans.timerange import bucket_range
 from perfscope.schemas import REQUESTS
 from perfscope.sources import store
@@ -59,9 +59,13 @@ def scan_rollup(spark: SparkSession, root: str, spec: RollupSpec = BASE_ROLLUP,
 
 def read_rollup(spark: SparkSession, root: str, spec: RollupSpec = BASE_ROLLUP, start=None,
                 end=None) -> DataFrame:
-    """Finalized rollup rows read back from the store and merged by key."""
-    state = scan_rollup(spark, root, spec, start, end)
-    return finalize(merge_state(state, spec), spec)
+    """Finalized rollup rows read back from the store, one per key.
+
+    Every committed version of a month is the output of one aggregation, and
+    a key's bucket lies in exactly one month, so stored rows are already
+    merged by key; reading needs no second shuffle.
+    """
+    return finalize(scan_rollup(spark, root, spec, start, end), spec)
 
 
 def month_bounds(month: int) -> tuple[datetime, datetime]:

@@ -11,8 +11,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All times are UTC: month keys and calendar bounds follow the session zone."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table of ``tables_dir`` with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -27,5 +33,6 @@ def stream_pattern(tables_dir: str, name: str) -> str:
 
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """The same table as a file stream, with its declared schema."""
+    use_utc(spark)
     return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
             .parquet(stream_pattern(tables_dir, name)))
