@@ -96,13 +96,30 @@ def _sql_int_array(values) -> str:
 
 
 @lru_cache(maxsize=8)
-def index_tables(k: int, qs: tuple[float, ...]):
-    """Per sketch size ``n <= k`` and quantile: grid places of the two items
-    around ``q (n - 1)`` and the interpolation fraction.
+def level_grids(k: int, qs: tuple[float, ...]):
+    """The grid split by level ``L = floor(log2 n)``: a row reads only the
+    ranks of its own level. Returns (ranks per level, offsets[q][L] within
+    the level's ranks, firsts[q][L])."""
+    ranks, offsets, firsts = rank_blocks(k, qs)
+    levels = k.bit_length()
+    per_level, local = [], [[0] * levels for _ in qs]
+    for level in range(levels):
+        # blocks are laid out level by level, quantile by quantile
+        start = offsets[0][level]
+        end = offsets[0][level + 1] if level + 1 < levels else len(ranks)
+        per_level.append(tuple(ranks[start:end]))
+        for qi in range(len(qs)):
+            local[qi][level] = offsets[qi][level] - start
+    return per_level, local, firsts
 
-    Returns (lo_index, hi_index, fraction), each indexed [q][n].
+
+@lru_cache(maxsize=8)
+def index_tables(k: int, qs: tuple[float, ...]):
+    """Per sketch size ``n <= k`` and quantile: places of the two items around
+    ``q (n - 1)`` in the ranks of level ``floor(log2 n)``, and the
+    interpolation fraction. Returns (lo_index, hi_index, fraction) as [q][n].
     """
-    ranks, offsets, firsts = rank_blocks(k, qs)
+    per_level, local, firsts = level_grids(k, qs)
     lo_index = [[0] * (k + 1) for _ in qs]
     hi_index = [[0] * (k + 1) for _ in qs]
     fraction = [[0.0] * (k + 1) for _ in qs]
@@ -114,8 +131,8 @@ def index_tables(k: int, qs: tuple[float, ...]):
             lo = math.floor(pos)
             for table, p in ((lo_index, lo), (hi_index, min(lo + 1, n - 1))):
                 m = math.floor((p + 0.5) / n * scale + 0.5)
-                place = offsets[qi][level] + m - firsts[qi][level]
-                assert ranks[place] == m / scale
+                place = local[qi][level] + m - firsts[qi][level]
+                assert per_level[level][place] == m / scale
                 table[qi][n] = place
             fraction[qi][n] = pos - lo
     return lo_index, hi_index, fraction
@@ -124,14 +141,13 @@ def index_tables(k: int, qs: tuple[float, ...]):
 def _interpolate(n: Column, vals: Column, qs: tuple[float, ...], k: int, tables) -> Column:
     """Quantile array from a sketch's count ``n`` and grid values ``vals``."""
     n_int = n.cast("int")
-    grid_size = len(rank_blocks(k, qs)[0])
     out = []
     for qi in range(len(qs)):
         lo_index, hi_index, fraction = (t[qi] for t in tables)
         lo_v = F.get(vals, F.get(lo_index, n_int))
         hi_v = F.get(vals, F.get(hi_index, n_int))
         exact = lo_v + (hi_v - lo_v) * F.get(fraction, n_int)
-        out.append(F.when(n <= k, exact).otherwise(F.get(vals, grid_size + qi)))
+        out.append(F.when(n <= k, exact).otherwise(F.get(vals, qi)))
     return F.when(n > 0, F.array(*out))
 
 
@@ -144,11 +160,16 @@ def _tables(k: int, qs: tuple[float, ...]):
 
 
 def _reads_sql(sketch: str, qs: tuple[float, ...], k: int) -> tuple[str, str]:
-    ranks = rank_blocks(k, qs)[0]
+    """SQL of a sketch's count and of its values at the ranks its size needs:
+    the ranks of its level while ``n <= k``, the plain ranks ``q`` beyond."""
+    per_level = level_grids(k, qs)[0]
     s = f"`{sketch}`"
     n = f"kll_sketch_get_n_double({s})"
-    vals = (f"CASE WHEN kll_sketch_get_n_double({s}) > 0 "
-            f"THEN kll_sketch_get_quantile_double({s}, {_sql_array(ranks + qs)}) END")
+    branches = " ".join(
+        f"WHEN {n} < {1 << (level + 1)} THEN kll_sketch_get_quantile_double({s}, {_sql_array(ranks)})"
+        for level, ranks in enumerate(per_level))
+    vals = (f"CASE WHEN {n} <= 0 THEN NULL WHEN {n} > {k} "
+            f"THEN kll_sketch_get_quantile_double({s}, {_sql_array(qs)}) {branches} END")
     return n, vals
 
 
