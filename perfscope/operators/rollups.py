@@ -27,7 +27,6 @@ from perfscope.functions.quantiles import (
     exact_quantiles,
     merge_sketches,
     quantile_sketch,
-    sketch_quantiles,
     with_sketch_quantiles,
 )
 
@@ -187,8 +186,7 @@ def rollup(requests: DataFrame, spec: RollupSpec) -> DataFrame:
 def compact_rollup(state: DataFrame, spec: RollupSpec, grain: int | None = None) -> DataFrame:
     """Merge stored rollup rows with equal keys, optionally to a multiple of the
     grain. Reports computed from the result do not change."""
-    merged = merge_state(state, spec, grain)
-    return merged
+    return merge_state(state, spec, grain)
 
 
 def rollup_totals(requests: DataFrame, keys: tuple[str, ...], grain: int | None) -> DataFrame:

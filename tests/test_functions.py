@@ -1,6 +1,5 @@
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from perfscope.functions.columns import (
