@@ -44,6 +44,21 @@ def read_packets(spark: SparkSession, path: str, streaming: bool = False,
     return _check_columns(spark.read.schema(PACKETS).parquet(path))
 
 
+def read_packet_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Packets captured one file per payload, with the file time as arrival.
+
+    Uses Spark's ``binaryFile`` source; any DataFrame with ``payload`` and
+    ``received_at`` columns feeds the decoder the same way.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if streaming:
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        files = spark.readStream.format("binaryFile").schema(schema).load(path)
+    else:
+        files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("content").alias("payload"), F.col("modificationTime").alias("received_at"))
+
+
 def _ship_decoder() -> None:
     """Send the decoder module to Python workers by value."""
     from pyspark import cloudpickle

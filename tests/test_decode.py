@@ -63,3 +63,18 @@ def test_payload_order_is_irrelevant(spark):
         + f_bytes(2, b"s") + f_varint(4, 1) + f_varint(5, 100) + f_float(7, 0.5) + f_float(8, 0.25)
     rows = decode_packets(_packets(spark, {"a": required(), "b": reordered})).drop("received_at").collect()
     assert rows[0] == rows[1]
+
+
+def test_packets_one_file_per_payload(spark, scratch):
+    import os
+
+    from perfscope.sources.packets import read_packet_files
+
+    folder = f"{scratch}/capture"
+    os.makedirs(folder)
+    for i, payload in enumerate([required(), required() + f_varint(99, 1), REJECTED["truncated"]]):
+        with open(f"{folder}/p{i}.bin", "wb") as f:
+            f.write(payload)
+    packets = read_packet_files(spark, folder)
+    assert packets.count() == 3
+    assert decode_packets(packets).count() == 2
