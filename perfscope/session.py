@@ -50,9 +50,8 @@ def work_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="perfscope-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
