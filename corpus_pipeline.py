@@ -17,8 +17,7 @@ from perfscope.llm.tables import read, saved
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier rejects go."""
-    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id", "left"))
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), read(spark, folder, "labels"))
     return toxicity.with_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 

@@ -46,7 +46,7 @@ def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labels."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    model = toxicity.learn_toxicity(docs.join(_labelled(spark, folder, "toxic"), "doc_id", "left"))
+    model = toxicity.learn_toxicity(docs, _labelled(spark, folder, "toxic"))
     scored = toxicity.with_toxicity(docs, model)
     return scored.select("doc_id", _held_out(5, 0), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

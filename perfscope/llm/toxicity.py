@@ -14,6 +14,7 @@ toxic documents, each trained on its own part of the unlabelled sample.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,25 +23,41 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perfscope.llm.word_sets import BUCKET_BITS, bucket_counts
+from perfscope.llm.tables import saved
+from perfscope.llm.word_sets import BUCKET_BITS, summed_tables
 
 MAX_TOXIC = 20_000
 MAX_UNLABELLED = 60_000
 CLASSIFIERS = 3
-PARTS = 512
+PARTS = 256
 MAX_CACHED = 400_000
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def word_parts(word: str) -> list[int]:
-    """Hashes of a word, its beginnings of four to seven letters included."""
-    return [xxhash.xxh3_64_intdigest(p) for p in {"=" + word, *("^" + word[:n] for n in range(4, min(8, len(word) + 1)))}]
+    """Hash buckets of the letters of a word and of their beginnings of four to
+    seven letters."""
+    return [xxhash.xxh3_64_intdigest(part) >> (64 - BUCKET_BITS) for found in _LETTERS.findall(word.lower())
+            for part in ("=" + found, *("^" + found[:n] for n in range(4, min(8, len(found) + 1))))]
 
 
-def part_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the different word parts of a whole text."""
-    parts = {h for word in set(_WORD.findall((text or "").lower())) for h in _parts(word)}
-    return np.fromiter(parts, np.uint64, len(parts)).view(np.int64)
+def count_parts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Word parts by bucket, each different word of a text counted once."""
+    total, words = np.zeros(1 << BUCKET_BITS, np.uint32), Counter()
+
+    def add() -> None:
+        parts = [word_parts(word) for word in words]
+        at = np.array([b for found in parts for b in found], np.int64)
+        np.add.at(total, at, np.repeat(np.array(list(words.values()), np.uint32), [len(found) for found in parts]))
+        words.clear()
+
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            words.update(set((text or "").split()))
+            if len(words) > MAX_CACHED:
+                add()
+    add()
+    return total
 
 
 class _Cache(dict):
@@ -56,9 +73,6 @@ class _Cache(dict):
         return value
 
 
-_parts = _Cache(word_parts).__getitem__
-
-
 class PartPresence:
     """Maps a text to which of some chosen word parts (hash buckets) it has."""
 
@@ -70,38 +84,40 @@ class PartPresence:
         return {"place": self.place, "_known": None}
 
     def _of_word(self, word: str) -> tuple[int, ...]:
-        found = (self.place.get(h >> (64 - BUCKET_BITS)) for h in word_parts(word))
+        found = (self.place.get(bucket) for bucket in word_parts(word))
         return tuple(i for i in found if i is not None)
 
     def __call__(self, text: str | None) -> list[int]:
         if self._known is None:
             self._known = _Cache(self._of_word)
         known = self._known
-        return sorted({i for word in set(_WORD.findall((text or "").lower())) for i in known[word]})
+        return sorted({i for found in set(map(known.__getitem__, (text or "").split())) for i in found})
 
 
-def choose_parts(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
-    """Buckets commoner in toxic documents than elsewhere, the surest first."""
-    rate = toxic / max(1, n_toxic)
-    usual = (other + 1.0) / (n_other + 2.0)
+def choose_parts(toxic: np.ndarray, everywhere: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
+    """Buckets commoner in toxic documents than everywhere, the surest first."""
+    rate, usual = toxic / max(1, n_toxic), (everywhere + 1.0) / (n + 2.0)
     gain = toxic * np.log(np.maximum(rate, 1e-12) / usual)
     order = np.argsort(-gain, kind="stable")[:PARTS]
-    return order[(toxic[order] >= 3) & (rate[order] > 4 * usual[order])]
+    return order[(toxic[order] >= 3) & (rate[order] > 3 * usual[order])]
 
 
-def train(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05) -> np.ndarray:
+def train(toxic: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
+          steps: int = 400, rate: float = 0.05) -> np.ndarray:
     """Weights (the last is the bias) that minimise the non-negative risk with
-    logistic loss. While the clean part of the risk is below zero, only that
-    part is raised again."""
-    p, u = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (toxic, unlabelled))
-    w = np.zeros(p.shape[1])
+    logistic loss. Both samples are different rows and how often each occurs.
+    While the clean part of the risk is below zero, only that part is raised
+    again."""
+    (p, of_p), (u, of_u) = ((np.hstack([x, np.ones((len(x), 1), np.float32)]),
+                                (n / n.sum()).astype(np.float32)) for x, n in (toxic, unlabelled))
+    w = np.zeros(p.shape[1], np.float32)
     w[-1] = -2.0
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         on_p, on_u = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (p, u))
-        clean = -np.log(1 - on_u + 1e-12).mean() + prior * np.log(1 - on_p + 1e-12).mean()
-        clean_slope = on_u @ u / len(u) - prior * (on_p @ p) / len(p)
-        slope = -clean_slope if clean < 0 else prior * ((on_p - 1) @ p) / len(p) + clean_slope
+        clean = -np.log(1 - on_u + 1e-7) @ of_u + prior * (np.log(1 - on_p + 1e-7) @ of_p)
+        clean_slope = (on_u * of_u) @ u - prior * ((on_p * of_p) @ p)
+        slope = -clean_slope if clean < 0 else prior * (((on_p - 1) * of_p) @ p) + clean_slope
         slope = slope + 1e-5 * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -118,48 +134,49 @@ class ToxicityModel:
         return float((1 / (1 + np.exp(-np.clip(raw, -50, 50)))).mean())
 
 
-def learn_toxicity(docs: DataFrame, prior: float | None = None) -> ToxicityModel:
-    """Learn from ``docs`` (doc_id, text, toxic): rows with ``toxic`` 1 are
-    confirmed, all others count as unlabelled.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    The word parts are counted over all rows. The classifiers see at most
-    ``MAX_TOXIC`` and ``MAX_UNLABELLED`` rows, chosen by a hash of their id.
-    ``prior``, the share of toxic documents, is by default that among labelled
-    rows. Without toxic examples every text scores near 0.
+    Documents labelled 1 are confirmed; all text together is the unlabelled
+    side. Word parts are counted over all documents. The confirmed examples are
+    at most ``MAX_TOXIC`` ids and the classifiers see about ``MAX_UNLABELLED``
+    other documents, both chosen by a hash of the id. ``prior``, the share of
+    toxic documents, is by default that among labelled rows. Without toxic
+    examples every text scores near 0.
     """
-    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    n = docs.agg(F.count(F.when(toxic, 1)).alias("toxic"), F.count("toxic").alias("labelled"), F.count("*").alias("all")).first()
-    if not n.toxic:
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    chosen = known.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(MAX_TOXIC)
+    toxic = saved(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text"), "toxic-examples")
+    n_toxic, n = toxic.count(), docs.count()
+    if not n_toxic:
         return ToxicityModel(PartPresence(np.empty(0)), np.array([[-5.0]]))
-    prior = min(0.5, n.toxic / n.labelled) if prior is None else prior
-    counts = [bucket_counts(docs.where(which).select("text"), part_hashes) for which in (toxic, ~toxic)]
-    presence = PartPresence(choose_parts(*(c.astype(np.float64) for c in counts), n.toxic, n.all - n.toxic))
-    samples = [_sample(docs.where(which), size, total, presence) for which, size, total in
-               ((toxic, MAX_TOXIC, n.toxic), (~toxic, MAX_UNLABELLED, n.all - n.toxic))]
-    # Unlabelled text holds toxic documents at the prior's rate: labelled ones count towards it.
-    unlabelled = np.vstack([samples[1], samples[0][:int(len(samples[1]) * n.toxic / n.all)]])
-    order = np.random.default_rng(7).permutation(len(unlabelled))
-    weights = [train(samples[0], unlabelled[order[i::CLASSIFIERS]], prior) for i in range(CLASSIFIERS)]
+    counts = [summed_tables(rows.select("text"), count_parts).astype(np.float64) for rows in (toxic, docs)]
+    presence = PartPresence(choose_parts(*counts, n_toxic, n))
+    thinned = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n // MAX_UNLABELLED))) == 0)
+    confirmed, parts = _presences(toxic, presence), _presences(thinned, presence)
+    weights = [train(_rows(confirmed, None, presence), _rows(parts, i, presence), min(0.5, share) if prior is None else prior)
+               for i in sorted({r.part for r in parts})]
     return ToxicityModel(presence, np.array(weights))
 
 
-def _sample(docs: DataFrame, size: int, total: int, presence: PartPresence) -> np.ndarray:
-    """Presence rows of at most ``size`` documents."""
-    buckets = max(1, -(-total // size))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) == 0).select("text")
-
+def _presences(docs: DataFrame, presence: PartPresence) -> list:
+    """How many documents have the same word parts, for each classifier's part."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [presence(text) for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["parts"])
+            found = [presence(text) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["part", "found"])
+
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CLASSIFIERS)).alias("part")
+    return docs.select(part, "text").mapInArrow(look, "part long, found array<int>").groupBy("part", "found").count().collect()
+
 
-    found = chosen.mapInArrow(look, "parts array<int>").groupBy("parts").count().collect()
-    rows = np.zeros((sum(r["count"] for r in found), len(presence.place)), np.float32)
-    at = 0
-    for r in sorted(found, key=lambda r: r.parts):
-        rows[at:at + r["count"], r.parts] = 1
-        at += r["count"]
-    return rows[:size]
+def _rows(counted: list, part: int | None, presence: PartPresence) -> tuple[np.ndarray, np.ndarray]:
+    chosen = sorted((r.found, r["count"]) for r in counted if part is None or r.part == part)
+    rows = np.zeros((len(chosen), len(presence.place)), np.float32)
+    for row, (found, _) in zip(rows, chosen):
+        row[found] = 1
+    return rows, np.array([n for _, n in chosen], np.float64)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -167,7 +184,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Whole texts are read; null and empty texts get the score of no word part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 512 word parts at most
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 256 word parts at most
     inner = docs.select(F.struct(*docs.columns).alias("own"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

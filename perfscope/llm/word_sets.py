@@ -81,19 +81,15 @@ def buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def bucket_counts(texts: DataFrame, tokens_of: Callable[[str | None], np.ndarray]) -> np.ndarray:
-    """How many texts hold a token of each hash bucket.
+def summed_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum over all tasks of a table of 2^20 numbers that ``count`` makes of
+    a task's rows.
 
-    ``texts`` has one text column. All texts count. The table has 2^20 numbers
-    (4 MB) at any corpus size: each task adds up its own, the tasks' compressed
-    blocks are summed by block, and the driver receives only the sums.
+    The tasks' compressed blocks are summed by block, and the driver receives
+    only the sums: 4 MB at any corpus size.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.uint32)
-        for batch in batches:
-            found = [buckets(tokens_of(text)) for text in batch.column(0).to_pylist()]
-            if found:
-                total += np.bincount(np.concatenate(found), minlength=len(total)).astype(np.uint32)
+    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = count(batches)
         yield _blocks({i: total[i * BLOCK:(i + 1) * BLOCK] for i in range(len(total) // BLOCK)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +101,29 @@ def bucket_counts(texts: DataFrame, tokens_of: Callable[[str | None], np.ndarray
         yield _blocks(totals)
 
     schema, n = "block long, counts binary", (1 << BUCKET_BITS) // BLOCK
-    sums = texts.mapInArrow(count, schema).repartition(n, "block").mapInArrow(add, schema).collect()
+    sums = rows.mapInArrow(one, schema).repartition(n, "block").mapInArrow(add, schema).collect()
     table = np.zeros(1 << BUCKET_BITS, np.uint32)
     for row in sums:
         table[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(zlib.decompress(row.counts), np.uint32)
     return table
 
 
+def bucket_counts(texts: DataFrame, tokens_of: Callable[[str | None], np.ndarray]) -> np.ndarray:
+    """How many tokens of all texts fall into each hash bucket.
+
+    ``texts`` has one text column; ``tokens_of`` gives a text's token hashes.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(1 << BUCKET_BITS, np.uint32)
+        for batch in batches:
+            found = [buckets(tokens_of(text)) for text in batch.column(0).to_pylist()]
+            if found:
+                total += np.bincount(np.concatenate(found), minlength=len(total)).astype(np.uint32)
+        return total
+
+    return summed_tables(texts, count)
+
+
 def _blocks(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(list(parts), pa.int64()),
