@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.llm.tables import saved
+from perfscope.llm.word_sets import KeyFilter
 
 MAX_STEPS = 60
 
@@ -87,20 +88,20 @@ def linked_classes(records: DataFrame, units: DataFrame, tokens_of: Callable[[st
     candidates are made again. Returns ``node`` and ``root`` for the nodes of
     classes of two or more, other than their roots.
     """
-    postings = records.select("node", "unit", "size", F.posexplode("prefix").alias("pos", "token"))
-    heads = (postings.groupBy("token").agg(F.count("*").alias("n"),
-                                           F.min(F.struct("pos", "node")).alias("head"))
-             .where("n > 1").select("token", F.col("head.node").alias("head")))
-    shared = saved(postings.join(heads, "token"), "postings")
-
-    members = shared.select("node", "unit").distinct()
-    tokens = (units.join(members.select("unit").distinct(), "unit")
-              .select("unit", "text").mapInArrow(_token_lists(tokens_of), "unit long, tokens array<long>")
+    postings = records.select("node", "size", F.posexplode("prefix").alias("pos", "token"))
+    # The head is the set with the fewest rarer tokens; 48 bits tell sets of one token apart.
+    place = F.shiftleft(F.col("pos").cast("long"), 48).bitwiseOR(F.col("node").bitwiseAND((1 << 48) - 1))
+    heads = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1").drop("n")
+    shared = saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
+
+    members = saved(records.select("node", "unit", "needs", "prefix").join(shared.select("node").distinct(), "node"), "members")
+    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 4 MB at any input size
+    tokens = (units.select("unit", "text").mapInArrow(_token_lists(tokens_of, probable), "unit long, tokens array<long>")
               .dropDuplicates(["unit"]))
-    sets = saved(records.select("node", "unit", "needs", "prefix").join(tokens, "unit").drop("unit"), "sets")
+    sets = saved(members.join(tokens, "unit").drop("unit"), "sets")
 
-    rows = shared.select("token", "head", F.struct("node", "size", "pos").alias("x"))
-    first = rows.where("x.node = head").select("token", F.col("x").alias("y"))
+    rows = shared.select("token", "is_head", F.struct("node", "size", "pos").alias("x"))
+    first = rows.where("is_head").select("token", F.col("x").alias("y"))
     stars = (rows.alias("r").join(first.alias("f"), (F.col("r.token") == F.col("f.token"))
                                   & (F.col("x.node") != F.col("y.node")) & _reachable(percent))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
@@ -120,11 +121,13 @@ def linked_classes(records: DataFrame, units: DataFrame, tokens_of: Callable[[st
     return components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
-def _token_lists(tokens_of: Callable[[str | None], np.ndarray]):
+def _token_lists(tokens_of: Callable[[str | None], np.ndarray], probable):
+    """Token sets of the units that the filter lets pass."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [tokens_of(text) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), list_array(found)], ["unit", "tokens"])
+            chosen = batch.filter(pa.array(probable.value(batch.column(0).to_numpy())))
+            found = [tokens_of(text) for text in chosen.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([chosen.column(0), list_array(found)], ["unit", "tokens"])
     return make
 
 

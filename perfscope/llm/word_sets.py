@@ -81,9 +81,10 @@ def buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def summed_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+def summed_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+                  join: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add) -> np.ndarray:
     """The sum over all tasks of a table of 2^20 numbers that ``count`` makes of
-    a task's rows.
+    a task's rows (or what else ``join`` makes of two tables).
 
     The tasks' compressed blocks are summed by block, and the driver receives
     only the sums: 4 MB at any corpus size.
@@ -97,7 +98,7 @@ def summed_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], n
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 part = np.frombuffer(zlib.decompress(counts), np.uint32)
-                totals[block] = totals[block] + part if block in totals else part
+                totals[block] = join(totals[block], part) if block in totals else part
         yield _blocks(totals)
 
     schema, n = "block long, counts binary", (1 << BUCKET_BITS) // BLOCK
@@ -124,6 +125,32 @@ def bucket_counts(texts: DataFrame, tokens_of: Callable[[str | None], np.ndarray
     return summed_tables(texts, count)
 
 
+class KeyFilter:
+    """Which of 2^25 classes of 64-bit keys occur. It lets every key pass that is
+    in the table it was made of, and few others while those are under some ten
+    million; beyond that it only saves less."""
+
+    def __init__(self, keys: DataFrame):
+        self.bits = summed_tables(keys, self._mark, np.bitwise_or)
+
+    @staticmethod
+    def _place(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = keys.view(np.uint64)
+        return (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), (keys & np.uint64(31)).astype(np.uint32)
+
+    @classmethod
+    def _mark(cls, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        bits = np.zeros(1 << BUCKET_BITS, np.uint32)
+        for batch in batches:
+            at, bit = cls._place(batch.column(0).to_numpy())
+            np.bitwise_or.at(bits, at, np.uint32(1) << bit)
+        return bits
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at, bit = self._place(keys)
+        return (self.bits[at] >> bit & 1).astype(bool)
+
+
 def _blocks(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(list(parts), pa.int64()),
