@@ -68,9 +68,17 @@ def _reachable(percent: int) -> Column:
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
+              tokens_of: Callable[[str | None], np.ndarray], percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold, after a look at
-    how many prefix tokens they share."""
+    how many prefix tokens they share. Only the sets of these pairs are made."""
+    pairs = saved(pairs, "pairs")
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    members = saved(records.select("node", "unit", "needs", "prefix").join(nodes, "node"), "members")
+    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 4 MB at any input size
+    tokens = (units.select("unit", "text").mapInArrow(_token_lists(tokens_of, probable), "unit long, tokens array<long>")
+              .dropDuplicates(["unit"]))
+    sets = saved(members.join(tokens, "unit").drop("unit"), "sets")
     x = sets.select(F.col("node").alias("a"), F.struct("needs", "prefix", "tokens").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.struct("needs", "prefix", "tokens").alias("y"))
     shared = F.size(F.array_intersect("x.tokens", "y.tokens"))
@@ -94,18 +102,12 @@ def linked_classes(records: DataFrame, units: DataFrame, tokens_of: Callable[[st
     heads = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1").drop("n")
     shared = saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
 
-    members = saved(records.select("node", "unit", "needs", "prefix").join(shared.select("node").distinct(), "node"), "members")
-    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 4 MB at any input size
-    tokens = (units.select("unit", "text").mapInArrow(_token_lists(tokens_of, probable), "unit long, tokens array<long>")
-              .dropDuplicates(["unit"]))
-    sets = saved(members.join(tokens, "unit").drop("unit"), "sets")
-
     rows = shared.select("token", "is_head", F.struct("node", "size", "pos").alias("x"))
     first = rows.where("is_head").select("token", F.col("x").alias("y"))
     stars = (rows.alias("r").join(first.alias("f"), (F.col("r.token") == F.col("f.token"))
                                   & (F.col("x.node") != F.col("y.node")) & _reachable(percent))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = saved(_verified(stars, sets, percent), "links")
+    links = saved(_verified(stars, records, units, tokens_of, percent), "links")
     classes = components(links)
 
     known = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -117,7 +119,7 @@ def linked_classes(records: DataFrame, units: DataFrame, tokens_of: Callable[[st
                                  (F.col("l.token") == F.col("r.token")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _verified(rest, sets, percent)
+    more = _verified(rest, records, units, tokens_of, percent)
     return components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
