@@ -22,6 +22,7 @@ from perfscope.llm.tables import saved
 from perfscope.llm.word_sets import bucket_counts, buckets, hashes_of, shingles, word_hashes
 
 MIN_WORDS = 5
+SPREAD = 32  # classes of words
 SPARK_SEED = 42  # of the xxhash64 function in SQL
 
 
@@ -43,7 +44,8 @@ def line_prefixes(lines: list[bytes], counts: np.ndarray, percent: int, min_word
     node = (sums[start + size] - sums[start]).view(np.int64)
     length = np.where(size >= min_words, size + (-percent * size) // 100 + 1, 0)
     lead = np.arange(len(owner)) - start[owner] < length[owner]
-    return {"use": size >= min_words, "node": node, "size": size, "length": length,
+    classes = np.bincount(owner * SPREAD + (tokens % np.uint64(SPREAD)).astype(np.int64), minlength=len(lines) * SPREAD)
+    return {"use": size >= min_words, "spread": classes.reshape(-1, SPREAD), "node": node, "size": size, "length": length,
             "prefix": tokens[lead].view(np.int64)}
 
 
@@ -59,8 +61,8 @@ def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFra
             split = [(text or "").encode().split(b"\n") for text in texts.to_pylist()]
             counts = np.array([len(lines) for lines in split])
             lines = [line for part in split for line in part]
-            for low in range(0, len(lines), 1 << 20):
-                part = lines[low:low + (1 << 20)]
+            for low in range(0, len(lines), 1 << 17):
+                part = lines[low:low + (1 << 17)]
                 found = line_prefixes(part, table.value, percent, min_words)
                 use = np.flatnonzero(found["use"])
                 at = np.searchsorted(np.cumsum(counts), use + low, side="right")
@@ -72,12 +74,14 @@ def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFra
                     pa.array(np.array(unit, np.uint64).view(np.int64)), pa.array(found["node"][use]),
                     pa.array(found["size"][use], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found["prefix"])),
-                ], ["row", "doc_id", "line", "unit", "node", "size", "prefix"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(use) + 1) * SPREAD, pa.int32()),
+                                             pa.array(found["spread"][use].ravel(), pa.int32())),
+                ], ["row", "doc_id", "line", "unit", "node", "size", "prefix", "spread"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = saved(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
-        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, prefix array<long>"), "lines")
-    records = saved(described.select("node", "unit", "size", F.lit(1).alias("needs"), "prefix")
+        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, prefix array<long>, spread array<int>"), "lines")
+    records = saved(described.select("node", "unit", "size", F.lit(1).alias("needs"), "prefix", "spread")
                     .dropDuplicates(["node"]), "distinct-lines")
     units = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("unit"), "text")
     classes = linked_classes(records, units, partial(shingles, k=1), percent)

@@ -13,7 +13,8 @@ token of their prefixes. From there on this module
 
 Records have: ``node`` long (identity of the set), ``unit`` long (xxhash64 of a
 text with this set), ``size`` int, ``needs`` int (prefix tokens that it must
-share with a partner that needs as many) and ``prefix`` array<long>.
+share with a partner that needs as many), ``prefix`` array<long> and ``spread``
+array<int>: how many tokens of the whole set fall into each of a few classes.
 """
 
 from __future__ import annotations
@@ -70,9 +71,17 @@ def _reachable(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
               tokens_of: Callable[[str | None], np.ndarray], percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold, after a look at
-    how many prefix tokens they share. Only the sets of these pairs are made."""
-    pairs = saved(pairs, "pairs")
+    """The pairs (a, b) whose whole sets reach the threshold.
+
+    Two sets share at most the smaller count of each class of their spreads.
+    That bound and the number of shared prefix tokens leave few pairs but the
+    linked ones; only the sets of those are made.
+    """
+    x, y = (records.select(F.col("node").alias(node), F.struct("size", "spread").alias(side))
+            for node, side in (("a", "x"), ("b", "y")))
+    most = F.aggregate(F.zip_with("x.spread", "y.spread", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    pairs = saved(pairs.join(x, "a").join(y, "b").where(
+        (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))).select("a", "b"), "pairs")
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     members = saved(records.select("node", "unit", "needs", "prefix").join(nodes, "node"), "members")
     probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 4 MB at any input size
