@@ -12,33 +12,35 @@ from pyspark.sql import functions as F
 
 from perfscope.llm import decontaminate, line_dedup, ngram_join, toxicity, word_bpe
 from perfscope.llm.jobs import tokenizer
-from perfscope.llm.tables import read, saved
+from perfscope.llm.tables import packed, read, saved, unpacked
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier rejects go."""
     model = toxicity.learn_toxicity(docs.select("doc_id", "text"), read(spark, folder, "labels"))
-    return toxicity.with_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return unpacked(toxicity.with_toxicity(packed(docs), model).where("score < 0.5"), docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Later copies and near copies of lines go, and with them the documents of
     which nothing else is left."""
-    cut = line_dedup.without_repeated_lines(docs)
+    cut = line_dedup.without_repeated_lines(packed(docs))
     left = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long"))
-                           .otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
+        left = left.withColumn("others", F.col("others").withField("n_chars", length))
+    return unpacked(left, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates stays."""
-    return ngram_join.first_of_each_group(docs)
+    return unpacked(ngram_join.first_of_each_group(packed(docs)), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    found = decontaminate.with_leaks(docs, read(spark, folder, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = decontaminate.with_leaks(packed(docs), read(spark, folder, "benchmark"))
+    return unpacked(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -51,7 +51,8 @@ def running_bits(hashes: np.ndarray) -> np.ndarray:
 
 def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
     """SimHash of every window of ``length`` words: the bits that more than
-    half of its words have set."""
+    half of its words have set. Bit j of byte i of a hash becomes bit i of byte j,
+    which leaves distances as they are."""
     n = sums.shape[1] - length
     if n <= 0:
         return np.empty(0, np.uint64)
@@ -153,7 +154,8 @@ HIT = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()),
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with ``leaks``: the benchmark items that each text holds.
+    """``docs`` with ``leaks``: the benchmark items that each text holds. It takes
+    the place of a column of that name.
 
     Words are compared in lower case and without ASCII punctuation. A leak is a
     window of the item's length whose five-word shingles, weighted by letters,
@@ -165,7 +167,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     passes = -(-items.count() // ITEMS_PER_PASS)
-    names = docs.columns
+    names = [c for c in docs.columns if c != "leaks"]
     out = docs.select(F.struct(*names).alias("row"), F.expr(
         "cast(array() as array<struct<item_id:bigint,similarity:double,first_word:int,n_words:int>>)").alias("leaks"))
     for i in range(passes):

@@ -98,14 +98,15 @@ class Identifier:
 
 
 def with_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` without text, with ``lang_pred`` and ``score`` (0 to 1).
+    """``docs`` without text, with ``lang_pred`` and ``score`` (0 to 1),
+    which take the place of columns of those names.
 
     Whole texts count. Null texts and texts without letters are ``und`` with
     score 0, as are all texts when there are no profiles.
     """
     spark = docs.sparkSession
     identifier = spark.sparkContext.broadcast(Identifier(profiles))  # 400 n-grams a language
-    own = [c for c in docs.columns if c != "text"]
+    own = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
     inner = docs.select(F.struct(*own).alias("own"), "text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,18 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no name clashes
+    with what an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``packed`` has put together, in their old order."""
+    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in columns])
+
+
 def fold(key: str, folds: int) -> Column:
     """crc32 of the id as decimal text, modulo ``folds``; null for a null id."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

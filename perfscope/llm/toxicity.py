@@ -180,12 +180,13 @@ def _rows(counted: list, part: int | None, presence: PartPresence) -> tuple[np.n
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher is likelier toxic).
+    """``docs`` with ``score`` (0 to 1, higher is likelier toxic), which takes the
+    place of a column of that name.
 
     Whole texts are read; null and empty texts get the score of no word part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 256 word parts at most
-    inner = docs.select(F.struct(*docs.columns).alias("own"))
+    inner = docs.select(F.struct(*[c for c in docs.columns if c != "score"]).alias("own"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
