@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perfscope.operators import dictionary, normalize, rollups, tags, timers
 from perfscope.plans import dashboard, ingest, materialize, monitoring, reports, series, top
-from perfscope.schemas import REQUEST_COLUMNS
+from perfscope.schemas import DICTIONARY, REQUEST_COLUMNS, STORED_REQUESTS
 from perfscope.session import new_work_dir
 from perfscope.sources import packets, store
 from perfscope.sources.tables import read_stream_table, read_table, stream_pattern, table_path
@@ -344,8 +344,8 @@ def store_requests(spark, tables_dir, store_root: str | None = None):
     """Requests appended to a month-partitioned store, read back with ``month``."""
     root = store_root or new_work_dir(spark, "requests")
     req = _requests(spark, tables_dir)
-    ingest.write_requests(req, root, ingest.input_batch_id(req))
-    stored = store.read_appended(spark, root)
+    ingest.write_requests(req, root, store.new_batch_id())
+    stored = store.read_appended(spark, root, STORED_REQUESTS)
     return stored.select(*REQUEST_COLUMNS, F.col("month").cast("int"))
 
 
@@ -353,8 +353,8 @@ def store_dictionary(spark, tables_dir, store_root: str | None = None):
     """Dictionary entries appended by source column, read back."""
     root = store_root or new_work_dir(spark, "dictionary")
     d = _table(spark, tables_dir, "dictionary_entries")
-    ingest.write_dictionary(d, root, ingest.input_batch_id(d))
-    return store.read_appended(spark, root).select("id", "value", "column_name")
+    ingest.write_dictionary(d, root, store.new_batch_id())
+    return store.read_appended(spark, root, DICTIONARY).select("id", "value", "column_name")
 
 
 def materialize_base_rollup(spark, tables_dir, store_root: str | None = None):

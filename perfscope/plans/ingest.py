@@ -7,15 +7,13 @@ every stored request id already has its name.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import month_key, time_bucket
 from perfscope.operators.dictionary import build_dictionary, new_dictionary_entries
 from perfscope.operators.normalize import normalize_requests
-from perfscope.schemas import DICTIONARY, REQUEST_COLUMNS, REQUESTS, WIRE_COLUMNS
+from perfscope.schemas import DICTIONARY, REQUEST_COLUMNS, REQUESTS, STORED_REQUESTS, WIRE_COLUMNS
 from perfscope.sources import store
 from perfscope.sources.packets import decode_with_errors, packet_reason
 
@@ -23,12 +21,6 @@ from perfscope.sources.packets import decode_with_errors, packet_reason
 REQUEST_SORT = ("schema", "hour", "hostname", "server_name", "script_name")
 
 
-def input_batch_id(df: DataFrame) -> str:
-    """Deterministic id of a batch read from files: a digest of its file list."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
-
-
 def table_roots(store_root: str) -> dict[str, str]:
     names = ("decoded", "rejects", "dictionary", "requests")
     return {n: f"{store_root.rstrip('/')}/{n}" for n in names}
@@ -36,7 +28,7 @@ def table_roots(store_root: str) -> dict[str, str]:
 
 def stored_dictionary(spark, store_root: str, before_batch=None) -> DataFrame | None:
     """Entries this store has written, optionally only those of other batches."""
-    d = store.read_appended(spark, table_roots(store_root)["dictionary"])
+    d = store.read_appended(spark, table_roots(store_root)["dictionary"], DICTIONARY)
     if d is None:
         return None
     if before_batch is not None:
@@ -50,12 +42,13 @@ def ingest_batch(packets: DataFrame, known_dictionary: DataFrame, store_root: st
 
     The decoded batch is written once (the only Python step) and read back,
     which cuts the lineage so that rejects, dictionary and requests do not
-    decode again. Rerunning a committed batch writes nothing.
+    decode again. Without ``batch_id`` the packets are a new batch; a retry passes
+    the id of the batch that it repeats, and stores nothing twice.
     """
     spark = packets.sparkSession
     roots = table_roots(store_root)
     if batch_id is None:
-        batch_id = input_batch_id(packets)
+        batch_id = store.new_batch_id()
     decoded = decode_with_errors(packets).withColumn("reason", packet_reason())
     kept = decoded.select(*WIRE_COLUMNS, "reason",
                           F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
@@ -90,7 +83,7 @@ def with_month(requests: DataFrame) -> DataFrame:
 def read_stored_requests(spark, store_root: str, batch_id=None) -> DataFrame:
     """Stored request rows (all batches, or one), without the layout columns."""
     root = table_roots(store_root)["requests"]
-    df = store.read_appended(spark, root)
+    df = store.read_appended(spark, root, STORED_REQUESTS)
     if df is None:
         return spark.createDataFrame([], REQUESTS)
     if batch_id is not None:
@@ -103,7 +96,7 @@ def read_stored_rejects(spark, store_root: str) -> DataFrame | None:
 
 
 def read_stored_dictionary(spark, store_root: str) -> DataFrame:
-    d = store.read_appended(spark, table_roots(store_root)["dictionary"])
+    d = store.read_appended(spark, table_roots(store_root)["dictionary"], DICTIONARY)
     if d is None:
         return spark.createDataFrame([], DICTIONARY).select("column_name", "value", "id")
     return d.select("column_name", "value", "id")

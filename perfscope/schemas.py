@@ -92,5 +92,9 @@ TABLES = {
     "metric_samples": METRIC_SAMPLES,
 }
 
+# As stored by ingest: with the keys that lay out the files.
+STORED_REQUESTS = T.StructType([*REQUESTS.fields, T.StructField("hour", T.TimestampType()),
+                                T.StructField("month", T.IntegerType())])
+
 REQUEST_COLUMNS = [f.name for f in REQUESTS.fields]
 WIRE_COLUMNS = [f.name for f in WIRE.fields]

@@ -8,7 +8,9 @@ support, and local disks). Nothing is ever deleted:
 
 * **Append tables** (requests, dictionary entries, rejects, rollup deltas)
   keep each batch under ``batch_id=<id>``. A batch that is already committed
-  is skipped, so a retried or replayed batch is stored exactly once.
+  is skipped, so a retried or replayed batch is stored exactly once. Each run
+  takes an id of its own and only a retry uses one again; a stream's ids join
+  the identity of its checkpoint with the number of the micro-batch.
 * **Month tables** (materialized rollups) keep each month under
   ``month=<yyyymm>/version=<n>``. Replacing a month commits version ``n+1``;
   readers take the newest committed version of each month they need, so they
@@ -21,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from perfscope.functions.columns import month_key
 
@@ -54,13 +57,31 @@ class FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p)) if s.isDirectory()]
 
 
+def new_batch_id() -> str:
+    """Id of a new batch. Whoever retries the batch passes the same id again."""
+    return uuid.uuid4().hex
+
+
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """An id that lives in the checkpoint folder: the same after a restart, and
+    another for a new checkpoint, whose micro-batches count from 0 again."""
+    fs = FileSystem(spark, checkpoint)
+    found = [d for d in fs.list_dirs(checkpoint) if d.startswith("stream_id=")]
+    if not found:
+        found = [f"stream_id={uuid.uuid4().hex}"]
+        fs.mkdirs(f"{checkpoint}/{found[0]}")
+    return min(found).split("=", 1)[1]
+
+
 def _commit(spark: SparkSession, staged: str, target: str) -> bool:
     fs = FileSystem(spark, target)
     parent = target.rsplit("/", 1)[0]
     fs.mkdirs(parent)
     if fs.exists(target):
         return False
-    return fs.rename(staged, target)
+    if not fs.rename(staged, target):
+        raise OSError(f"could not commit {staged} as {target}")
+    return True
 
 
 def _stage_dir(root: str) -> str:
@@ -96,13 +117,17 @@ def append_batch(df: DataFrame, root: str, batch_id: str | int, partition_by=(),
 
 def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """All committed batches of an append table (``batch_id`` as a column),
-    or None when nothing is stored yet."""
+    or None when nothing is stored yet.
+
+    Partitioned tables need their ``schema``: a batch without rows leaves no
+    file that it could be read from.
+    """
     fs = FileSystem(spark, root)
     if not any(d.startswith("batch_id=") for d in fs.list_dirs(root)):
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())]))
     return reader.option("basePath", root).parquet(f"{root}/batch_id=*")
 
 

@@ -9,11 +9,11 @@ from perfscope.plans.materialize import state_schema
 from perfscope.sources import store
 
 
-def _process(spec: RollupSpec, root: str):
+def _process(spec: RollupSpec, root: str, stream: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        store.append_batch(rollup_state(batch, spec), root, batch_id,
+        store.append_batch(rollup_state(batch, spec), root, f"{stream}-{batch_id}",
                            sort_within=("timestamp", *spec.keys))
     return run
 
@@ -25,7 +25,8 @@ def start_rollup(requests: DataFrame, spec: RollupSpec, root: str, checkpoint: s
     Late and out-of-order rows join their bucket when the store is merged,
     so no watermark is needed and nothing is dropped.
     """
-    writer = (requests.writeStream.foreachBatch(_process(spec, root))
+    stream = store.stream_identity(requests.sparkSession, checkpoint)
+    writer = (requests.writeStream.foreachBatch(_process(spec, root, stream))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
     return writer.start()

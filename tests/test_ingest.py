@@ -13,8 +13,7 @@ def test_batch_ingest_stores_each_table_once(spark, scratch, sf0001):
     packets = read_packets(spark, table_path(sf0001, "packets"))
     known = read_table(spark, sf0001, "dictionary_entries")
     info = ingest.ingest_batch(packets, known, scratch)
-    again = ingest.ingest_batch(packets, known, scratch)
-    assert info["batch_id"] == again["batch_id"]
+    ingest.ingest_batch(packets, known, scratch, batch_id=info["batch_id"])  # a retry
 
     stored = ingest.read_stored_requests(spark, scratch).collect()
     expected = normalize_requests(decode_packets(packets)).collect()
@@ -44,3 +43,31 @@ def test_read_packets_rejects_other_columns(spark, scratch):
     except ValueError:
         return
     raise AssertionError("a file with other columns must fail")
+
+
+def test_every_batch_is_stored(spark, scratch, sf0001):
+    packets = read_packets(spark, table_path(sf0001, "packets"))
+    known = read_table(spark, sf0001, "dictionary_entries")
+    want = normalize_requests(decode_packets(packets)).count()
+    early = F.col("received_at") < "2026-04-30 12:00:00"
+    for half in (packets.where(early), packets.where(~early)):  # two parts of one file
+        ingest.ingest_batch(half, known, scratch)
+    assert ingest.read_stored_requests(spark, scratch).count() == want
+    in_memory = spark.createDataFrame(packets.limit(40).collect(), packets.schema)
+    more = normalize_requests(decode_packets(in_memory)).count()
+    for _ in range(2):
+        ingest.ingest_batch(in_memory, known, scratch)
+    assert ingest.read_stored_requests(spark, scratch).count() == want + 2 * more
+
+
+def test_batches_without_accepted_packets_or_new_strings(spark, scratch, sf0001):
+    packets = read_packets(spark, table_path(sf0001, "packets"))
+    known = read_table(spark, sf0001, "dictionary_entries")
+    broken = spark.createDataFrame([(b"\xff\xff", None)], packets.schema)  # made up: no valid packet
+    ingest.ingest_batch(broken, known, scratch)
+    assert ingest.read_stored_requests(spark, scratch).count() == 0
+    every = build_dictionary(decode_packets(packets))
+    for _ in range(2):
+        ingest.ingest_batch(packets, every, scratch)
+    assert ingest.read_stored_dictionary(spark, scratch).count() == 0
+    assert ingest.read_stored_requests(spark, scratch).count() == 2 * normalize_requests(decode_packets(packets)).count()

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from perfscope.operators.rollups import BASE_ROLLUP, rollup_state
@@ -47,3 +48,14 @@ def test_scan_reads_only_overlapping_months(spark, scratch, sf0001):
     state = rollup_state(req, BASE_ROLLUP).where(
         (F.col("timestamp") >= "2026-04-29 00:00:00") & (F.col("timestamp") <= "2026-04-29 23:59:55"))
     assert scan.count() == state.count()
+
+
+def test_a_failed_commit_stops_the_job(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store.FileSystem, "rename", lambda self, source, target: False)
+    with pytest.raises(OSError):
+        store.append_batch(spark.range(3), f"{scratch}/t", "b1")
+
+
+def test_a_new_checkpoint_is_another_stream(spark, scratch):
+    first = store.stream_identity(spark, f"{scratch}/a")
+    assert store.stream_identity(spark, f"{scratch}/a") == first != store.stream_identity(spark, f"{scratch}/b")

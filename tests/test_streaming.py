@@ -37,9 +37,10 @@ def test_stream_rollup_equals_batch_across_restart_and_replay(spark, scratch, sf
     _write_part(parts[2], f"{landing}/p2.parquet")
     run()  # restart from the checkpoint: only the new file is processed
     batches = sorted(d for d in os.listdir(root) if d.startswith("batch_id="))
-    assert batches == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert [b.rsplit("-", 1)[1] for b in batches] == ["0", "1", "2"]
     # a replayed micro-batch rewrites nothing
-    assert not store.append_batch(parts[0], root, 0)
+    stream = store.stream_identity(spark, ck)
+    assert not store.append_batch(parts[0], root, f"{stream}-0")
     got = stream_rollups.read_rollup(spark, root, BASE_ROLLUP).collect()
     want = rollup(req, BASE_ROLLUP).collect()
     ok, a, b = rows_equal(got, want)
@@ -76,7 +77,7 @@ def test_stream_ingest_survives_restart_and_replay(spark, scratch, sf0001):
     assert sorted(r.batch_id for r in counts) == [0, 1]
     # replaying batch 0 stores nothing new
     first = spark.read.parquet(f"{landing}/p0.parquet")
-    ingest.ingest_batch(first, known, root, batch_id=0)
+    ingest.ingest_batch(first, known, root, batch_id=f"{store.stream_identity(spark, ck)}-0")
 
     stored = ingest.read_stored_requests(spark, root).collect()
     expected = normalize_requests(decode_packets(packets)).collect()
