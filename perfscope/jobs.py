@@ -6,6 +6,8 @@ defaults of the standard dashboard view.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,8 +288,9 @@ def rollup_quantiles_sketch(spark, tables_dir):
 def compact_rollup(spark, tables_dir, grain: int = 3600):
     """The 5-second rollup state merged into hourly buckets."""
     spec = rollups.BASE_ROLLUP
-    state = rollups.rollup_state(_requests(spark, tables_dir), spec)
-    return rollups.finalize(rollups.compact_rollup(state, spec, grain), spec)
+    requests = _requests(spark, tables_dir)
+    merged = rollups.compact_rollup(rollups.rollup_state(requests, spec), spec, grain)
+    return rollups.with_exact_large_groups(rollups.finalize(merged, spec), requests, replace(spec, grain=grain))
 
 
 # Wire records and packets ------------------------------------------------------------

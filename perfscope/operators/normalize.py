@@ -48,13 +48,14 @@ def reject_reason() -> Column:
             .when(bad_hits, F.lit(REJECT_REASONS[2])))
 
 
-def _pairs(names: str, values: str) -> Column:
-    """Resolved pairs with their wire position, which keeps equal names stable."""
+def _pairs(names: str, values: str, start: Column, n: Column) -> Column:
+    """``n`` resolved pairs from ``start`` on, with their position, which keeps
+    equal names stable."""
     d = F.col("dictionary")
-    return F.transform(F.col(names), lambda n, i: F.struct(
-        F.get(d, n.cast("int")).alias("name"),
+    return F.transform(F.slice(names, start + 1, n), lambda name, i: F.struct(
+        F.get(d, name.cast("int")).alias("name"),
         i.alias("position"),
-        F.get(d, F.get(F.col(values), i).cast("int")).alias("value")))
+        F.get(d, F.get(F.col(values), start + i).cast("int")).alias("value")))
 
 
 def _sorted(pairs: Column) -> Column:
@@ -72,7 +73,8 @@ def resolve_tags(compat: bool = False) -> Column:
     usable = F.size("tag_name") == F.size("tag_value")
     if compat:
         usable = usable & (F.size("tag_name") <= F.size("dictionary"))
-    return F.when(usable, _sorted(_pairs("tag_name", "tag_value"))).otherwise(_empty_tags())
+    pairs = _pairs("tag_name", "tag_value", F.lit(0), F.size("tag_name"))
+    return F.when(usable, _sorted(pairs)).otherwise(_empty_tags())
 
 
 def split_timer_tags(compat: bool = False) -> Column:
@@ -85,7 +87,9 @@ def split_timer_tags(compat: bool = False) -> Column:
     """
     counts = F.col("timer_tag_count")
     n = F.size(counts)
-    pairs = _pairs("timer_tag_name", "timer_tag_value")
+    # Where the pairs of each timer start; the last element is where they end.
+    bounds = F.aggregate(counts, F.array(F.lit(0)), lambda found, c: F.concat(
+        found, F.array(F.element_at(found, -1) + c.cast("int"))))
     usable = F.size("timer_tag_name") == F.size("timer_tag_value")
     if compat:
         usable = usable & (F.size("timer_tag_name") <= F.size("dictionary"))
@@ -93,10 +97,9 @@ def split_timer_tags(compat: bool = False) -> Column:
     def aligned(arr: str, j: Column) -> Column:
         return F.when(F.size(arr) == n, F.get(F.col(arr), j)).otherwise(F.lit(0.0).cast("float"))
 
-    def timer(c: Column, j: Column) -> Column:
-        offset = F.aggregate(F.slice(counts, 1, j), F.lit(0).cast("long"), lambda acc, x: acc + x)
-        tags = F.when(usable, _sorted(F.slice(pairs, (offset + 1).cast("int"), c.cast("int")))) \
-            .otherwise(_empty_tags())
+    def timer(start: Column, j: Column) -> Column:
+        pairs = _pairs("timer_tag_name", "timer_tag_value", start, F.get(counts, j).cast("int"))
+        tags = F.when(usable, _sorted(pairs)).otherwise(_empty_tags())
         utime, stime = aligned("timer_ru_utime", j), aligned("timer_ru_stime", j)
         if compat:
             utime, stime = stime, utime
@@ -107,7 +110,7 @@ def split_timer_tags(compat: bool = False) -> Column:
             stime.alias("stime"),
             tags.alias("tags"))
 
-    return F.transform(counts, timer)
+    return F.transform(F.slice(bounds, 1, n), timer)
 
 
 def with_reject_reason(wire: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from perfscope.functions.quantiles import (
     quantile_sketch,
     with_sketch_quantiles,
 )
+from perfscope.operators.group_quantiles import with_exact_quantiles
 
 MEASURES = ("request_time", "document_size", "memory_peak", "memory_footprint", "utime", "stime")
 FLOAT_MEASURES = frozenset({"request_time", "utime", "stime"})
@@ -44,7 +45,8 @@ class RollupSpec:
     hashed:     promote tags as 64-bit ids instead of strings
     measures:   measures that get a total and a maximum
     quantile_measures: measures that get quantiles (default: all measures)
-    method:     'sketch' (mergeable KLL state) or 'exact' (``percentile``)
+    method:     'sketch' (mergeable KLL state), 'exact' (``percentile``) or
+                'both', for stored rows that are read as they are and merged
     """
 
     keys: tuple[str, ...]
@@ -67,9 +69,11 @@ class RollupSpec:
 
 
 BASE_ROLLUP = RollupSpec(keys=("schema", "status", "hostname", "server_name", "script_name"), grain=5)
+# Stored rows keep exact quantiles for reading and sketches for merging.
+STORED_ROLLUP = replace(BASE_ROLLUP, method="both")
 # Tag rollups group the whole fleet, so a hot tag combination is not bounded
-# by one host's traffic: they keep sketch state (exact up to k values). The
-# minute rollup uses the default k; coarser grains default to 1024.
+# by one host's traffic: they keep sketch state, and groups that outgrow it are
+# counted by value. The minute rollup uses the default k; coarser grains 1024.
 COARSE_K = 1024
 PLATFORM_ROLLUP = RollupSpec(
     keys=("status", "os", "device", "browser"), grain=60,
@@ -121,16 +125,17 @@ def rollup_state(requests: DataFrame, spec: RollupSpec) -> DataFrame:
     """Aggregate raw requests into rollup rows.
 
     With ``method='sketch'`` quantile columns are ``<m>_sketch`` binary state;
-    with ``method='exact'`` they are final ``<m>_quantiles`` arrays.
+    with ``method='exact'`` they are final ``<m>_quantiles`` arrays, and
+    ``method='both'`` keeps the two.
     """
     df = prepare(requests, spec)
     aggs = [F.count(F.lit(1)).alias("request_count")]
     for m in spec.measures:
         aggs += [_total(m), F.max(m).alias(f"{m}_max")]
     for m in spec.qmeasures:
-        if spec.method == "exact":
+        if spec.method != "sketch":
             aggs.append(exact_quantiles(m, spec.quantiles).alias(f"{m}_quantiles"))
-        else:
+        if spec.method != "exact":
             aggs.append(quantile_sketch(m, spec.k).alias(f"{m}_sketch"))
     return df.groupBy(*spec.group_columns).agg(*aggs)
 
@@ -156,8 +161,9 @@ def merge_state(state: DataFrame, spec: RollupSpec, grain: int | None = None) ->
 
 
 def finalize(state: DataFrame, spec: RollupSpec) -> DataFrame:
-    """Turn sketch state into ``<m>_quantiles`` arrays, in the rollup's column order."""
-    sketches = {f"{m}_sketch": f"{m}_quantiles" for m in spec.qmeasures if f"{m}_sketch" in state.columns}
+    """Turn sketch state into ``<m>_quantiles`` arrays, in the rollup's column
+    order. Arrays that the state has already stay as they are."""
+    sketches = {f"{m}_sketch": f"{m}_quantiles" for m in spec.qmeasures if f"{m}_quantiles" not in state.columns}
     if sketches:
         state = with_sketch_quantiles(state, sketches, spec.quantiles, spec.k)
     cols = [F.col(c) for c in spec.keys]
@@ -179,8 +185,17 @@ def _quantile_col(state: DataFrame, m: str, spec: RollupSpec) -> Column:
 
 
 def rollup(requests: DataFrame, spec: RollupSpec) -> DataFrame:
-    """Finalized rollup of raw requests: keys, bucket, counts, totals, maxima, quantiles."""
-    return finalize(rollup_state(requests, spec), spec)
+    """Finalized rollup of raw requests: keys, bucket, counts, totals, maxima,
+    and quantiles that are exact at every group size."""
+    found = finalize(rollup_state(requests, spec), spec)
+    return found if spec.method != "sketch" else with_exact_large_groups(found, requests, spec)
+
+
+def with_exact_large_groups(found: DataFrame, requests: DataFrame, spec: RollupSpec) -> DataFrame:
+    """A finalized rollup of ``requests`` with the quantiles of groups that a
+    sketch has compacted computed from the requests."""
+    return with_exact_quantiles(found, prepare(requests, spec), spec.group_columns,
+                                {m: f"{m}_quantiles" for m in spec.qmeasures}, spec.k, spec.quantiles)
 
 
 def compact_rollup(state: DataFrame, spec: RollupSpec, grain: int | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Materialized rollups: mergeable state stored by month.
 
-The base rollup is stored as sketch state partitioned by the month of its
-bucket and ordered by scheme, bucket, status and the dimensions. Each
+The base rollup is stored with exact quantiles, for reading it as it is, and
+sketches, for merging it, partitioned by the month of its bucket and ordered by
+scheme, bucket, status and the dimensions. Each
 materialization or rebuild commits a new version of the months it writes
 (see :mod:`perfscope.sources.store`), so reruns replace and never double.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import month_key
-from perfscope.operators.rollups import BASE_ROLLUP, RollupSpec, finalize, rollup_state
+from perfscope.operators.rollups import BASE_ROLLUP, STORED_ROLLUP, RollupSpec, finalize, rollup_state
 from perfscope.plans.timerange import bucket_range
 from perfscope.schemas import REQUESTS
 from perfscope.sources import store
@@ -33,19 +34,19 @@ def _sort_columns(spec: RollupSpec) -> tuple[str, ...]:
     return ("timestamp", *spec.keys)
 
 
-def write_rollup(state: DataFrame, root: str, spec: RollupSpec = BASE_ROLLUP,
+def write_rollup(state: DataFrame, root: str, spec: RollupSpec = STORED_ROLLUP,
                  months: list[int] | None = None) -> list[int]:
     """Commit rollup state by month (a new version of each month written)."""
     with_month = state.withColumn("month", month_key("timestamp"))
     return store.write_months(with_month, root, sort_within=_sort_columns(spec), months=months)
 
 
-def materialize_rollup(requests: DataFrame, root: str, spec: RollupSpec = BASE_ROLLUP) -> list[int]:
+def materialize_rollup(requests: DataFrame, root: str, spec: RollupSpec = STORED_ROLLUP) -> list[int]:
     """Build rollup state from the request table and store it by month."""
     return write_rollup(rollup_state(requests, spec), root, spec)
 
 
-def scan_rollup(spark: SparkSession, root: str, spec: RollupSpec = BASE_ROLLUP, start=None,
+def scan_rollup(spark: SparkSession, root: str, spec: RollupSpec = STORED_ROLLUP, start=None,
                 end=None) -> DataFrame:
     """Stored state of the months overlapping ``[start, end]``, filtered to
     bucket starts in the range (both ends included). Only those months'
@@ -57,7 +58,7 @@ def scan_rollup(spark: SparkSession, root: str, spec: RollupSpec = BASE_ROLLUP,
     return df.drop("month")
 
 
-def read_rollup(spark: SparkSession, root: str, spec: RollupSpec = BASE_ROLLUP, start=None,
+def read_rollup(spark: SparkSession, root: str, spec: RollupSpec = STORED_ROLLUP, start=None,
                 end=None) -> DataFrame:
     """Finalized rollup rows read back from the store, one per key.
 
@@ -76,7 +77,7 @@ def month_bounds(month: int) -> tuple[datetime, datetime]:
 
 
 def rebuild_rollup_month(requests: DataFrame, root: str, month: int,
-                         spec: RollupSpec = BASE_ROLLUP) -> list[int]:
+                         spec: RollupSpec = STORED_ROLLUP) -> list[int]:
     """Recompute one month of stored state from the request table and commit
     it as that month's new version; other months are not touched.
 

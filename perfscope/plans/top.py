@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perfscope.functions.columns import quantile_columns, ratio
 from perfscope.functions.quantiles import with_sketch_quantiles
+from perfscope.operators.group_quantiles import with_exact_quantiles
 from perfscope.operators.rollups import RollupSpec, merge_state, rollup_state
 from perfscope.plans.timerange import bucket_range, dimension_filter, raw_range, to_utc
 
@@ -22,13 +23,17 @@ def _range_seconds(start, end) -> float:
 
 def _script_state(source: DataFrame, keys, start, end, filters: dict | None,
                   from_state: bool, grain: int) -> DataFrame:
+    """Totals, maxima and request time quantiles by ``keys``: exact from
+    requests, within the rank error of a sketch from stored state."""
     spec = RollupSpec(keys=tuple(keys), grain=None, measures=TOP_MEASURES,
                       quantile_measures=("request_time",))
+    sketch = {"request_time_sketch": "request_time_q"}
     if from_state:
         rows = source.where(bucket_range("timestamp", start, end) & dimension_filter(**(filters or {})))
-        return merge_state(rows, spec, None)
+        return with_sketch_quantiles(merge_state(rows, spec, None), sketch)
     rows = source.where(raw_range("timestamp", start, end, grain) & dimension_filter(**(filters or {})))
-    return rollup_state(rows, spec)
+    return with_exact_quantiles(with_sketch_quantiles(rollup_state(rows, spec), sketch), rows, list(keys),
+                                {"request_time": "request_time_q"}, spec.k)
 
 
 def _table_columns(keys, seconds: float) -> list:
@@ -58,7 +63,6 @@ def top_slow_scripts(source: DataFrame, start, end, filters: dict | None = None,
     """
     seconds = _range_seconds(start, end)
     st = _script_state(source, ["script_name"], start, end, filters, from_state, grain)
-    st = with_sketch_quantiles(st, {"request_time_sketch": "request_time_q"})
     table = st.select(*_table_columns(["script_name"], seconds))
     return table.orderBy(F.desc_nulls_last("request_time_99"), F.asc("script_name")).limit(n)
 
@@ -73,7 +77,6 @@ def top_slow_scripts_per_server(source: DataFrame, start, end, n: int = 10,
     seconds = _range_seconds(start, end)
     keys = ["server_name", "script_name"]
     st = _script_state(source, keys, start, end, None, from_state, grain)
-    st = with_sketch_quantiles(st, {"request_time_sketch": "request_time_q"})
     table = st.select(*_table_columns(keys, seconds))
     w = Window.partitionBy("server_name").orderBy(F.desc_nulls_last("request_time_99"), F.asc("script_name"))
     ranked = table.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
