@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from perfscope.llm.set_links import linked_classes
 from perfscope.llm.tables import saved
-from perfscope.llm.word_sets import bucket_counts, buckets, hashes_of, shingles, word_hashes
+from perfscope.llm.word_sets import bucket_counts, buckets, distinct, hashes_of, shingles, word_hashes
 
 MIN_WORDS = 5
 SPREAD = 32  # classes of words
@@ -34,7 +34,7 @@ def line_prefixes(lines: list[bytes], counts: np.ndarray, percent: int, min_word
     tokens = hashes_of([w for words in split for w in words])
     # One sort by line, then rarity (logarithmic, 8 bits), then word (34 bits).
     rarity = np.minimum(np.log2(counts[buckets(tokens.view(np.int64))] + 1.0) * 8, 255).astype(np.uint64)
-    keys = np.unique((owner << np.uint64(42)) | (rarity << np.uint64(34)) | (tokens >> np.uint64(30)))
+    keys = distinct((owner << np.uint64(42)) | (rarity << np.uint64(34)) | (tokens >> np.uint64(30)))
     owner, tokens = (keys >> np.uint64(42)).astype(np.int64), keys & np.uint64((1 << 42) - 1)
     size = np.bincount(owner, minlength=len(lines))
     start = np.concatenate([[0], np.cumsum(size)])[:-1]

@@ -57,6 +57,15 @@ def hashes_of(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting takes a small part of
+    the time of ``np.unique``, which builds a hash table of integers first."""
+    ordered = np.sort(values)
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
+
+
 def shingles(text: str | None, k: int) -> np.ndarray:
     """Hashes of the distinct ``k``-word shingles as signed 64-bit integers.
 
@@ -69,7 +78,7 @@ def shingles(text: str | None, k: int) -> np.ndarray:
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         total = _mix(total + words[i:len(words) - width + 1 + i])
-    return np.unique(total).view(np.int64)
+    return distinct(total).view(np.int64)
 
 
 def set_hash(tokens: np.ndarray) -> int:
