@@ -37,8 +37,12 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 def word_parts(word: str) -> list[int]:
     """Hash buckets of the letters of a word and of their beginnings of four to
     seven letters."""
-    return [xxhash.xxh3_64_intdigest(part) >> (64 - BUCKET_BITS) for found in _LETTERS.findall(word.lower())
-            for part in ("=" + found, *("^" + found[:n] for n in range(4, min(8, len(found) + 1))))]
+    word, hashed, found = word.lower(), xxhash.xxh3_64_intdigest, []
+    for letters in (word,) if word.isalpha() else _LETTERS.findall(word):
+        found.append(hashed("=" + letters) >> (64 - BUCKET_BITS))
+        for n in range(4, min(8, len(letters) + 1)):
+            found.append(hashed("^" + letters[:n]) >> (64 - BUCKET_BITS))
+    return found
 
 
 def count_parts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
