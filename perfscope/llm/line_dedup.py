@@ -9,7 +9,6 @@ shared word rule out most pairs, the rest are verified on their whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,77 +18,100 @@ from pyspark.sql import functions as F
 
 from perfscope.llm.set_links import linked_classes
 from perfscope.llm.tables import saved
-from perfscope.llm.word_sets import bucket_counts, buckets, distinct, hashes_of, shingles, word_hashes
+from perfscope.llm.word_sets import bucket_counts, buckets, distinct, hashed_words, parities, parts_of, word_hashes
 
 MIN_WORDS = 5
-SPREAD = 32  # classes of words
+LINES = 1 << 17  # described at once
+CHARACTERS = 4_000_000
 SPARK_SEED = 42  # of the xxhash64 function in SQL
 
 
-def line_prefixes(lines: list[bytes], counts: np.ndarray, percent: int, min_words: int) -> dict[str, np.ndarray]:
-    """Token sets of many lines at once: which lines have ``min_words``
-    different words, their set identity and size, and their prefixes."""
-    split = [line.lower().split() for line in lines]
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), [len(words) for words in split])
-    tokens = hashes_of([w for words in split for w in words])
+def split_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the lines of a text end, the hashes of its words and how many
+    words each line has."""
+    ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")), len(text))
+    tokens, starts = hashed_words(text)
+    return ends, tokens, np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
+def line_prefixes(tokens: np.ndarray, words: np.ndarray, counts: np.ndarray, percent: int) -> dict[str, np.ndarray]:
+    """Token sets of lines of ``words`` words each (one or more): set identity,
+    size and parities, and the prefixes with their lengths."""
+    owner = np.repeat(np.arange(len(words), dtype=np.uint64), words)
     # One sort by line, then rarity (logarithmic, 8 bits), then word (34 bits).
-    rarity = np.minimum(np.log2(counts[buckets(tokens.view(np.int64))] + 1.0) * 8, 255).astype(np.uint64)
+    rarity = np.minimum(np.log2(counts[buckets(tokens)] + 1.0) * 8, 255).astype(np.uint64)
     keys = distinct((owner << np.uint64(42)) | (rarity << np.uint64(34)) | (tokens >> np.uint64(30)))
     owner, tokens = (keys >> np.uint64(42)).astype(np.int64), keys & np.uint64((1 << 42) - 1)
-    size = np.bincount(owner, minlength=len(lines))
-    start = np.concatenate([[0], np.cumsum(size)])[:-1]
+    size = np.bincount(owner, minlength=len(words))
+    start = np.cumsum(size) - size
     mixed = (tokens + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed ^ (mixed >> np.uint64(29)))])
-    node = (sums[start + size] - sums[start]).view(np.int64)
-    length = np.where(size >= min_words, size + (-percent * size) // 100 + 1, 0)
+    length = size + (-percent * size) // 100 + 1
     lead = np.arange(len(owner)) - start[owner] < length[owner]
-    classes = np.bincount(owner * SPREAD + (tokens % np.uint64(SPREAD)).astype(np.int64), minlength=len(lines) * SPREAD)
-    return {"use": size >= min_words, "spread": classes.reshape(-1, SPREAD), "node": node, "size": size, "length": length,
-            "prefix": tokens[lead].view(np.int64)}
+    return {"node": np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), start).view(np.int64), "size": size,
+            "parity": parities(tokens, start), "length": length, "prefix": tokens[lead].view(np.int64)}
+
+
+def line_sets(lines: list[str | None]) -> list[np.ndarray]:
+    """Hashes of the different words of each line."""
+    _, tokens, words = split_lines("\n".join(line or "" for line in lines).encode())
+    owner = np.repeat(np.arange(len(words)), words)
+    order = np.lexsort((tokens, owner))
+    tokens = tokens[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
+    return np.split(tokens[new].view(np.int64), np.cumsum(np.bincount(owner[new], minlength=len(words)))[:-1])
 
 
 def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFrame, DataFrame]:
     """All lines of ``min_words`` different words as (row, doc_id, line, node),
     and the classes of their token sets as (node, root)."""
     spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(bucket_counts(docs.select("text"), _all_words))  # 4 MB at any input size
+    table = spark.sparkContext.broadcast(bucket_counts(docs.select("text"), word_hashes))  # 4 MB at any input size
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ids, texts = (batch.column(i) for i in range(3))
-            split = [(text or "").encode().split(b"\n") for text in texts.to_pylist()]
-            counts = np.array([len(lines) for lines in split])
-            lines = [line for part in split for line in part]
-            for low in range(0, len(lines), 1 << 17):
-                part = lines[low:low + (1 << 17)]
-                found = line_prefixes(part, table.value, percent, min_words)
-                use = np.flatnonzero(found["use"])
-                at = np.searchsorted(np.cumsum(counts), use + low, side="right")
-                ends = np.concatenate([[0], np.cumsum(found["length"][use])]).astype(np.int32)
-                unit = [xxhash.xxh64_intdigest(part[i], SPARK_SEED) for i in use]
-                yield pa.RecordBatch.from_arrays([
-                    rows.take(pa.array(at)), ids.take(pa.array(at)),
-                    pa.array(use + low - (np.cumsum(counts) - counts)[at], pa.int32()),
-                    pa.array(np.array(unit, np.uint64).view(np.int64)), pa.array(found["node"][use]),
-                    pa.array(found["size"][use], pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(found["prefix"])),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(use) + 1) * SPREAD, pa.int32()),
-                                             pa.array(found["spread"][use].ravel(), pa.int32())),
-                ], ["row", "doc_id", "line", "unit", "node", "size", "prefix", "spread"])
+            done = 0
+            for texts in parts_of(batch.column(2).to_pylist(), CHARACTERS):
+                rows, ids = (batch.column(i).slice(done, len(texts)) for i in range(2))
+                done += len(texts)
+                for at, *columns in _described("\n".join(text or "" for text in texts).encode(), table.value, percent, min_words):
+                    firsts = np.cumsum([0] + [(text or "").count("\n") + 1 for text in texts])
+                    doc = np.searchsorted(firsts, at, side="right") - 1
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.take(pa.array(doc)), ids.take(pa.array(doc)), pa.array(at - firsts[doc], pa.int32()), *columns],
+                        ["row", "doc_id", "line", "unit", "node", "size", "parity", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = saved(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
-        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, prefix array<long>, spread array<int>"), "lines")
-    records = saved(described.select("node", "unit", "size", F.lit(1).alias("needs"), "prefix", "spread")
+        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, parity long, prefix array<long>"), "lines")
+    records = saved(described.select("node", "unit", "size", F.lit(1).alias("needs"), "parity", "prefix")
                     .dropDuplicates(["node"]), "distinct-lines")
     units = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("unit"), "text")
-    classes = linked_classes(records, units, partial(shingles, k=1), percent)
+    classes = linked_classes(records, units, line_sets, percent)
     return described.select("row", "doc_id", "line", "node"), classes
 
 
-def _all_words(text: str | None) -> np.ndarray:
-    return word_hashes(text).view(np.int64)
+def _described(text: bytes, counts: np.ndarray, percent: int, min_words: int) -> Iterator[tuple]:
+    """Positions of the lines of ``min_words`` different words, and their columns."""
+    ends, tokens, words = split_lines(text)
+    last = np.cumsum(words)
+    chosen = np.flatnonzero(words >= max(1, min_words))
+    for low in range(0, len(chosen), LINES):
+        lines = chosen[low:low + LINES]
+        span = slice(last[lines[0]] - words[lines[0]], last[lines[-1]])
+        among = np.zeros(lines[-1] - lines[0] + 1, bool)
+        among[lines - lines[0]] = True
+        own = np.repeat(among, words[lines[0]:lines[-1] + 1])
+        found = line_prefixes(tokens[span][own], words[lines], counts, percent)
+        use = found["size"] >= min_words
+        ends_of_prefix = np.concatenate([[0], np.cumsum(found["length"][use])]).astype(np.int32)
+        prefix = found["prefix"][np.repeat(use, found["length"])]
+        lines = lines[use]
+        unit = [xxhash.xxh64_intdigest(text[ends[i - 1] + 1 if i else 0:ends[i]], SPARK_SEED) for i in lines]
+        yield (lines, pa.array(np.array(unit, np.uint64).view(np.int64)), pa.array(found["node"][use]),
+               pa.array(found["size"][use], pa.int32()), pa.array(found["parity"][use]),
+               pa.ListArray.from_arrays(pa.array(ends_of_prefix), pa.array(prefix)))
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from perfscope.llm.set_links import linked_classes, list_array
 from perfscope.llm.tables import saved
-from perfscope.llm.word_sets import bucket_counts, buckets, rarest_first, set_hash, shingles
+from perfscope.llm.word_sets import bucket_counts, buckets, parities, rarest_first, set_hash, shingles
 
 MAX_MATCHES = 4
 SPREAD = 128  # classes of tokens
@@ -64,6 +64,7 @@ def ngram_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
             made = {"node": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
                     "size": pa.array([len(s) for s in sets], pa.int32()),
                     "needs": pa.array([n for n, _ in prefixes], pa.int32()),
+                    "parity": pa.array([parities(s, [0])[0] if len(s) else 0 for s in sets], pa.int64()),
                     "prefix": list_array([p for _, p in prefixes]),
                     "spread": pa.array([np.bincount(s & (SPREAD - 1), minlength=SPREAD) for s in sets], pa.list_(pa.int32()))}
             keep = [c for c in batch.schema.names if c != "text"]
@@ -71,11 +72,12 @@ def ngram_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
 
     own = [c for c in docs.columns if c != "text"]
     inner = docs.select(F.struct(*own).alias("own"), F.xxhash64("text").alias("unit"), "text")
-    kinds = f"own {inner.schema['own'].dataType.simpleString()}, unit long, node long, size int, needs int, prefix array<long>, spread array<int>"
+    kinds = f"own {inner.schema['own'].dataType.simpleString()}, unit long, node long, size int, needs int, parity long, prefix array<long>, spread array<int>"
     described = saved(inner.mapInArrow(describe, kinds), "shingled")
-    records = saved(described.where("size > 0").select("node", "unit", "size", "needs", "prefix", "spread")
+    records = saved(described.where("size > 0").select("node", "unit", "size", "needs", "parity", "prefix", "spread")
                     .dropDuplicates(["node"]), "distinct-sets")
-    classes = linked_classes(records, docs.select(F.xxhash64("text").alias("unit"), "text"), tokens_of, percent)
+    classes = linked_classes(records, docs.select(F.xxhash64("text").alias("unit"), "text"),
+                             lambda texts: [tokens_of(text) for text in texts], percent)
     return (described.select("own.*", F.col("size").cast("long").alias("n_shingles"), "node")
             .join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")))
 

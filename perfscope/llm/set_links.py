@@ -13,8 +13,10 @@ token of their prefixes. From there on this module
 
 Records have: ``node`` long (identity of the set), ``unit`` long (xxhash64 of a
 text with this set), ``size`` int, ``needs`` int (prefix tokens that it must
-share with a partner that needs as many), ``prefix`` array<long> and ``spread``
-array<int>: how many tokens of the whole set fall into each of a few classes.
+share with a partner that needs as many), ``parity`` long (see
+``word_sets.parities``), ``prefix`` array<long> and, where sets are large,
+``spread`` array<int>: how many tokens of the whole set fall into each of a few
+classes.
 """
 
 from __future__ import annotations
@@ -63,29 +65,33 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _reachable(percent: int) -> Column:
     """Whether x and y can reach the threshold if the token at their positions
-    (from 0) is the first that they share."""
+    (from 0) is the first that they share, and each odd parity is a difference."""
     shared = F.least(F.expr("x.size - x.pos"), F.expr("y.size - y.pos"))
+    apart = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity")))
     return ((100 + percent) * shared >= percent * (F.col("x.size") + F.col("y.size"))) \
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))) \
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
 
 
 def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
-              tokens_of: Callable[[str | None], np.ndarray], percent: int) -> DataFrame:
+              sets_of: Callable[[list[str | None]], list[np.ndarray]], percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold.
 
     Two sets share at most the smaller count of each class of their spreads.
     That bound and the number of shared prefix tokens leave few pairs but the
     linked ones; only the sets of those are made.
     """
-    x, y = (records.select(F.col("node").alias(node), F.struct("size", "spread").alias(side))
-            for node, side in (("a", "x"), ("b", "y")))
-    most = F.aggregate(F.zip_with("x.spread", "y.spread", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
-    pairs = saved(pairs.join(x, "a").join(y, "b").where(
-        (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))).select("a", "b"), "pairs")
+    if "spread" in records.columns:
+        x, y = (records.select(F.col("node").alias(node), F.struct("size", "spread").alias(side))
+                for node, side in (("a", "x"), ("b", "y")))
+        most = F.aggregate(F.zip_with("x.spread", "y.spread", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+        pairs = pairs.join(x, "a").join(y, "b").where(
+            (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))).select("a", "b")
+    pairs = saved(pairs, "pairs")
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     members = saved(records.select("node", "unit", "needs", "prefix").join(nodes, "node"), "members")
     probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 4 MB at any input size
-    tokens = (units.select("unit", "text").mapInArrow(_token_lists(tokens_of, probable), "unit long, tokens array<long>")
+    tokens = (units.select("unit", "text").mapInArrow(_token_lists(sets_of, probable), "unit long, tokens array<long>")
               .dropDuplicates(["unit"]))
     sets = saved(members.join(tokens, "unit").drop("unit"), "sets")
     x = sets.select(F.col("node").alias("a"), F.struct("needs", "prefix", "tokens").alias("x"))
@@ -97,7 +103,7 @@ def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
             .select("a", "b"))
 
 
-def linked_classes(records: DataFrame, units: DataFrame, tokens_of: Callable[[str | None], np.ndarray],
+def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list[str | None]], list[np.ndarray]],
                    percent: int) -> DataFrame:
     """Classes of the sets that ``percent`` of Jaccard similarity links.
 
@@ -105,39 +111,39 @@ def linked_classes(records: DataFrame, units: DataFrame, tokens_of: Callable[[st
     candidates are made again. Returns ``node`` and ``root`` for the nodes of
     classes of two or more, other than their roots.
     """
-    postings = records.select("node", "size", F.posexplode("prefix").alias("pos", "token"))
+    postings = records.select("node", "size", "parity", F.posexplode("prefix").alias("pos", "token"))
     # The head is the set with the fewest rarer tokens; 48 bits tell sets of one token apart.
     place = F.shiftleft(F.col("pos").cast("long"), 48).bitwiseOR(F.col("node").bitwiseAND((1 << 48) - 1))
     heads = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1").drop("n")
     shared = saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
 
-    rows = shared.select("token", "is_head", F.struct("node", "size", "pos").alias("x"))
+    rows = shared.select("token", "is_head", F.struct("node", "size", "parity", "pos").alias("x"))
     first = rows.where("is_head").select("token", F.col("x").alias("y"))
     stars = (rows.alias("r").join(first.alias("f"), (F.col("r.token") == F.col("f.token"))
                                   & (F.col("x.node") != F.col("y.node")) & _reachable(percent))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = saved(_verified(stars, records, units, tokens_of, percent), "links")
+    links = saved(_verified(stars, records, units, sets_of, percent), "links")
     classes = components(links)
 
     known = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_tokens = (known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low <> high").select("token"))
     left = saved(known.join(open_tokens, "token")
-                 .select("token", F.struct("node", "size", "pos", "root").alias("x")), "open")
+                 .select("token", F.struct("node", "size", "parity", "pos", "root").alias("x")), "open")
     rest = (left.alias("l").join(left.select("token", F.col("x").alias("y")).alias("r"),
                                  (F.col("l.token") == F.col("r.token")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _verified(rest, records, units, tokens_of, percent)
+    more = _verified(rest, records, units, sets_of, percent)
     return components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
-def _token_lists(tokens_of: Callable[[str | None], np.ndarray], probable):
+def _token_lists(sets_of: Callable[[list[str | None]], list[np.ndarray]], probable):
     """Token sets of the units that the filter lets pass."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(probable.value(batch.column(0).to_numpy())))
-            found = [tokens_of(text) for text in chosen.column(1).to_pylist()]
+            found = sets_of(chosen.column(1).to_pylist()) if len(chosen) else []
             yield pa.RecordBatch.from_arrays([chosen.column(0), list_array(found)], ["unit", "tokens"])
     return make
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 MAX_CACHED_WORDS = 400_000
 BUCKET_BITS = 20
 BLOCK = 1 << 15
+PIECE = 1 << 17  # bytes hashed at once
 
 
 class _WordHashes(dict):
@@ -48,12 +49,51 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+_IN_WORD = np.array([not bytes([c]).isspace() for c in range(256)])
+_CODES = np.random.default_rng(64).integers(1, 1 << 64, 256, np.uint64)[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_UP, _DOWN = _powers(_BASE, PIECE), _powers(_INVERSE, PIECE)
+
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each word of the text, in order, and where the words start.
+
+    A word's hash is that of a polynomial in an odd number, taken from running
+    sums over the whole text, so that no word is handled on its own.
+    """
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _IN_WORD[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    hashes, low = np.empty(len(starts), np.uint64), 0
+    while low < len(starts):
+        first = starts[low]
+        high = max(low + 1, int(np.searchsorted(ends, first + PIECE, side="right")))
+        part = data[first:ends[high - 1]]
+        up, down = (_UP, _DOWN) if len(part) <= PIECE else (_powers(b, len(part)) for b in (_BASE, _INVERSE))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODES[part] * up[:len(part)], out=sums[1:])
+        at = starts[low:high] - first
+        hashes[low:high] = _mix(_mix((sums[ends[low:high] - first] - sums[at]) * down[at]))
+        low = high
+    return hashes, starts
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash for each word of the text, in order."""
-    return hashes_of((text or "").encode().lower().split())
+    return hashed_words((text or "").encode())[0]
 
 
 def hashes_of(words: list[bytes]) -> np.ndarray:
+    """Hashes of words that are split already, by a table of known words."""
     return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
 
 
@@ -81,6 +121,13 @@ def shingles(text: str | None, k: int) -> np.ndarray:
     return distinct(total).view(np.int64)
 
 
+def parities(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each set (tokens from one start to the next) whether it has an even or
+    odd number of tokens of each of 64 classes. Two sets differ in at least as
+    many tokens as bits."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (tokens.view(np.uint64) & np.uint64(63)), starts).view(np.int64)
+
+
 def set_hash(tokens: np.ndarray) -> int:
     """Order-free identity of a sorted token set."""
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
