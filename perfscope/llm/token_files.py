@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +46,16 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._model, self._letters = self._tokenizer.model, dict(enumerate(byte_letters()))
+        self._space = self._letters[ord(" ")]
         self._known: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
         """Ids of a word with what stands before it."""
+        if word.isascii() and word.isalpha():  # one piece, the space included
+            return array("I", [token.id for token in self._model.tokenize(self._space + word)]).tobytes()
         pieces = PIECES.findall(word if word[0] == "\n" else " " + word)
-        return np.array([token.id for piece in pieces for token in self._model.tokenize(
-            piece.encode().decode("latin-1").translate(self._letters))], np.uint32).tobytes()
+        return array("I", [token.id for piece in pieces for token in self._model.tokenize(
+            piece.encode().decode("latin-1").translate(self._letters))]).tobytes()
 
     def _text(self, text: str) -> np.ndarray:
         if " ".join(text.split()) != text.replace("\n", " ") or any(s in text for s in self._special):
@@ -68,6 +73,12 @@ class PieceEncoder:
         return [self._text(text) if text else np.empty(0, np.uint32) for text in texts]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    return PieceEncoder(definition)
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/")
                                   and not folder.startswith("file://") else folder)
@@ -88,7 +99,7 @@ def write_token_files(docs: DataFrame, definition: str, shard_tokens: int = SHAR
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), PieceEncoder(shared.value)
+        part, encoder = TaskContext.get().partitionId(), encoder_of(shared.value)
         store, root = _open(folder)
         store.create_dir(root, recursive=True)
         ids: list[int | None] = []
