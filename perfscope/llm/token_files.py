@@ -26,6 +26,7 @@ from perfscope.session import new_work_dir
 SHARD_TOKENS = 1 << 22
 END = 0
 MAX_CACHED = 800_000
+MAX_READERS = 20_000  # tasks, each of one file or more
 # The split pattern of byte-level BPE: contractions, letters, digits, marks and white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -156,7 +157,8 @@ def read_token_files(folder: str, files: DataFrame, describe: Callable[[np.ndarr
                      pa.array([describe(tokens[end - n:end]) for n, end in zip(sizes, ends)], pa.int64())],
                     ["doc_id", "start", "n_tokens", "described"])
 
-    return (files.select("file", "start").repartition(F.col("file"))
+    tasks = min(max(1, files.count()), MAX_READERS)  # rows are few, so Spark would put them into one task
+    return (files.select("file", "start").repartition(tasks, "file")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, described long"))
 
 

@@ -40,7 +40,7 @@ def write_matrix(out: BinaryIO, tokens: np.ndarray, columns: dict[str, np.ndarra
         return [at - len(packed), len(packed)]
 
     for bit in reversed(range(bits)):
-        ones = (now >> bit & 1).astype(bool)
+        ones = (now & (1 << bit)) != 0
         blocks = [add(np.packbits(ones[i:i + BLOCK]).tobytes()) for i in range(0, len(ones), BLOCK)]
         before = [0, *accumulate(int(ones[i:i + BLOCK].sum()) for i in range(0, len(ones), BLOCK))]
         header["planes"].append({"blocks": blocks, "ones_before": before})
