@@ -31,6 +31,17 @@ MAX_READERS = 20_000  # tasks, each of one file or more
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+class _Words(dict):
+    """Ids by word, made on demand."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self._make = make
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._make(word)
+        return found
+
+
 class PieceEncoder:
     """A byte-level BPE tokenizer that encodes each different word once.
 
@@ -48,7 +59,7 @@ class PieceEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._model, self._letters = self._tokenizer.model, dict(enumerate(byte_letters()))
         self._space = self._letters[ord(" ")]
-        self._known: dict[str, bytes] = {}
+        self._known = _Words(self._word)
 
     def _word(self, word: str) -> bytes:
         """Ids of a word with what stands before it."""
@@ -62,10 +73,7 @@ class PieceEncoder:
         if " ".join(text.split()) != text.replace("\n", " ") or any(s in text for s in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-        known = self._known
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)[1:]  # without the first line break
+        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)[1:]  # without the first line break
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null and empty texts have none."""
