@@ -20,8 +20,8 @@ from perfscope.llm.set_links import linked_classes
 from perfscope.llm.tables import saved
 from perfscope.llm.word_sets import bucket_counts, buckets, distinct, hashed_words, parities, parts_of, word_hashes
 
-MIN_WORDS = 5
-LINES = 1 << 17  # described at once
+LINE_BITS = 17
+LINES = 1 << LINE_BITS  # described at once
 CHARACTERS = 4_000_000
 SPARK_SEED = 42  # of the xxhash64 function in SQL
 
@@ -34,22 +34,32 @@ def split_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ends, tokens, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
+def _set_sums(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A number for each set (tokens from one start to the next), whatever its order."""
+    mixed = (tokens + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), start)
+
+
 def line_prefixes(tokens: np.ndarray, words: np.ndarray, counts: np.ndarray, percent: int) -> dict[str, np.ndarray]:
     """Token sets of lines of ``words`` words each (one or more): set identity,
     size and parities, and the prefixes with their lengths."""
     owner = np.repeat(np.arange(len(words), dtype=np.uint64), words)
+    # Sets are told apart by all bits of their words: these and the upper 34 below.
+    low_bits = np.uint64(64 - LINE_BITS)
+    lower = distinct((owner << low_bits) | (tokens & ((np.uint64(1) << low_bits) - np.uint64(1))))
+    line = lower >> low_bits
+    identity = _set_sums(lower ^ (line << low_bits), np.flatnonzero(np.diff(line, prepend=np.uint64(LINES))))
     # One sort by line, then rarity (logarithmic, 8 bits), then word (34 bits).
     rarity = np.minimum(np.log2(counts[buckets(tokens)] + 1.0) * 8, 255).astype(np.uint64)
     keys = distinct((owner << np.uint64(42)) | (rarity << np.uint64(34)) | (tokens >> np.uint64(30)))
     owner, tokens = (keys >> np.uint64(42)).astype(np.int64), keys & np.uint64((1 << 42) - 1)
     size = np.bincount(owner, minlength=len(words))
     start = np.cumsum(size) - size
-    mixed = (tokens + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    identity += _set_sums(tokens, start)
     length = size + (-percent * size) // 100 + 1
     lead = np.arange(len(owner)) - start[owner] < length[owner]
-    return {"node": np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), start).view(np.int64), "size": size,
-            "parity": parities(tokens, start), "length": length, "prefix": tokens[lead].view(np.int64)}
+    return {"node": identity.view(np.int64), "size": size, "parity": parities(tokens, start), "length": length, "prefix": tokens[lead].view(np.int64)}
 
 
 def line_sets(lines: list[str | None]) -> list[np.ndarray]:
@@ -85,7 +95,9 @@ def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFra
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = saved(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
         describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, parity long, prefix array<long>"), "lines")
-    records = saved(described.select("node", "unit", "size", F.lit(1).alias("needs"), "parity", "prefix")
+    # Smaller sets are linked to equal ones only, and those are one node already.
+    records = saved(described.where(100 * F.col("size") >= percent * (F.col("size") + 1))
+                    .select("node", "unit", "size", F.lit(1).alias("needs"), "parity", "prefix")
                     .dropDuplicates(["node"]), "distinct-lines")
     units = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("unit"), "text")
     classes = linked_classes(records, units, line_sets, percent)
@@ -114,14 +126,15 @@ def _described(text: bytes, counts: np.ndarray, percent: int, min_words: int) ->
                pa.ListArray.from_arrays(pa.array(ends_of_prefix), pa.array(prefix)))
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """``docs`` with later copies and near copies of lines cut from ``text``.
 
     Lines whose sets of lower-cased words have a Jaccard similarity of
     ``percent`` hundredths are linked; links chain. Of each class the first line
-    stays, by ``doc_id`` and then position. Lines of fewer than ``min_words``
-    different words always stay. Adds ``removed_lines`` int. All rows stay, in
-    no order; a text of which nothing is left becomes ''. Null texts stay null.
+    stays, by ``doc_id`` and then position. Lines without words
+    always stay, and so do those of fewer than ``min_words`` different ones.
+    Adds ``removed_lines`` int. All rows stay, in no order; a text of which
+    nothing is left becomes ''. Null texts stay null.
     Equal rows (same id and text) lose and keep the same lines.
     """
     lines, classes = line_classes(docs, percent, min_words)

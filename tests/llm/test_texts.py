@@ -77,8 +77,9 @@ def test_lines_match_all_pairs(spark):
         for line in lines:
             for _ in range(r.randint(0, 2)):
                 line[r.randrange(20)] = f"w{r.randrange(9)}"
-        rows.append((i, "\n".join(map(" ".join, lines)) + "\nfew words"))
-    lines = [(i, j, set(line.split())) for i, text in rows for j, line in enumerate(text.split("\n")) if len(set(line.split())) > 4]
+        short = [["few", "words"], [f"w{i % 7}"], [], kinds[i % 3][:4 + i % 2], kinds[i % 5][:3 + i % 3]]
+        rows.append((i, "\n".join(map(" ".join, lines + short))))
+    lines = [(i, j, set(line.split())) for i, text in rows for j, line in enumerate(text.split("\n")) if line.split()]
     head = list(range(len(lines)))
     for _ in range(12):
         head = [min(head[b] for b in range(len(lines)) if jaccard(lines[a][2], lines[b][2]) >= 0.8) for a in range(len(lines))]
