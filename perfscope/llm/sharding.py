@@ -1,8 +1,8 @@
 """Dealing documents out to shards of nearly equal bytes.
 
 A size-weighted sample of keys gives splitters: quantiles that cut the corpus
-into ranges of about equal bytes. Ranges that turn out too full (a hot text, or
-an unlucky sample) are divided again. The ranges, laid end to end, give every
+into ranges of about equal bytes. Ranges that turn out too full are divided again
+by text, and single texts that would fill a range by document. The ranges, laid end to end, give every
 document its place in the whole corpus, and equal stretches of that are shards.
 """
 
@@ -56,12 +56,21 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
             yield pd.Series(np.searchsorted(bounds.value, key.to_numpy(), side="right"))
 
     ranged = saved(sized.withColumn("range", range_of("key")), "ranged")
-    full = ranged.groupBy("range").agg(F.sum("size").alias("held"))
-    parts = full.select("range", F.ceil(F.col("held") / (2 * max(1, total // ranges))).alias("parts"))
+    limit = 2 * max(1, total // ranges)
     # Row counts of the small tables below follow the number of ranges, not of documents.
-    cut = ranged.join(F.broadcast(parts), "range").withColumn(
-        "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))).otherwise(F.lit(0)))
-    bases = _running(cut.groupBy("range", "part").agg(F.sum("size").alias("n")), ["range", "part"], "before")
+    full = ranged.groupBy("range").agg(F.sum("size").alias("held")).where(F.col("held") > limit)
+    heavy = saved(ranged.join(F.broadcast(full), "range").groupBy("range", "key").agg(F.sum("size").alias("weight"))
+                  .where(F.col("weight") > limit).withColumn("spread", F.ceil(F.col("weight") / limit)), "heavy-texts")
+    rest = full.join(heavy.groupBy("range").agg(F.sum("weight").alias("heavy")), "range", "left")
+    parts = saved(rest.select("range", F.ceil((F.col("held") - F.coalesce("heavy", F.lit(0))) / limit).alias("parts")), "parts")
+    # The parts of a heavy text follow those of the other texts of its range.
+    own = (_running(heavy.withColumn("n", F.col("spread")), ["key"], "skipped", "range").join(parts, "range")
+           .select("range", "key", "weight", "spread", (F.col("parts") + F.col("skipped")).alias("lead")))
+    cut = (ranged.join(F.broadcast(parts), "range", "left").join(F.broadcast(own), ["range", "key"], "left")
+           .withColumn("part", F.when(F.col("lead").isNull(), F.pmod(F.xxhash64("key", F.lit(1)), F.greatest("parts", F.lit(1))))
+                       .otherwise(F.col("lead") + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("spread")))))
+    bases = (_running(cut.groupBy("range", "part", "lead").agg(F.sum("size").alias("n")), ["range", "part"], "before")
+             .withColumn("text_start", F.min("before").over(Window.partitionBy("range", "lead"))).drop("lead"))
 
     inside = Window.partitionBy("range", "part").orderBy("key", "doc_id")
     same = Window.partitionBy("range", "part", "key")
@@ -70,8 +79,8 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
               .withColumn("start", F.col("end") - F.col("size"))
               .withColumn("group", F.sum("size").over(same)).withColumn("first", F.min("start").over(same))
               .join(F.broadcast(bases), ["range", "part"])
-              .withColumn("at", F.col("before") + F.when(F.col("group") * GROUP_SHARE <= share, F.col("first"))
-                          .otherwise(F.col("start")))
+              .withColumn("at", F.when(F.coalesce("weight", "group") * GROUP_SHARE > share, F.col("before") + F.col("start"))
+                          .when(F.col("lead").isNull(), F.col("before") + F.col("first")).otherwise(F.col("text_start")))
               .withColumn("shard", F.least(F.floor(F.col("at") / share), F.lit(shards - 1)).cast("int")))
     placed = saved(placed.select("doc_id", "size", "text_crc32", "shard", "range", "part", "key"), "placed")
     slots = _running(placed.groupBy("shard", "range", "part").agg(F.count("*").alias("n")), ["range", "part"], "before", "shard")

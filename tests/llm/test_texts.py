@@ -158,6 +158,20 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert sharding.with_shards(docs).count() == docs.count() and sharding.with_shards(empty).count() == 0
 
 
+def test_equal_texts_share_a_shard_beside_heavy_ones(spark):
+    for heavy in ([(-i, "hot text") for i in range(1, 12_000)],
+                  [(i * 10_000 - 200_000, " ".join(some_words(150, i % 10))) for i in range(20)]):
+        pairs = [(i, f"text {i % 6000}") for i in range(12_000)]
+        rows = spark.createDataFrame(heavy + pairs, "doc_id long, text string")
+        found = sharding.with_shards(rows, 8).join(rows, "doc_id").toPandas()
+        assert len(found) == len(heavy) + len(pairs)
+        torn = found[found.text.str.startswith("text ")].groupby("text").shard.nunique()
+        assert torn.max() == 1
+        sizes = found.groupby("shard")["size"].sum()
+        assert len(sizes) == 8 and sizes.max() < 1.03 * sizes.min()
+        assert all(sorted(part.slot) == list(range(len(part))) for _, part in found.groupby("shard"))
+
+
 def test_neighbours_match_all_pairs(spark):
     x = np.random.default_rng(2).normal(size=(2000, 16))
     odd = [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16), (5003, [1.0]), (None, [1.0] * 16), (5004, [None] * 16)]
