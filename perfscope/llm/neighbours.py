@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,8 +95,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     """The ``k`` rows of ``vectors`` with the largest cosine to each of ``queries``.
 
     Both have ``vec_id`` long and ``embedding`` array of numbers. A query's own
-    id is never its neighbour. Null, empty and all-zero vectors, those with null
-    or non-finite parts, and those of another length than the first query take no part.
+    id is never its neighbour. Null, empty and all-zero vectors and those with null
+    or non-finite parts take no part. Only vectors of equal length are compared.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the cosine
     in double precision); ties go to the smaller id.
 
@@ -114,11 +115,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     for i in range(passes):
         part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == i).distinct().toPandas()
         if len(part):
-            width = len(part["embedding"].iloc[0])
-            part = part[part["embedding"].map(len) == width]
-            shared = spark.sparkContext.broadcast((part["vec_id"].to_numpy(), unit_rows(part["embedding"].tolist())))
-            more = rows.where(F.size("embedding") == width).mapInArrow(
-                _search(shared, k), "query_id long, vec_id long, score double")
+            shared = spark.sparkContext.broadcast({
+                length: (same["vec_id"].to_numpy(), unit_rows(same["embedding"].tolist()))
+                for length, same in part.groupby(part["embedding"].map(len))})
+            more = rows.mapInArrow(_search(shared, k), "query_id long, vec_id long, score double")
             found = more if found is None else found.unionByName(more)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -128,11 +128,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
 
 def _search(shared, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries = shared.value
         held: list[pa.RecordBatch] = []
 
-        def answer() -> pa.RecordBatch:
+        def answers() -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held)
+            lengths = pc.list_value_length(table.column("embedding"))
+            for length in pc.unique(lengths).to_pylist():
+                if length in shared.value:
+                    yield answer(table.filter(pc.equal(lengths, length)), *shared.value[length])
+
+        def answer(table: pa.Table, ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
             parts = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
             index = CollisionIndex(table.column("vec_id").to_numpy(), parts / np.linalg.norm(parts, axis=1, keepdims=True))
             hits = [(int(q), i, s) for low in range(0, len(ids), 1000) for q, row in zip(
@@ -144,8 +149,8 @@ def _search(shared, k: int):
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) >= BLOCK:
-                yield answer()
+                yield from answers()
                 held.clear()
         if sum(b.num_rows for b in held):
-            yield answer()
+            yield from answers()
     return search

@@ -188,6 +188,13 @@ def test_neighbours_match_all_pairs(spark):
     assert neighbours.nearest_vectors(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_neighbours_of_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0]), (2, [1.0, 0.0]), (3, [1.0, 0.1]), (4, [0.0, 1.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest_vectors(vectors, vectors, 1).collect()
+    assert {r.query_id: r.vec_id for r in found} == {2: 3, 3: 2, 4: 3, 5: 6, 6: 5}
+
+
 def test_models_on_held_out_rows(spark, sf001, docs, empty):
     stored, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     train, test = stored.where("doc_id % 4 > 0"), stored.where("doc_id % 4 = 0")
