@@ -36,7 +36,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def window_lengths(shortest: int, longest: int) -> list[int]:
     """Lengths in steps of a fifth, so an item exceeds its window by less."""
-    lengths = [max(1, shortest)]
+    lengths = [max(1, min(shortest, MAX_WINDOW))]
     while (following := max(lengths[-1] + 1, lengths[-1] * 6 // 5)) <= min(longest, MAX_WINDOW):
         lengths.append(following)
     return lengths

@@ -106,6 +106,13 @@ def test_planted_passages_are_found(spark, docs):
     assert decontaminate.with_leaks(docs, bench.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_long_items_alone_are_found():
+    item = " ".join(some_words(300, 60))
+    index = decontaminate.ItemIndex([(1, item)])
+    found = decontaminate.passages([f"{' '.join(some_words(20, 61))} {item}", "other words"], index, 0.8)
+    assert [[(h["item_id"], h["first_word"], h["similarity"]) for h in hits] for hits in found] == [[(1, 20, 1.0)], []]
+
+
 def test_fingerprints_count_bits_of_each_window():
     hashes = np.random.default_rng(1).integers(0, 2**63, 300, dtype=np.uint64)
     for length in (1, 7, 200):
