@@ -5,10 +5,15 @@ every window of those lengths of every document gets one too. A fingerprint
 within ``RADIUS`` bits of an item's agrees with it in one of four 16-bit blocks
 up to a single bit, so four small tables find all of them. A window found is
 then compared with the item by the similarity of their weighted word shingles.
+
+An altered passage can be similar enough and yet have a fingerprint further
+away. It lacks less than a certain weight of the item's shingles, so it holds one
+of any choice that weighs more: all windows around such a shingle are compared.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +27,7 @@ RADIUS = 7
 SHINGLE = 5
 ITEMS_PER_PASS = 20_000
 MAX_WINDOW = 200  # words; byte counters hold up to 255
+MARK_BITS = 22
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 48 or 58 <= c < 97 or 123 <= c < 128 else c
                  for c in range(256))
 # A byte's bits, each in a byte of its own.
@@ -65,10 +71,20 @@ def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
     return prints
 
 
+def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
+    """One hash for each run of ``SHINGLE`` words."""
+    n = max(0, len(hashes) - SHINGLE + 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(SHINGLE):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + n]
+    return total
+
+
 class ItemIndex:
-    """The fingerprints of benchmark items by window length, and their shingles."""
+    """The fingerprints of benchmark items by window length, their shingles, and
+    those of which every passage of similarity ``threshold`` has one."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], threshold: float = 0.8):
         split = [(item, words_of(text)) for item, text in items]
         self.items = [(item, weighted_shingles(words), len(words)) for item, words in split if words]
         words = [w for _, w in split if w]
@@ -83,6 +99,35 @@ class ItemIndex:
         for length, rows in owned.items():
             prints, owners, offsets = (np.array(c, t) for c, t in zip(zip(*rows), (np.uint64, np.int64, np.int64)))
             self.tables[length] = (prints, owners, offsets, [_near_blocks(prints, b) for b in range(4)])
+        self._choose_shingles(words, threshold)
+
+    def _choose_shingles(self, words: list[list[bytes]], threshold: float) -> None:
+        usual = Counter(s for _, shingled, _ in self.items for s in shingled)
+        chosen: list[tuple[int, int]] = []
+        for i, (item, (_, shingled, size)) in enumerate(zip(words, self.items)):
+            if size < SHINGLE:  # similar only when equal, and then its fingerprint is too
+                continue
+            hashes = {tuple(item[j:j + SHINGLE]): h for j, h in enumerate(shingle_hashes(hashes_of(item)).tolist())}
+            spare = (1 - threshold) * sum(shingled.values()) + 1e-6
+            for shingle in sorted(shingled, key=usual.__getitem__):
+                chosen.append((hashes[shingle], i))
+                spare -= shingled[shingle]
+                if spare < 0:
+                    break
+        chosen.sort()
+        self.chosen = np.array([h for h, _ in chosen], np.uint64)
+        self.chosen_items = np.array([i for _, i in chosen], np.int64)
+        self.marks = np.zeros(1 << MARK_BITS, bool)
+        self.marks[self.chosen >> np.uint64(64 - MARK_BITS)] = True
+
+    def holding(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(word, item) for each chosen shingle in a text of these word hashes."""
+        found = shingle_hashes(hashes)
+        at = np.flatnonzero(self.marks[found >> np.uint64(64 - MARK_BITS)])
+        low, high = (np.searchsorted(self.chosen, found[at], side=side) for side in ("left", "right"))
+        for i in np.flatnonzero(high > low):
+            for item in self.chosen_items[low[i]:high[i]].tolist():
+                yield int(at[i]), item
 
     def near(self, prints: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """(window, fingerprint row) pairs at most RADIUS bits apart."""
@@ -124,11 +169,39 @@ def similarity(x: dict[tuple, int], y: dict[tuple, int]) -> float:
     return shared / total if total else 0.0
 
 
+def best_window(words: list[bytes], low: int, high: int, size: int, item: dict[tuple, int]) -> tuple[float, int]:
+    """The largest similarity to the item of windows of ``size`` words that start
+    from ``low`` to ``high``, and the first such start. One shingle comes and one
+    goes from each window to the next."""
+    best, whole, total, shared = (0.0, low), sum(item.values()), 0, 0
+    held: dict[tuple, int] = {}
+    for i in range(low, high + size - SHINGLE + 1):
+        if i + SHINGLE <= len(words):
+            shingle = tuple(words[i:i + SHINGLE])
+            weight = sum(map(len, shingle))
+            total += weight
+            if shingle in item:
+                held[shingle] = held.get(shingle, 0) + weight
+                shared += weight if held[shingle] <= item[shingle] else 0
+        start = i - size + SHINGLE
+        if start >= low:
+            if (found := shared / (total + whole - shared)) > best[0]:
+                best = found, start
+            shingle = tuple(words[start:start + SHINGLE])
+            weight = sum(map(len, shingle))
+            total -= weight
+            if shingle in item:
+                shared -= weight if held[shingle] <= item[shingle] else 0
+                held[shingle] -= weight
+    return best
+
+
 def passages(texts: list[str | None], index: ItemIndex, threshold: float) -> list[list[dict]]:
     """For each text the items it holds, with their best match."""
     split = [words_of(text) for text in texts]
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in split])
-    sums = running_bits(hashes_of([w for words in split for w in words]))
+    hashes = hashes_of([w for words in split for w in words])
+    sums = running_bits(hashes)
     first = np.concatenate([[0], np.cumsum([len(w) for w in split])])
     best: list[dict[int, dict]] = [{} for _ in texts]
     seen: set[tuple[int, int]] = set()
@@ -146,6 +219,20 @@ def passages(texts: list[str | None], index: ItemIndex, threshold: float) -> lis
             found = similarity(weighted_shingles(split[doc][start:start + size]), shingled)
             if found >= threshold and found > best[doc].get(item, {"similarity": 0.0})["similarity"]:
                 best[doc][item] = {"item_id": item, "similarity": found, "first_word": start, "n_words": size}
+    searched: dict[tuple[int, int], int] = {}
+    for word, i in index.holding(hashes):
+        doc = int(owner[word])
+        if owner[word + SHINGLE - 1] != doc:
+            continue
+        item, shingled, size = index.items[i]
+        high = word - int(first[doc])
+        low = max(high - size + SHINGLE, searched.get((doc, i), 0))
+        if low > high:
+            continue
+        searched[doc, i] = high + 1
+        found, start = best_window(split[doc], low, high, size, shingled)
+        if found >= threshold and found > best[doc].get(item, {"similarity": 0.0})["similarity"]:
+            best[doc][item] = {"item_id": item, "similarity": found, "first_word": start, "n_words": size}
     return [sorted(x.values(), key=lambda hit: hit["item_id"]) for x in best]
 
 
@@ -172,7 +259,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
         "cast(array() as array<struct<item_id:bigint,similarity:double,first_word:int,n_words:int>>)").alias("leaks"))
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in part]))
+        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in part], threshold))
         out = out.mapInArrow(_search(index, threshold), out.schema)
     return out.select("row.*", "leaks")
 

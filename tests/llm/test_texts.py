@@ -106,6 +106,23 @@ def test_planted_passages_are_found(spark, docs):
     assert decontaminate.with_leaks(docs, bench.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_altered_passages_are_all_found():
+    r, items, texts, want = random.Random(7), [], [], []
+    for i in range(3000):
+        words = some_words(r.randint(15, 59), 1000 + i)
+        altered = list(words)
+        for _ in range(r.randint(1, 2)):
+            at = r.choice([0, 1, len(words) - 2, len(words) - 1, r.randrange(len(words))])
+            altered[at:at + r.randint(0, 1)] = r.choice([[], ["changed"]])
+        items.append((i, " ".join(words)))
+        texts.append(" ".join(some_words(9, 5000 + i) + altered + some_words(9, 9000 + i)))
+        item, text = decontaminate.weighted_shingles(words), texts[-1].split()
+        want.append(max(decontaminate.similarity(decontaminate.weighted_shingles(text[j:j + len(words)]), item) for j in range(len(text))))
+    found = decontaminate.passages(texts, decontaminate.ItemIndex(items), 0.8)
+    assert [[(h["item_id"], h["similarity"]) for h in hits] for hits in found] == [[(i, s)] if s >= 0.8 else [] for i, s in enumerate(want)]
+    assert sum(s >= 0.8 for s in want) > 500
+
+
 def test_long_items_alone_are_found():
     item = " ".join(some_words(300, 60))
     index = decontaminate.ItemIndex([(1, item)])
