@@ -34,10 +34,11 @@ ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = f"""
 WITH RECURSIVE climb (tree, run, level, last, folded, beside) AS (
-  SELECT tree, run, 1, last, folded, '' FROM {{paths}}
+  SELECT tree, run, 1, last, folded, X'' FROM {{paths}}
   UNION ALL
   SELECT c.tree, c.run, c.level + 1, c.last,
-         transform(c.folded, x -> sha2(concat(n.before, x, n.after), 256)), concat(c.beside, n.before, n.after)
+         transform(c.folded, x -> unhex(sha2(concat(n.before, lower(hex(x)), n.after), 256))),
+         concat(c.beside, unhex(n.before), unhex(n.after))
   FROM climb c JOIN {{nodes}} n
     ON n.tree = c.tree AND n.level = c.level AND n.block = shiftright(c.run, {BLOCK_BITS})
    AND n.place = shiftright(c.run, {BITS} * (c.level - 1))
@@ -169,7 +170,7 @@ def with_proofs(docs: DataFrame, columns: list[str], group: str, key: str = "doc
 
     start = F.when(F.col("size") == 1, F.col("leaves.now")).otherwise(F.transform("leaves", folded))
     paths = runs.join(subroots.select("tree", (F.col("level") + len(upper)).alias("last")), "tree").select(
-        "tree", "run", "last", start.alias("folded"))
+        "tree", "run", "last", F.transform(start, F.unhex).alias("folded"))
     climbed = _climbed(spark, paths, nodes)
 
     root = root.first()
@@ -177,6 +178,6 @@ def with_proofs(docs: DataFrame, columns: list[str], group: str, key: str = "doc
     return (runs.join(climbed, ["tree", "run"]).join(subroots.select("tree", "subroot"), "tree")
             .select("*", F.posexplode("leaves").alias("i", "own"))
             .select(F.col("own.key").alias(key), "own.leaf", "subroot", F.lit(root.hash if root else None).alias("root"),
-                    F.sha2(F.concat(before, after, "beside"), 256).alias("proof_sha256"),
-                    F.get("folded", F.col("i")).alias("folded_root"))
+                    F.sha2(F.concat(before, after, F.lower(F.hex("beside"))), 256).alias("proof_sha256"),
+                    F.lower(F.hex(F.get("folded", F.col("i")))).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
