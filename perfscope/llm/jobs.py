@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfscope.llm import (decontaminate, language_id, line_dedup, neighbours, ngram_join, quality, sharding,
-                           token_files, toxicity, word_bpe)
+from perfscope.llm import (circulant_minhash, decontaminate, language_id, line_dedup, neighbours, ngram_join, quality,
+                           sharding, token_files, toxicity, word_bpe)
 from perfscope.llm.tables import fold, read
 
 
@@ -108,3 +108,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are nine tenths alike."""
     return ngram_join.components_by_document(read(spark, folder, "documents"), k=3, percent=90)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are four fifths alike."""
+    return circulant_minhash.near_duplicates(read(spark, folder, "documents"), k=4)
