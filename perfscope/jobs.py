@@ -6,13 +6,12 @@ defaults of the standard dashboard view.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfscope.functions.columns import month_key
 from perfscope.operators import dictionary, normalize, rollups, tags, timers
-from perfscope.plans import dashboard, ingest, materialize, monitoring, reports, series, top
+from perfscope.plans import dashboard, ingest, investigate, materialize, monitoring, reports, series, top
 from perfscope.schemas import DICTIONARY, REQUEST_COLUMNS, STORED_REQUESTS
 from perfscope.session import new_work_dir
 from perfscope.sources import packets, store
@@ -20,6 +19,7 @@ from perfscope.sources.tables import read_stream_table, read_table, stream_patte
 from perfscope.streaming import dictionary as stream_dict
 from perfscope.streaming import ingest as stream_ingest
 from perfscope.streaming import rollups as stream_rollups
+from perfscope.streaming import service
 
 # Standard dashboard view used by the job defaults.
 SERIES_START = "2026-04-30 21:00:00"
@@ -286,11 +286,10 @@ def rollup_quantiles_sketch(spark, tables_dir):
 
 
 def compact_rollup(spark, tables_dir, grain: int = 3600):
-    """The 5-second rollup state merged into hourly buckets."""
-    spec = rollups.BASE_ROLLUP
-    requests = _requests(spark, tables_dir)
-    merged = rollups.compact_rollup(rollups.rollup_state(requests, spec), spec, grain)
-    return rollups.with_exact_large_groups(rollups.finalize(merged, spec), requests, replace(spec, grain=grain))
+    """The 5-second rollup merged into hourly buckets."""
+    spec = rollups.exact(rollups.BASE_ROLLUP)
+    stored = rollups.value_state(_requests(spark, tables_dir), spec)
+    return rollups.finalize(rollups.merge_values(stored, spec, grain), spec)
 
 
 # Wire records and packets ------------------------------------------------------------
@@ -336,10 +335,12 @@ def wire_rejects(spark, tables_dir):
 # Stored tables -------------------------------------------------------------------------
 
 def ingest_packets_batch(spark, tables_dir, store_root: str | None = None):
-    """Batch ingest of the captured packets into a store; returns stored requests."""
+    """Batch ingest of the captured packets into a store; returns stored requests.
+    Another run over the same files stores nothing."""
     root = store_root or new_work_dir(spark, "ingest")
     pk = read_packets(spark, tables_dir)
-    info = ingest.ingest_batch(pk, _table(spark, tables_dir, "dictionary_entries"), root)
+    same_files = store.files_batch_id(spark, table_path(tables_dir, "packets"))
+    info = ingest.ingest_batch(pk, _table(spark, tables_dir, "dictionary_entries"), root, same_files)
     return ingest.read_stored_requests(spark, root, info["batch_id"])
 
 
@@ -375,6 +376,78 @@ def scan_rollup_range(spark, tables_dir, start: str = "2026-04-30 22:00:00",
     return materialize.read_rollup(spark, root, start=start, end=end)
 
 
+# Reports and series from stored rollups -------------------------------------------------
+
+def reports_from_rollup(spark, tables_dir, store_root: str | None = None):
+    """Store the base rollup keyed on ids; read the seven reports from it."""
+    root = store_root or new_work_dir(spark, "rollup_by_id")
+    materialize.materialize_by_id(_requests(spark, tables_dir), root)
+    return reports.reports_by_id(materialize.scan_by_id(spark, root), _table(spark, tables_dir, "dictionary_entries"))
+
+
+def platform_reports_from_rollup(spark, tables_dir, store_root: str | None = None):
+    """Store the 1-minute platform rollup; read the four platform reports from it."""
+    root = store_root or new_work_dir(spark, "platform_rollup")
+    materialize.materialize_rollup(_requests(spark, tables_dir), root, rollups.PLATFORM_ROLLUP)
+    return reports.all_platform_reports(materialize.scan_rollup(spark, root, rollups.PLATFORM_ROLLUP), from_state=True)
+
+
+def _stored_range(spark, tables_dir, start, end, store_root):
+    root = store_root or new_work_dir(spark, "base_rollup")
+    materialize.materialize_rollup(_requests(spark, tables_dir), root)
+    return materialize.scan_rollup(spark, root, start=start, end=end)
+
+
+def series_from_rollup(spark, tables_dir, start=SERIES_START, end=SERIES_END, interval=60,
+                       store_root: str | None = None):
+    """The six dashboard series read from the stored base rollup."""
+    stored = _stored_range(spark, tables_dir, start, end, store_root)
+    return series.all_series(stored, start, end, interval, from_state=True)
+
+
+def top_slow_scripts_from_rollup(spark, tables_dir, start=TOP_START, end=TOP_END, n: int = 10,
+                                 store_root: str | None = None):
+    """The slow-script table read from the stored base rollup."""
+    stored = _stored_range(spark, tables_dir, start, end, store_root)
+    return top.top_slow_scripts(stored, start, end, n=n, from_state=True)
+
+
+def backend_latency_hourly(spark, tables_dir, store_root: str | None = None):
+    """Store the 1-minute rollup of timed sections; read from it how fast each
+    backend answered, hour by hour."""
+    root = store_root or new_work_dir(spark, "timer_rollup")
+    state = timers.timer_state(_requests(spark, tables_dir))
+    store.write_months(state.withColumn("month", month_key("timestamp")), root, sort_within=("timestamp",))
+    return timers.backend_latency(store.read_months(spark, root, state.schema))
+
+
+# Investigation -----------------------------------------------------------------------
+
+def compare_script_days(spark, tables_dir, before: str = "2026-04-30", after: str = "2026-05-01"):
+    """Each script's requests, errors and latency on two days."""
+    return investigate.compare_days(_requests(spark, tables_dir), before, after)
+
+
+def script_time_breakdown(spark, tables_dir):
+    """Timed sections per script and timer group, with their share of its time."""
+    return timers.time_by_script(_requests(spark, tables_dir))
+
+
+def explain_slow_requests(spark, tables_dir):
+    """What slow requests have in common."""
+    return investigate.explain_slow(_requests(spark, tables_dir))
+
+
+def busy_workers_hourly(spark, tables_dir):
+    """Workers that each host kept busy, hour by hour."""
+    return investigate.busy_workers(_requests(spark, tables_dir))
+
+
+def find_lost_writes(spark, tables_dir):
+    """Periods in which counted requests were never stored."""
+    return monitoring.lost_writes(_table(spark, tables_dir, "metric_samples"))
+
+
 # Monitoring --------------------------------------------------------------------------
 
 def counter_irate(spark, tables_dir):
@@ -434,6 +507,17 @@ def stream_ingest_counts(spark, tables_dir, store_root: str | None = None):
     return stream_ingest.read_ingest_counts(spark, root)
 
 
+def stream_packets_to_reports(spark, tables_dir, store_root: str | None = None):
+    """The whole service over the captured packets; returns the report by script
+    from the stored rollup and dictionary."""
+    root = store_root or new_work_dir(spark, "service")
+    known = _table(spark, tables_dir, "dictionary_entries")
+    stream = packets.read_packets(spark, stream_pattern(tables_dir, "packets"), streaming=True, max_files_per_trigger=1)
+    _run_available(service.start_service(stream, known, root, f"{root}/_checkpoint", {"availableNow": True}))
+    names = known.select("column_name", "value", "id").unionByName(ingest.read_stored_dictionary(spark, root))
+    return reports.script_report_by_id(service.read_rollup(spark, root), names)
+
+
 def _stream_rollup(spark, tables_dir, spec, name, store_root):
     root = store_root or new_work_dir(spark, name)
     req = read_stream_table(spark, tables_dir, "requests")

@@ -69,6 +69,8 @@ class RollupSpec:
 
 
 BASE_ROLLUP = RollupSpec(keys=("schema", "status", "hostname", "server_name", "script_name"), grain=5)
+# The same keyed on 64-bit ids, so that no name is stored, shuffled or compared.
+ID_ROLLUP = replace(BASE_ROLLUP, keys=("schema", "status", "hostname_id", "server_name_id", "script_name_id"))
 # Stored rows keep exact quantiles for reading and sketches for merging.
 STORED_ROLLUP = replace(BASE_ROLLUP, method="both")
 # Tag rollups group the whole fleet, so a hot tag combination is not bounded
@@ -140,14 +142,62 @@ def rollup_state(requests: DataFrame, spec: RollupSpec) -> DataFrame:
     return df.groupBy(*spec.group_columns).agg(*aggs)
 
 
+def value_state(requests: DataFrame, spec: RollupSpec) -> DataFrame:
+    """Rollup rows that keep the measured values themselves, as ``values``.
+
+    Exact at any coarser grain, and cheap where groups are small: suited to fine
+    grains keyed by host, whose groups are bounded by what one host serves
+    within a bucket. Other rollups keep sketches.
+    """
+    aggs = [F.count(F.lit(1)).alias("request_count")]
+    for m in spec.measures:
+        aggs += [_total(m), F.max(m).alias(f"{m}_max")]
+    values = F.collect_list(F.struct(*spec.qmeasures)).alias("values")
+    return prepare(requests, spec).groupBy(*spec.group_columns).agg(*aggs, values)
+
+
+def collapse_values(state: DataFrame, spec: RollupSpec) -> DataFrame:
+    """One row of :func:`value_state` for each key and bucket."""
+    aggs = [F.sum("request_count").cast("long").alias("request_count")]
+    for m in spec.measures:
+        aggs += [F.sum(f"{m}_total").alias(f"{m}_total"), F.max(f"{m}_max").alias(f"{m}_max")]
+    return state.groupBy(*spec.group_columns).agg(*aggs, F.flatten(F.collect_list("values")).alias("values"))
+
+
+def merge_values(state: DataFrame, spec: RollupSpec, grain: int | None = None) -> DataFrame:
+    """Merge rows of :func:`value_state` by the keys of ``spec`` into buckets of
+    ``grain`` seconds (None: all time).
+
+    Returns rollup state with the quantiles that ``spec.method`` asks for: exact
+    arrays, or sketches, which stay small for groups of any size.
+    """
+    bucket = [time_bucket("timestamp", grain).alias("timestamp")] if grain else []
+    sums = [c for m in spec.measures for c in (f"{m}_total", f"{m}_max")]
+    rows = state.select(*spec.keys, *bucket, "request_count", *sums, F.posexplode("values").alias("place", "v"))
+
+    def once(column: str) -> Column:
+        return F.when(F.col("place") == 0, F.col(column))
+
+    aggs = [F.sum(once("request_count")).cast("long").alias("request_count")]
+    for m in spec.measures:
+        aggs += [F.sum(once(f"{m}_total")).alias(f"{m}_total"), F.max(once(f"{m}_max")).alias(f"{m}_max")]
+    for m in spec.qmeasures:
+        aggs.append(exact_quantiles(F.col("v")[m], spec.quantiles).alias(f"{m}_quantiles") if spec.method == "exact"
+                    else quantile_sketch(F.col("v")[m], spec.k).alias(f"{m}_sketch"))
+    return rows.groupBy(*spec.keys, *(["timestamp"] if grain else [])).agg(*aggs)
+
+
 def merge_state(state: DataFrame, spec: RollupSpec, grain: int | None = None) -> DataFrame:
-    """Merge rollup rows with equal keys, optionally into coarser buckets.
+    """Merge rollup rows with equal keys, optionally into coarser buckets. Rows that
+    keep their values (see :func:`value_state`) merge to sketches.
 
     ``grain`` must be a multiple of the stored grain (or None for all time
     when ``spec.grain`` is None). Totals add, maxima take the maximum, sketches
     merge; the result is again rollup state.
     """
     target = grain if grain is not None else spec.grain
+    if "values" in state.columns:
+        return merge_values(state, spec, target)
     df = state
     if target and "timestamp" in state.columns and target != spec.grain:
         df = df.withColumn("timestamp", time_bucket("timestamp", target))

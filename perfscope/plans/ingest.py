@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import month_key, time_bucket
-from perfscope.operators.dictionary import build_dictionary, new_dictionary_entries
+from perfscope.operators.dictionary import build_dictionary, encode_dimensions, new_dictionary_entries
 from perfscope.operators.normalize import normalize_requests
+from perfscope.operators.rollups import ID_ROLLUP, PLATFORM_ROLLUP, rollup_state, value_state
 from perfscope.schemas import DICTIONARY, REQUEST_COLUMNS, REQUESTS, STORED_REQUESTS, WIRE_COLUMNS
 from perfscope.sources import store
 from perfscope.sources.packets import decode_with_errors, packet_reason
@@ -22,7 +23,7 @@ REQUEST_SORT = ("schema", "hour", "hostname", "server_name", "script_name")
 
 
 def table_roots(store_root: str) -> dict[str, str]:
-    names = ("decoded", "rejects", "dictionary", "requests")
+    names = ("decoded", "rejects", "dictionary", "requests", "base_rollup", "platform_rollup")
     return {n: f"{store_root.rstrip('/')}/{n}" for n in names}
 
 
@@ -36,19 +37,16 @@ def stored_dictionary(spark, store_root: str, before_batch=None) -> DataFrame |
     return d.select("column_name", "value", "id")
 
 
-def ingest_batch(packets: DataFrame, known_dictionary: DataFrame, store_root: str,
-                 batch_id: str | int | None = None) -> dict:
-    """Decode, validate, normalize and store one batch of packets.
+def accept_batch(packets: DataFrame, known_dictionary: DataFrame, store_root: str, batch_id: str | int) -> DataFrame:
+    """Decode and validate a batch; store its rejects and new dictionary entries
+    and return its request rows, whose names are all stored by then.
 
     The decoded batch is written once (the only Python step) and read back,
     which cuts the lineage so that rejects, dictionary and requests do not
-    decode again. Without ``batch_id`` the packets are a new batch; a retry passes
-    the id of the batch that it repeats, and stores nothing twice.
+    decode again.
     """
     spark = packets.sparkSession
     roots = table_roots(store_root)
-    if batch_id is None:
-        batch_id = store.new_batch_id()
     decoded = decode_with_errors(packets).withColumn("reason", packet_reason())
     kept = decoded.select(*WIRE_COLUMNS, "reason",
                           F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
@@ -67,13 +65,37 @@ def ingest_batch(packets: DataFrame, known_dictionary: DataFrame, store_root: st
     entries = new_dictionary_entries(build_dictionary(decodable.select(*WIRE_COLUMNS)), known)
     store.append_batch(entries.select("id", "value", "column_name"), roots["dictionary"], batch_id,
                        partition_by=("column_name",), sort_within=("id",))
+    return normalize_requests(staged.where(F.col("reason").isNull()).select(*WIRE_COLUMNS))
+
+
+def ingest_batch(packets: DataFrame, known_dictionary: DataFrame, store_root: str,
+                 batch_id: str | int | None = None, keep_rollups: bool = False) -> dict:
+    """Decode, validate, normalize and store one batch of packets.
 
-    requests = normalize_requests(staged.where(F.col("reason").isNull()).select(*WIRE_COLUMNS))
-    store.append_batch(with_month(requests), roots["requests"], batch_id,
-                       partition_by=("month",), sort_within=REQUEST_SORT)
+    ``keep_rollups`` also adds the batch's part of the base rollup, keyed on ids,
+    and of the platform rollup. Without ``batch_id`` the packets are a new batch;
+    a retry passes the id of the batch that it repeats, and stores nothing twice.
+    """
+    spark = packets.sparkSession
+    roots = table_roots(store_root)
+    if batch_id is None:
+        batch_id = store.new_batch_id()
+    requests = accept_batch(packets, known_dictionary, store_root, batch_id)
+    write_requests(requests, roots["requests"], batch_id)
+    if keep_rollups:
+        stored = read_stored_requests(spark, store_root, batch_id)
+        append_rollup(value_state(encode_dimensions(stored), ID_ROLLUP), roots["base_rollup"], batch_id)
+        append_rollup(rollup_state(stored, PLATFORM_ROLLUP), roots["platform_rollup"], batch_id)
     return {"batch_id": str(batch_id), **roots}
 
 
+def append_rollup(state: DataFrame, root: str, batch_id) -> bool:
+    """Append rollup rows as one batch by month. Rows of a key may lie in several
+    batches; readers merge them."""
+    return store.append_batch(state.withColumn("month", month_key("timestamp")), root, batch_id,
+                              partition_by=("month",), sort_within=("timestamp",))
+
+
 def with_month(requests: DataFrame) -> DataFrame:
     """Request rows with their month key and the hour used to cluster files."""
     return (requests.withColumn("month", month_key("timestamp"))

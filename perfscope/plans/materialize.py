@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import month_key
-from perfscope.operators.rollups import BASE_ROLLUP, STORED_ROLLUP, RollupSpec, finalize, rollup_state
+from perfscope.operators.dictionary import encode_dimensions
+from perfscope.operators.rollups import (
+    BASE_ROLLUP,
+    ID_ROLLUP,
+    STORED_ROLLUP,
+    RollupSpec,
+    finalize,
+    rollup_state,
+    value_state,
+)
 from perfscope.plans.timerange import bucket_range
 from perfscope.schemas import REQUESTS
 from perfscope.sources import store
@@ -46,6 +55,17 @@ def materialize_rollup(requests: DataFrame, root: str, spec: RollupSpec = STORED
     return write_rollup(rollup_state(requests, spec), root, spec)
 
 
+def materialize_by_id(requests: DataFrame, root: str) -> None:
+    """Store the base rollup keyed on ids, with its values, by month."""
+    write_rollup(value_state(encode_dimensions(requests), ID_ROLLUP), root, ID_ROLLUP)
+
+
+def scan_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rollup keyed on ids."""
+    schema = value_state(encode_dimensions(spark.createDataFrame([], REQUESTS)), ID_ROLLUP).schema
+    return store.read_months(spark, root, schema).drop("month")
+
+
 def scan_rollup(spark: SparkSession, root: str, spec: RollupSpec = STORED_ROLLUP, start=None,
                 end=None) -> DataFrame:
     """Stored state of the months overlapping ``[start, end]``, filtered to

@@ -73,3 +73,31 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def lost_writes(samples: DataFrame, counter: str = "ingest_processed_requests_total",
+                gauge: str = "store_table_rows", label: str = "requests") -> DataFrame:
+    """Periods in which requests were counted as processed but never stored.
+
+    Between two scrapes of an instance, as many requests are missing as the
+    counter grew by more than the stored rows; nothing is when rows fell, since
+    old data was deleted. Writes may be late, so only what is still missing at
+    every later scrape is lost. A period is reported when it loses one request
+    or more.
+    """
+    metric, value = F.col("metric"), F.when(~F.isnan("value"), F.col("value"))
+    scrapes = (samples.where(((metric == counter) & (F.col("label") == "")) | ((metric == gauge) & (F.col("label") == label)))
+               .groupBy("instance", "timestamp").agg(F.max(F.when(metric == counter, value)).alias("count"),
+                                                     F.max(F.when(metric == gauge, value)).alias("rows"))
+               .where("count is not null and rows is not null"))
+    series = Window.partitionBy("instance").orderBy("timestamp")
+    last_count, last_rows = F.lag("count").over(series), F.lag("rows").over(series)
+    processed = F.when(F.col("count") >= last_count, F.col("count") - last_count).when(last_count.isNotNull(), F.col("count"))
+    gap = F.when(F.col("rows") >= last_rows, F.col("processed") - (F.col("rows") - last_rows)).otherwise(0.0)
+    later = series.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (scrapes.withColumn("processed", processed).withColumn("gap", gap)
+            .withColumn("missing", F.sum("gap").over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("lost_so_far", F.min("missing").over(later))
+            .select("instance", F.lag("timestamp").over(series).alias("start_time"), F.col("timestamp").alias("end_time"),
+                    "processed", (F.col("lost_so_far") - F.lag("lost_so_far").over(series)).alias("lost"))
+            .where("lost >= 1"))

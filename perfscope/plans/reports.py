@@ -10,13 +10,15 @@ large share of all traffic is reduced to one bounded sketch per map task.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.functions.columns import quantile_columns, ratio, readable_size
-from perfscope.functions.quantiles import QUANTILES, with_sketch_quantiles
+from perfscope.functions.quantiles import QUANTILES, merge_sketches, with_sketch_quantiles
+from perfscope.operators.dictionary import lookup_names, names_by_id
 from perfscope.operators.rollups import (
     MEASURES,
     PLATFORM_ROLLUP,
@@ -95,27 +97,51 @@ def report_by_hostname_server_script(source, from_state=False):
     return report_by(source, ["hostname", "server_name", "script_name"], from_state)
 
 
+def _dimension_subsets(finest: DataFrame, dimensions, spec: RollupSpec) -> DataFrame:
+    """State per host, server and script merged into every non-empty subset of the
+    three. Columns outside a row's subset are NULL and ``grouping`` names the
+    others, joined by ','."""
+    sets = [list(c) for r in (1, 2, 3) for c in combinations(dimensions, r)]
+    aggs = [F.sum("request_count").cast("long").alias("request_count")]
+    for m in REPORT_MEASURES:
+        aggs += [F.sum(f"{m}_total").alias(f"{m}_total"), F.max(f"{m}_max").alias(f"{m}_max")]
+    aggs.append(merge_sketches("request_time_sketch", spec.k).alias("request_time_sketch"))
+    aggs.append(F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(name)) for d, name in zip(dimensions, DIMENSIONS)])
+                .alias("grouping"))
+    return _basic_columns(finest.groupingSets(sets, *dimensions).agg(*aggs), ["grouping", *dimensions])
+
+
 def report_all_dimension_subsets(source: DataFrame, from_state: bool = False) -> DataFrame:
     """The seven host/server/script reports in one pass.
 
     Requests are reduced once to state at the finest level (host, server,
     script); grouping sets then merge that much smaller state into each
-    non-empty subset. Dimensions outside a row's subset are NULL and
-    ``grouping`` names the subset's columns joined by ','.
+    non-empty subset.
     """
     spec = _report_spec(DIMENSIONS)
     finest = merge_state(source, spec, None) if from_state else rollup_state(source, spec)
-    sets = [list(c) for r in (1, 2, 3) for c in combinations(DIMENSIONS, r)]
-    aggs = [F.sum("request_count").cast("long").alias("request_count")]
-    for m in REPORT_MEASURES:
-        aggs += [F.sum(f"{m}_total").alias(f"{m}_total"), F.max(f"{m}_max").alias(f"{m}_max")]
-    aggs.append(F.call_function("kll_merge_agg_double", F.col("request_time_sketch"),
-                                F.lit(spec.k)).alias("request_time_sketch"))
-    aggs.append(F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])
-                .alias("grouping"))
-    merged = finest.groupingSets(sets, *DIMENSIONS).agg(*aggs)
-    out = _basic_columns(merged, ["grouping", *DIMENSIONS])
-    return out
+    return _dimension_subsets(finest, DIMENSIONS, spec)
+
+
+def reports_by_id(rollup: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The seven reports from a stored rollup keyed on ids.
+
+    Only ids are grouped and shuffled; names are looked up for the rows of the
+    result. An id whose name is not stored shows as '', apart from others.
+    """
+    ids = [f"{d}_id" for d in DIMENSIONS]
+    spec = _report_spec(ids)
+    found, names = _dimension_subsets(merge_state(rollup, spec, None), ids, spec), names_by_id(dictionary)
+    for i, name in zip(ids, DIMENSIONS):
+        found = lookup_names(found, names, i, name).withColumn(name, F.when(F.col(i).isNotNull(), F.col(name)))
+    return found.select("grouping", *DIMENSIONS, *[c for c in found.columns if c not in ("grouping", *DIMENSIONS, *ids)])
+
+
+def script_report_by_id(rollup: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The report by script from a stored rollup keyed on ids."""
+    found = lookup_names(report_by(rollup, ["script_name_id"], from_state=True), names_by_id(dictionary),
+                         "script_name_id", "script_name")
+    return found.select("script_name", *[c for c in found.columns if c not in ("script_name", "script_name_id")])
 
 
 PLATFORM_TAGS = dict((c, n) for c, n in PLATFORM_ROLLUP.tags)
@@ -144,6 +170,17 @@ def platform_report(source: DataFrame, keys, from_state: bool = False) -> DataFr
     )
 
 
+def all_platform_reports(source: DataFrame, from_state: bool = False) -> DataFrame:
+    """The four platform reports as one table; ``grouping`` names the tags of a
+    row, and the others are NULL."""
+    parts = []
+    for keys in (["os"], ["device"], ["browser"], ["device", "browser"]):
+        report = platform_report(source, keys, from_state)
+        tags = [F.col(t) if t in keys else F.lit(None).cast("string").alias(t) for t in PLATFORM_TAGS]
+        parts.append(report.select(F.lit(",".join(keys)).alias("grouping"), *tags, *[c for c in report.columns if c not in keys]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_by_os(source, from_state=False):
     return platform_report(source, ["os"], from_state)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perfscope.functions.columns import series_bucket, series_scale, time_bucket
+from perfscope.functions.columns import quantile_columns, series_bucket, series_scale, time_bucket
 from perfscope.functions.quantiles import merge_sketches, quantile_sketch, with_sketch_quantiles
 from perfscope.plans.timerange import bucket_range, dimension_filter, raw_range, to_utc
 
@@ -94,6 +94,33 @@ def series_traffic(source, start, end, interval, filters=None, from_state=False)
             .orderBy("t"))
 
 
+def all_series(source: DataFrame, start, end, interval, filters=None, above=400, from_state=False) -> DataFrame:
+    """The six series as one table, from one scan: a row for each ``t`` with
+    requests. ``errors`` lists the statuses above ``above`` with their requests.
+
+    Rows are merged by bucket and status first, so that the second step only sees
+    a few statuses for each bucket.
+    """
+    scale = float(series_scale(interval, GRAIN))
+    measures = {"request_time": "request_time", "cpu": "utime", "memory": "memory_footprint"}
+    rows = _rows(source, start, end, filters, from_state)
+    suffix, sketch = ("_max", lambda m: merge_sketches(f"{m}_sketch")) if from_state else ("", quantile_sketch)
+    size = F.sum("document_size_total" if from_state else "document_size")
+    by_status = rows.groupBy(_t(int(scale)), "status").agg(
+        _count(from_state).cast("long").alias("requests"), size.alias("size"),
+        *[F.max(f"{m}{suffix}").alias(f"{m}_max") for m in measures.values()],
+        *[sketch(m).alias(f"{m}_sketch") for m in measures.values()])
+    error = F.when(F.col("status") > above, F.struct("status", "requests"))
+    merged = with_sketch_quantiles(by_status.groupBy("t").agg(
+        F.sum("requests").alias("requests"), F.sum("size").alias("size"),
+        *[F.max(f"{m}_max").cast("double").alias(f"{name}_max") for name, m in measures.items()],
+        *[merge_sketches(f"{m}_sketch").alias(f"{m}_sketch") for m in measures.values()],
+        F.sort_array(F.collect_list(error)).alias("errors")), {f"{m}_sketch": f"{name}_q" for name, m in measures.items()})
+    columns = [c for name in measures for c in (f"{name}_max", *quantile_columns(f"{name}_q", [f"{name}_{q}" for q in (90, 95, 99)]))]
+    return merged.select("t", (F.col("requests") / scale).alias("rps"), *columns,
+                         (F.col("size").cast("double") / scale).alias("traffic"), "errors").orderBy("t")
+
+
 def series_summary(series: DataFrame, value: str, t: str = "t") -> DataFrame:
     """Legend figures of a series: average, maximum and latest value."""
     v = F.col(value).cast("double")

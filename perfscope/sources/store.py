@@ -4,13 +4,18 @@ replaceable month partitions.
 Parquet has no transactions, so every write goes to a hidden staging folder
 first and becomes visible by one atomic rename through the Hadoop
 ``FileSystem`` API (works on HDFS, object-store connectors with rename
-support, and local disks). Nothing is ever deleted:
+support, and local disks). Nothing is ever deleted. Files that were replaced
+are left for the owner of the folder to remove once no reader uses them:
 
 * **Append tables** (requests, dictionary entries, rejects, rollup deltas)
   keep each batch under ``batch_id=<id>``. A batch that is already committed
   is skipped, so a retried or replayed batch is stored exactly once. Each run
   takes an id of its own and only a retry uses one again; a stream's ids join
   the identity of its checkpoint with the number of the micro-batch.
+  Upkeep adds a folder that *replaces* partitions of earlier ones and names them
+  in a list inside it, so the rename that shows the new files hides the old
+  ones at the same instant. Replacements are numbered; of two that start from
+  the same state the second fails instead of doubling rows.
 * **Month tables** (materialized rollups) keep each month under
   ``month=<yyyymm>/version=<n>``. Replacing a month commits version ``n+1``;
   readers take the newest committed version of each month they need, so they
@@ -19,7 +24,9 @@ support, and local disks). Nothing is ever deleted:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +35,8 @@ from pyspark.sql import types as T
 from perfscope.functions.columns import month_key
 
 STAGING = "_staging"
+REPLACEMENT = "batch_id=replacement-"
+REPLACED = "_replaced"  # in a replacement: the partition folders that it retires
 
 
 class FileSystem:
@@ -51,6 +60,25 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
+    def write_lines(self, p: str, lines: list[str]) -> None:
+        out = self._fs.create(self._path(p))
+        out.write(bytearray("\n".join(lines).encode()))
+        out.close()
+
+    def read_lines(self, p: str) -> list[str]:
+        stream = self._fs.open(self._path(p))
+        text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return text.splitlines()
+
+    def data_files(self, folder: str) -> list[tuple[str, int, int]]:
+        """Path, bytes and modification time of each data file in a folder, or of
+        the file itself."""
+        found = self._fs.globStatus(self._path(folder)) or []
+        listed = [s for f in found for s in (self._fs.listStatus(f.getPath()) if f.isDirectory() else [f])]
+        return sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in listed
+                      if s.isFile() and s.getPath().getName()[0] not in "_.")
+
     def list_dirs(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -62,6 +90,12 @@ def new_batch_id() -> str:
     return uuid.uuid4().hex
 
 
+def files_batch_id(spark: SparkSession, path: str) -> str:
+    """Id of the batch that the files at ``path`` are: another run over the same
+    files has the same id, and changed files have a new one."""
+    return hashlib.sha256(repr(FileSystem(spark, path).data_files(path)).encode()).hexdigest()[:32]
+
+
 def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     """An id that lives in the checkpoint folder: the same after a restart, and
     another for a new checkpoint, whose micro-batches count from 0 again."""
@@ -115,20 +149,69 @@ def append_batch(df: DataFrame, root: str, batch_id: str | int, partition_by=(),
     return _commit(spark, staged, target)
 
 
+def live_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders below ``root`` that hold the table's present rows: whole batches,
+    and single partitions of those that were replaced in part."""
+    fs = FileSystem(spark, root)
+    batches = sorted(d for d in fs.list_dirs(root) if d.startswith("batch_id="))
+    retired: dict[str, set[str]] = {}
+    for batch in batches:
+        if batch.startswith(REPLACEMENT):
+            for line in fs.read_lines(f"{root}/{batch}/{REPLACED}"):
+                of, _, partition = line.partition("/")
+                retired.setdefault(of, set()).add(partition)
+    live = [b for b in batches if b not in retired]
+    for batch in retired:
+        live += [f"{batch}/{p}" for p in fs.list_dirs(f"{root}/{batch}") if "=" in p and p not in retired[batch]]
+    return live
+
+
 def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All committed batches of an append table (``batch_id`` as a column),
-    or None when nothing is stored yet.
+    """All rows of an append table (``batch_id`` as a column), or None when
+    nothing is stored yet.
 
     Partitioned tables need their ``schema``: a batch without rows leaves no
     file that it could be read from.
     """
-    fs = FileSystem(spark, root)
-    if not any(d.startswith("batch_id=") for d in fs.list_dirs(root)):
+    live = live_folders(spark, root)
+    if not live:
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())]))
-    return reader.option("basePath", root).parquet(f"{root}/batch_id=*")
+    return reader.option("basePath", root).parquet(*[f"{root}/{folder}" for folder in live])
+
+
+def partition_files(spark: SparkSession, root: str) -> dict[str, dict[str, list[int]]]:
+    """For each partition (``name=value``) of an append table, the live folders
+    that hold it and the sizes of their data files."""
+    fs = FileSystem(spark, root)
+    found: dict[str, dict[str, list[int]]] = {}
+    for folder in live_folders(spark, root):
+        batch, _, partition = folder.partition("/")
+        for name in [partition] if partition else [d for d in fs.list_dirs(f"{root}/{batch}") if "=" in d]:
+            sizes = [size for _, size, _ in fs.data_files(f"{root}/{batch}/{name}")]
+            found.setdefault(name, {})[f"{batch}/{name}"] = sizes
+    return found
+
+
+def replace_partitions(spark: SparkSession, root: str, partitions: dict[str, Callable[[str], None]],
+                       retired: list[str]) -> None:
+    """Replace folders of an append table in one visible step.
+
+    ``partitions`` maps each new partition to a function that writes its files to
+    the folder it is given; ``retired`` lists the live folders that go. A run that
+    stops before the end changes nothing for readers.
+    """
+    fs = FileSystem(spark, root)
+    number = sum(d.startswith(REPLACEMENT) for d in fs.list_dirs(root))
+    staged = _stage_dir(root)
+    fs.mkdirs(staged)
+    for partition, write in partitions.items():
+        write(f"{staged}/{partition}")
+    fs.write_lines(f"{staged}/{REPLACED}", retired)
+    if not _commit(spark, staged, f"{root}/{REPLACEMENT}{number:08d}"):
+        raise RuntimeError(f"{root} was changed by another run; start again")
 
 
 def write_months(df: DataFrame, root: str, month_col: str = "month", sort_within=(),
