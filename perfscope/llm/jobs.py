@@ -54,7 +54,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    model = quality.learn_quality(docs.join(_labelled(spark, folder, "quality"), "doc_id"))
+    model = quality.learn_quality(docs, _labelled(spark, folder, "quality"))
     return (quality.with_quality(docs.select("doc_id", _held_out(5, 0), "text"), model)
             .withColumn("predicted", (F.col("score") >= quality.CUT_SCORE).cast("int")))
 
