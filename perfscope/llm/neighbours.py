@@ -81,7 +81,7 @@ class CollisionIndex:
                 low, high = left, right
                 near = np.flatnonzero((counts >= COLLISIONS * PROJECTIONS) & unchecked)
             unchecked[near] = False
-            cosines = self.rows[near] @ query
+            cosines = (self.rows[near] * query).sum(axis=1)  # in one order for all rows, so that equal vectors tie
             if len(near) > 4 * k:  # all that may be among the best, ties included
                 best = cosines >= np.partition(cosines, -k)[-k]
                 near, cosines = near[best], cosines[best]
