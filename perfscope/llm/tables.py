@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from perfscope.session import new_work_dir
 
 
+# Rows that Spark hands to a Python worker at once. Texts are long: a thousand are
+# some megabytes, and their copies on both sides are what a task holds.
+TEXTS_AT_ONCE = "1000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
@@ -15,12 +24,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     and every later use sees the same rows.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
