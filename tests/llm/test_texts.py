@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -219,6 +220,17 @@ def test_neighbours_of_vectors_of_several_lengths(spark):
     assert {r.query_id: r.vec_id for r in found} == {2: 3, 3: 2, 4: 3, 5: 6, 6: 5}
 
 
+def test_equal_vectors_tie_by_id(spark):
+    rng = np.random.default_rng(6)
+    kinds = rng.normal(size=(8, 64))
+    rows = [(i, kinds[i * 7 % 8].tolist()) for i in range(900)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    for row in neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), 5).groupBy("query_id").agg(
+            F.expr("transform(array_sort(collect_list(struct(rank, vec_id))), x -> x.vec_id)").alias("found")).collect():
+        twins = [i for i in range(900) if i % 8 == row.query_id % 8 and i != row.query_id]
+        assert row.found == twins[:5]
+
+
 def test_models_on_held_out_rows(spark, sf001, docs, empty):
     stored, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     train, test = stored.where("doc_id % 4 > 0"), stored.where("doc_id % 4 = 0")
@@ -229,7 +241,7 @@ def test_models_on_held_out_rows(spark, sf001, docs, empty):
     toxic = toxicity.learn_toxicity(train.select("doc_id", "text"), labels)
     scored = toxicity.with_toxicity(test, toxic).join(labels, "doc_id").withColumnRenamed("score", "s")
     assert scored.where("(s >= 0.5) = (toxic = 1)").count() > 0.95 * scored.count()
-    model = quality.learn_quality(train.join(labels, "doc_id"))
+    model = quality.learn_quality(train, labels)
     rated = quality.with_quality(test, model).join(labels, "doc_id").withColumnRenamed("score", "s")
     assert rated.where("(s >= 0.3) = (quality = 1)").count() > 0.95 * rated.count()
     for rows in (docs, empty):
