@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perfscope.llm.tables import saved
+from perfscope.llm.tables import release_shuffles, saved
 from perfscope.llm.word_sets import KeyFilter
 
 MAX_STEPS = 60
@@ -116,6 +116,7 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
     place = F.shiftleft(F.col("pos").cast("long"), 48).bitwiseOR(F.col("node").bitwiseAND((1 << 48) - 1))
     heads = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1").drop("n")
     shared = saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
+    release_shuffles(units.sparkSession)
 
     rows = shared.select("token", "is_head", F.struct("node", "size", "parity", "pos").alias("x"))
     first = rows.where("is_head").select("token", F.col("x").alias("y"))
@@ -128,8 +129,9 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
     known = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_tokens = (known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low <> high").select("token"))
-    left = saved(known.join(open_tokens, "token")
-                 .select("token", F.struct("node", "size", "parity", "pos", "root").alias("x")), "open")
+    release_shuffles(units.sparkSession)
+    # Not saved: both sides of the join read the same shuffle files.
+    left = known.join(open_tokens, "token").select("token", F.struct("node", "size", "parity", "pos", "root").alias("x"))
     rest = (left.alias("l").join(left.select("token", F.col("x").alias("y")).alias("r"),
                                  (F.col("l.token") == F.col("r.token")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
