@@ -1,73 +1,53 @@
 """One refresh of the request dashboard.
 
 The dashboard shows six series and the slow-script table over the last three
-hours, and fills its three filter drop-downs from the dictionary. Every panel
-is its own small aggregate over the same time range, so the range predicate
-is pushed into each scan of the request table.
+hours, and fills its three filter drop-downs from the dictionary. All six series
+come from one scan of the time range and one aggregate by bucket; the slow-script
+table groups the same range by script.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.operators.dictionary import list_hostnames, list_schemas, list_server_names
 from perfscope.plans import series, top
 from perfscope.plans.timerange import to_utc
 
-PANEL_COLUMNS = ("panel", "t", "key", "metric", "value")
+# Panel -> metric -> column of the joint series table.
+SERIES_PANELS = {"rps": {"rps": "rps"}, "traffic": {"traffic": "traffic"},
+                 **{name: {"max": f"{name}_max", **{f"p{q}": f"{name}_{q}" for q in (90, 95, 99)}}
+                    for name in ("request_time", "cpu", "memory")}}
 
 
-def panels(requests: DataFrame, dictionary: DataFrame, end, hours: int = 3, interval: int = 60,
-           filters: dict | None = None) -> dict[str, DataFrame]:
-    """Each panel of one refresh, keyed by panel name."""
-    end = to_utc(end)
-    start = end - timedelta(hours=hours)
-    return {
-        "rps": series.series_rps(requests, start, end, interval, filters),
-        "request_time": series.series_request_time(requests, start, end, interval, filters),
-        "errors": series.series_errors(requests, start, end, interval, filters),
-        "cpu": series.series_cpu(requests, start, end, interval, filters),
-        "memory": series.series_memory(requests, start, end, interval, filters),
-        "traffic": series.series_traffic(requests, start, end, interval, filters),
-        "slow_scripts": top.top_slow_scripts(requests, start, end, filters),
-        "schemas": list_schemas(dictionary),
-        "server_names": list_server_names(dictionary),
-        "hostnames": list_hostnames(dictionary),
-    }
+def _cell(panel: str, key: Column, metric: str, value: Column) -> Column:
+    return F.struct(F.lit(panel).alias("panel"), key.cast("string").alias("key"), F.lit(metric).alias("metric"),
+                    value.cast("double").alias("value"))
 
 
-def _long(df: DataFrame, panel: str, key: str | None, metrics: list[str], t: str | None = "t") -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                      for m in metrics])
-    return df.select(
-        F.lit(panel).alias("panel"),
-        (F.col(t) if t else F.lit(None)).cast("long").alias("t"),
-        (F.col(key).cast("string") if key else F.lit("")).alias("key"),
-        F.explode(cells).alias("cell")).select("panel", "t", "key", "cell.metric", "cell.value")
+def _rows(table: DataFrame, t: Column, cells: Column) -> DataFrame:
+    return (table.select(t.cast("long").alias("t"), F.explode(cells).alias("cell"))
+            .select("cell.panel", "t", "cell.key", "cell.metric", "cell.value"))
 
 
 def refresh(requests: DataFrame, dictionary: DataFrame, end, hours: int = 3, interval: int = 60,
             filters: dict | None = None) -> DataFrame:
     """All panels of one refresh in one long table: panel, t, key, metric, value."""
-    p = panels(requests, dictionary, end, hours, interval, filters)
-    parts = [
-        _long(p["rps"], "rps", None, ["rps"]),
-        _long(p["request_time"], "request_time", None, ["max", "p90", "p95", "p99"]),
-        _long(p["errors"], "errors", "status", ["requests"]),
-        _long(p["cpu"], "cpu", None, ["max", "p90", "p95", "p99"]),
-        _long(p["memory"], "memory", None, ["max", "p90", "p95", "p99"]),
-        _long(p["traffic"], "traffic", None, ["traffic"]),
-        _long(p["slow_scripts"], "slow_scripts", "script_name",
-              [c for c in p["slow_scripts"].columns if c != "script_name"], t=None),
-    ]
-    for name in ("schemas", "server_names", "hostnames"):
-        parts.append(p[name].select(F.lit(name).alias("panel"), F.lit(None).cast("long").alias("t"),
-                                    F.col("value").alias("key"), F.lit("").alias("metric"),
-                                    F.lit(None).cast("double").alias("value")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    end = to_utc(end)
+    start = end - timedelta(hours=hours)
+    joint = series.all_series(requests, start, end, interval, filters)
+    cells = F.array(*[_cell(panel, F.lit(""), metric, F.col(column))
+                      for panel, metrics in SERIES_PANELS.items() for metric, column in metrics.items()])
+    errors = F.transform("errors", lambda e: _cell("errors", e["status"], "requests", e["requests"]))
+    slow = top.top_slow_scripts(requests, start, end, filters)
+    metrics = F.array(*[_cell("slow_scripts", F.col("script_name"), c, F.col(c)) for c in slow.columns if c != "script_name"])
+    nothing = F.lit(None)
+    lists = {"schemas": list_schemas, "server_names": list_server_names, "hostnames": list_hostnames}
+    parts = [_rows(joint, F.col("t"), F.concat(cells, errors)), _rows(slow, nothing, metrics)]
+    parts += [_rows(values(dictionary), nothing, F.array(_cell(panel, F.col("value"), "", nothing)))
+              for panel, values in lists.items()]
+    return reduce(DataFrame.unionByName, parts)
