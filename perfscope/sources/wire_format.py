@@ -50,31 +50,27 @@ OUTPUT_FIELDS = [f for f in REQUEST_FIELDS if f[2] != "message"]
 
 _ARROW_TYPES = {"string": pa.string(), "uint32": pa.int64(), "float": pa.float32()}
 
-_message_class = None
-
-
-def _request_class():
-    """Build the message class once per worker process."""
-    global _message_class
-    if _message_class is None:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-
-        fd = descriptor_pb2.FieldDescriptorProto
-        types = {"string": fd.TYPE_BYTES, "uint32": fd.TYPE_UINT32, "float": fd.TYPE_FLOAT,
-                 "message": fd.TYPE_MESSAGE}
-        labels = {"required": fd.LABEL_REQUIRED, "optional": fd.LABEL_OPTIONAL,
-                  "repeated": fd.LABEL_REPEATED}
-        proto = descriptor_pb2.FileDescriptorProto(
-            name="perfscope_request.proto", package="perfscope", syntax="proto2")
-        msg = proto.message_type.add(name="Request")
-        for name, number, typ, label in REQUEST_FIELDS:
-            field = msg.field.add(name=name, number=number, type=types[typ], label=labels[label])
-            if typ == "message":
-                field.type_name = ".perfscope.Request"
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(proto)
-        _message_class = message_factory.GetMessageClass(pool.FindMessageTypeByName("perfscope.Request"))
-    return _message_class
+
+def request_class():
+    """The message class. Each task builds its own: one kept in this module would
+    have to be sent along with the functions that Spark ships to its workers."""
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+    fd = descriptor_pb2.FieldDescriptorProto
+    types = {"string": fd.TYPE_BYTES, "uint32": fd.TYPE_UINT32, "float": fd.TYPE_FLOAT,
+             "message": fd.TYPE_MESSAGE}
+    labels = {"required": fd.LABEL_REQUIRED, "optional": fd.LABEL_OPTIONAL,
+              "repeated": fd.LABEL_REPEATED}
+    proto = descriptor_pb2.FileDescriptorProto(
+        name="perfscope_request.proto", package="perfscope", syntax="proto2")
+    msg = proto.message_type.add(name="Request")
+    for name, number, typ, label in REQUEST_FIELDS:
+        field = msg.field.add(name=name, number=number, type=types[typ], label=labels[label])
+        if typ == "message":
+            field.type_name = ".perfscope.Request"
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(proto)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("perfscope.Request"))
 
 
 def _wrong_wire_type(msg) -> bool:
@@ -89,13 +85,14 @@ def _text(b: bytes) -> str:
     return b.decode("utf-8", errors="replace")
 
 
-def decode_payload(payload: bytes | None):
-    """The decoded top-level record as a dict, or None when the packet is rejected."""
+def decode_payload(payload: bytes | None, message_class=None):
+    """The decoded top-level record as a dict, or None when the packet is rejected.
+    Whoever decodes many payloads passes the message class."""
     if payload is None:
         return None
     from google.protobuf.message import DecodeError
 
-    msg = _request_class()()
+    msg = (message_class or request_class())()
     try:
         msg.ParseFromString(payload)
     except DecodeError:
@@ -124,9 +121,10 @@ def decode_batches(batches):
     """``mapInArrow`` body: (payload, received_at) batches to wire-record batches
     with a ``decode_error`` column that is NULL for accepted packets; the
     payload is passed through so that rejects can be stored with it."""
+    message_class = request_class()
     for batch in batches:
         payloads = batch.column("payload").to_pylist()
-        rows = [decode_payload(p) for p in payloads]
+        rows = [decode_payload(p, message_class) for p in payloads]
         arrays, names = [], []
         for name, _, typ, label in OUTPUT_FIELDS:
             empty = [] if label == "repeated" else None

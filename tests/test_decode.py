@@ -1,7 +1,9 @@
 from datetime import datetime, timezone
 
 from perfscope.schemas import PACKETS
-from perfscope.sources.packets import decode_packets, decode_with_errors, packet_rejects
+from perfscope.sources import wire_format
+from perfscope.sources.packets import decode_packets, decode_with_errors, packet_rejects, read_packets
+from perfscope.sources.tables import table_path
 from tests.wire_rows import f_bytes, f_float, f_packed, f_varint, key, required, varint
 
 T0 = datetime(2026, 4, 30, 12, 0, 0, tzinfo=timezone.utc)
@@ -78,3 +80,9 @@ def test_packets_one_file_per_payload(spark, scratch):
     packets = read_packet_files(spark, folder)
     assert packets.count() == 3
     assert decode_packets(packets).count() == 2
+
+
+def test_workers_decode_after_the_driver_has(spark, sf0001):
+    packets = read_packets(spark, table_path(sf0001, "packets"))
+    assert any(wire_format.decode_payload(r.payload) for r in packets.limit(20).collect())
+    assert decode_packets(packets).count() > 0
