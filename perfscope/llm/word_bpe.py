@@ -5,10 +5,15 @@ rank is found by a scan, the boundary there is deleted, and the ranks on both
 sides of it are looked up again, until no adjacent parts merge. Words of equal
 length are worked on together as the rows of one array, each different word
 once.
+
+Each merge moves the rest of the row, so this suits short words. Longer ones,
+such as text written without spaces, keep their parts in a linked list and the
+ranks in a heap instead.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import unicodedata
@@ -24,6 +29,7 @@ from perfscope.llm.word_sets import parts_of
 
 NO_MERGE = np.int32(2**31 - 1)
 MAX_CACHED = 800_000
+LONG_WORD = 256  # bytes
 CELLS = 1 << 22  # of the arrays worked on at a time
 
 
@@ -56,6 +62,7 @@ class WordBpe:
         self._ranks = np.argsort(keys, kind="stable").astype(np.int32)
         self._keys = keys[self._ranks]
         self._known: dict[str, bytes] = {}
+        self._rank_of_pair: dict[int, int] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
@@ -90,6 +97,33 @@ class WordBpe:
             ranks[line[left], at[left] - 1] = self._rank(parts[line[left], at[left] - 1], parts[line[left], at[left]])
         return done
 
+    def _merge_long(self, parts: np.ndarray) -> np.ndarray:
+        """Merge one row of many parts."""
+        if not self._rank_of_pair:
+            self._rank_of_pair = dict(zip(self._keys.tolist(), self._ranks.tolist()))
+        rank_of, end = self._rank_of_pair, len(parts)
+        ranks = self._rank(parts[:-1], parts[1:])
+        ids, current = parts.tolist(), [*ranks.tolist(), NO_MERGE]
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        waiting = [(current[i], i) for i in np.flatnonzero(ranks != NO_MERGE).tolist()]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at = heapq.heappop(waiting)
+            if current[at] != rank:  # a neighbour has changed since
+                continue
+            gone = after[at]
+            ids[at], ids[gone], current[gone] = int(self._merged[rank]), None, NO_MERGE
+            after[at] = after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    current[left] = rank_of.get(ids[left] << 32 | ids[right], NO_MERGE) if right < end else NO_MERGE
+                    if current[left] != NO_MERGE:
+                        heapq.heappush(waiting, (current[left], left))
+        return np.array([i for i in ids if i is not None], np.int64)
+
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """Ids of single words."""
         raw = [word.encode() for word in words]
@@ -102,7 +136,7 @@ class WordBpe:
                 data = np.frombuffer(b"".join(raw[i] for i in some), np.uint8).reshape(len(some), length)
                 parts = self._inner[data]
                 parts[:, -1] = self._last[data[:, -1]]
-                for i, ids in zip(some, self._merge(parts)):
+                for i, ids in zip(some, map(self._merge_long, parts) if length > LONG_WORD else self._merge(parts)):
                     found[i] = ids
         return found
 

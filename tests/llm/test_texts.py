@@ -153,6 +153,13 @@ def test_ids_equal_the_library(name, encoder):
         assert [own.decode(ids) for ids in want] == [library.decode(ids, skip_special_tokens=False) for ids in want]
 
 
+def test_very_long_words_equal_the_library():
+    r, definition = random.Random(8), tokenizer("word_bpe_49k.json")
+    words = ["".join(some_words(n, n)) for n in (50, 60, 400, 40_000)] + ["a" * 1001, "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(30_000))]
+    library, own = Tokenizer.from_str(definition), word_bpe.WordBpe(definition)
+    assert [ids.tolist() for ids in own.encode(words)] == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+
+
 def test_wavelet_matrix_answers_as_the_sequence():
     tokens = np.random.default_rng(3).integers(0, 50, 400_000).astype(np.uint32)
     out = io.BytesIO()
