@@ -109,7 +109,7 @@ def _possible(percent: int) -> Column:
 def _token_sets(nodes: DataFrame, records: DataFrame, units: DataFrame, k: int) -> DataFrame:
     """``node`` and ``tokens`` of the given sets, made again from their texts."""
     wanted = saved(records.select("node", "unit").join(nodes, "node"), "candidate-sets")
-    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(wanted.select("unit")))  # 4 MB at any input size
+    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(wanted.select("unit")))  # 8 MB at any input size
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -77,7 +77,7 @@ def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFra
     """All lines of ``min_words`` different words as (row, doc_id, line, node),
     and the classes of their token sets as (node, root)."""
     spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(bucket_counts(docs.select("text"), word_hashes))  # 4 MB at any input size
+    table = spark.sparkContext.broadcast(bucket_counts(docs.select("text"), word_hashes))  # 8 MB at any input size
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -54,7 +54,7 @@ def ngram_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """
     spark, tokens_of = docs.sparkSession, partial(shingles, k=k)
     table = bucket_counts(docs.select("text"), tokens_of)
-    shared = spark.sparkContext.broadcast(table)  # 4 MB at any input size
+    shared = spark.sparkContext.broadcast(table)  # 8 MB at any input size
     usual = float(table.mean())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,7 +90,7 @@ def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
     pairs = saved(pairs, "pairs")
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     members = saved(records.select("node", "unit", "needs", "prefix").join(nodes, "node"), "members")
-    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 4 MB at any input size
+    probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 8 MB at any input size
     tokens = (units.select("unit", "text").mapInArrow(_token_lists(sets_of, probable), "unit long, tokens array<long>")
               .dropDuplicates(["unit"]))
     sets = saved(members.join(tokens, "unit").drop("unit"), "sets")

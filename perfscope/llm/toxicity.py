@@ -47,12 +47,12 @@ def word_parts(word: str) -> list[int]:
 
 def count_parts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Word parts by bucket, each different word of a text counted once."""
-    total, words = np.zeros(1 << BUCKET_BITS, np.uint32), Counter()
+    total, words = np.zeros(1 << BUCKET_BITS, np.uint64), Counter()
 
     def add() -> None:
         parts = [word_parts(word) for word in words]
         at = np.array([b for found in parts for b in found], np.int64)
-        np.add.at(total, at, np.repeat(np.array(list(words.values()), np.uint32), [len(found) for found in parts]))
+        np.add.at(total, at, np.repeat(np.array(list(words.values()), np.uint64), [len(found) for found in parts]))
         words.clear()
 
     for batch in batches:

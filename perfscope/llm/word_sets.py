@@ -143,7 +143,7 @@ def summed_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], n
     a task's rows (or what else ``join`` makes of two tables).
 
     The tasks' compressed blocks are summed by block, and the driver receives
-    only the sums: 4 MB at any corpus size.
+    only the sums: 8 MB at any corpus size.
     """
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = count(batches)
@@ -153,15 +153,15 @@ def summed_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], n
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = np.frombuffer(zlib.decompress(counts), np.uint32)
+                part = np.frombuffer(zlib.decompress(counts), np.uint64)
                 totals[block] = join(totals[block], part) if block in totals else part
         yield _blocks(totals)
 
     schema, n = "block long, counts binary", (1 << BUCKET_BITS) // BLOCK
     sums = rows.mapInArrow(one, schema).repartition(n, "block").mapInArrow(add, schema).collect()
-    table = np.zeros(1 << BUCKET_BITS, np.uint32)
+    table = np.zeros(1 << BUCKET_BITS, np.uint64)
     for row in sums:
-        table[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(zlib.decompress(row.counts), np.uint32)
+        table[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(zlib.decompress(row.counts), np.uint64)
     return table
 
 
@@ -171,19 +171,19 @@ def bucket_counts(texts: DataFrame, tokens_of: Callable[[str | None], np.ndarray
     ``texts`` has one text column; ``tokens_of`` gives a text's token hashes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(1 << BUCKET_BITS, np.uint32)
+        total = np.zeros(1 << BUCKET_BITS, np.uint64)
         for batch in batches:
             found = [buckets(tokens_of(text)) for text in batch.column(0).to_pylist()]
             if found:
-                total += np.bincount(np.concatenate(found), minlength=len(total)).astype(np.uint32)
+                total += np.bincount(np.concatenate(found), minlength=len(total)).astype(np.uint64)
         return total
 
     return summed_tables(texts, count)
 
 
 class KeyFilter:
-    """Which of 2^25 classes of 64-bit keys occur. It lets every key pass that is
-    in the table it was made of, and few others while those are under some ten
+    """Which of 2^26 classes of 64-bit keys occur. It lets every key pass that is
+    in the table it was made of, and few others while those are under some twenty
     million; beyond that it only saves less."""
 
     def __init__(self, keys: DataFrame):
@@ -192,14 +192,14 @@ class KeyFilter:
     @staticmethod
     def _place(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = keys.view(np.uint64)
-        return (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), (keys & np.uint64(31)).astype(np.uint32)
+        return (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), (keys & np.uint64(63)).astype(np.uint64)
 
     @classmethod
     def _mark(cls, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        bits = np.zeros(1 << BUCKET_BITS, np.uint32)
+        bits = np.zeros(1 << BUCKET_BITS, np.uint64)
         for batch in batches:
             at, bit = cls._place(batch.column(0).to_numpy())
-            np.bitwise_or.at(bits, at, np.uint32(1) << bit)
+            np.bitwise_or.at(bits, at, np.uint64(1) << bit)
         return bits
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:

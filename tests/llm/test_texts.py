@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from perfscope.llm import (decontaminate, language_id, line_dedup, neighbours, ngram_join, quality, sharding,
-                           token_files, toxicity, word_bpe)
+                           token_files, toxicity, word_bpe, word_sets)
 from perfscope.llm.jobs import tokenizer
 from perfscope.llm.wavelet import WaveletMatrix, write_matrix
 
@@ -160,6 +160,14 @@ def test_very_long_words_equal_the_library():
     assert [ids.tolist() for ids in own.encode(words)] == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
 
 
+def test_sums_of_tables_exceed_32_bits(spark):
+    def count(batches):
+        rows = sum(batch.num_rows for batch in batches)
+        return np.full(1 << word_sets.BUCKET_BITS, rows * 2**31, np.uint64)
+
+    assert set(word_sets.summed_tables(spark.range(6), count).tolist()) == {6 * 2**31}
+
+
 def test_wavelet_matrix_answers_as_the_sequence():
     tokens = np.random.default_rng(3).integers(0, 50, 400_000).astype(np.uint32)
     out = io.BytesIO()
