@@ -1,9 +1,9 @@
 """Monitoring of the ingest service from its metric samples.
 
 A series is (metric, instance, label). Samples of one series stamped with the
-same time count once (the greatest value). Windows are partitioned by series,
-and a series grows only with scrape frequency, so each window partition is
-bounded by one instance's scrapes.
+same time count once (the greatest value). Rates look back a minute or less, so
+a series is cut into slices of an hour that begin with a copy of the samples
+just before them: no task holds a whole series, however long it is.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from perfscope.functions.columns import time_bucket
 
 SERIES = ("instance", "label")
+SLICE = 3600  # seconds
 
 
 def _samples(samples: DataFrame, metric: str) -> DataFrame:
@@ -22,6 +23,16 @@ def _samples(samples: DataFrame, metric: str) -> DataFrame:
             .withColumn("us", F.unix_micros("timestamp")))
 
 
+def _sliced(samples: DataFrame, reach: int) -> DataFrame:
+    """Samples with the ``slice`` of time that they fall into, and once more in the
+    next one, as not ``own``, if that begins within ``reach`` seconds."""
+    length, us = max(SLICE, reach) * 1_000_000, F.col("us")
+    start = us - F.pmod(us, F.lit(length))
+    following = start + length
+    slices = F.when(us + reach * 1_000_000 >= following, F.array(start, following)).otherwise(F.array(start))
+    return samples.withColumn("slice", F.explode(slices)).withColumn("own", us >= F.col("slice"))
+
+
 def _increase(v, prev) -> F.Column:
     """Counter increase between two samples; a drop means the counter restarted."""
     return F.when(v >= prev, v - prev).otherwise(v)
@@ -30,12 +41,12 @@ def _increase(v, prev) -> F.Column:
 def counter_irate(samples: DataFrame, metric: str = "ingest_processed_requests_total",
                   lookback: int = 60) -> DataFrame:
     """Per-second rate from each sample and the latest earlier one within the lookback."""
-    s = _samples(samples, metric)
-    w = Window.partitionBy(*SERIES).orderBy("us")
+    s = _sliced(_samples(samples, metric), lookback)
+    w = Window.partitionBy(*SERIES, "slice").orderBy("us")
     s = s.withColumn("prev_us", F.lag("us").over(w)).withColumn("prev_v", F.lag("value").over(w))
     ok = F.col("prev_us").isNotNull() & (F.col("us") - F.col("prev_us") <= lookback * 1_000_000)
     dt = (F.col("us") - F.col("prev_us")) / F.lit(1e6)
-    return s.where(ok).select(*SERIES, "timestamp",
+    return s.where(ok & F.col("own")).select(*SERIES, "timestamp",
                               (_increase(F.col("value"), F.col("prev_v")) / dt).alias("irate"))
 
 
@@ -43,8 +54,8 @@ def counter_rate(samples: DataFrame, metric: str = "ingest_processed_requests_to
                  window: int = 30) -> DataFrame:
     """Reset-corrected mean rate over ``[t - window, t]``, divided by the
     observed span of the samples in it (no extrapolation)."""
-    s = _samples(samples, metric)
-    order = Window.partitionBy(*SERIES).orderBy("us")
+    s = _sliced(_samples(samples, metric), window)
+    order = Window.partitionBy(*SERIES, "slice").orderBy("us")
     s = s.withColumn("inc", _increase(F.col("value"), F.lag("value").over(order)))
     frame = order.rangeBetween(-window * 1_000_000, 0)
     s = (s.withColumn("n", F.count(F.lit(1)).over(frame))
@@ -53,7 +64,7 @@ def counter_rate(samples: DataFrame, metric: str = "ingest_processed_requests_to
          .withColumn("sum_inc", F.sum(F.coalesce(F.col("inc"), F.lit(0.0))).over(frame)))
     gained = F.col("sum_inc") - F.coalesce(F.col("first_inc"), F.lit(0.0))
     span = (F.col("us") - F.col("first_us")) / F.lit(1e6)
-    return s.where(F.col("n") >= 2).select(*SERIES, "timestamp", (gained / span).alias("rate"))
+    return s.where((F.col("n") >= 2) & F.col("own")).select(*SERIES, "timestamp", (gained / span).alias("rate"))
 
 
 def gauge_sum_by(samples: DataFrame, metric: str = "store_table_rows", step: int = 15) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime, timedelta, timezone
 
 from perfscope.plans import monitoring
@@ -34,6 +35,29 @@ def test_irate_lookback_and_rate_window(spark):
     assert T0 + timedelta(seconds=0) not in rate and T0 + timedelta(seconds=100) not in rate
 
 
+def test_rates_across_slices_of_time(spark):
+    r, value, series = random.Random(3), 0.0, []
+    for at in sorted({r.choice([step, step + 1]) for step in range(0, 3 * 3600, 15) if r.random() > 0.1} | {3599, 3600, 7200}):
+        value = 0.0 if r.random() < 0.01 else value + r.randrange(50)
+        series.append((at, value))
+    rows = [(COUNTER, "i", "", T0 + timedelta(seconds=at), v) for at, v in series]
+    gained = [0.0] + [v - u if v >= u else v for (_, u), (_, v) in zip(series, series[1:])]
+    irate, rate = {}, {}
+    for i, (at, _) in enumerate(series[1:], 1):
+        if at - series[i - 1][0] <= 60:
+            irate[at] = gained[i] / (at - series[i - 1][0])
+        first = min(j for j in range(i + 1) if series[j][0] >= at - 30)
+        if first < i:
+            rate[at] = sum(gained[first + 1:i + 1]) / (at - series[first][0])
+    seconds = lambda row: int((_utc(row.timestamp) - T0).total_seconds())
+    samples = _samples(spark, rows)
+    assert {seconds(x): x.irate for x in monitoring.counter_irate(samples).collect()} == irate
+    assert {seconds(x): x.rate for x in monitoring.counter_rate(samples).collect()} == rate
+    assert monitoring.counter_irate(samples).count() == len(irate)
+    hourly = {seconds(x): x.irate for x in monitoring.counter_irate(samples, lookback=2 * 3600).collect()}
+    assert len(hourly) == len(series) - 1  # a look back beyond a slice
+
+
 def test_gauge_sum_takes_latest_per_instance(spark):
     m = "store_table_rows"
     rows = [(m, "a", "requests", T0 + timedelta(seconds=1), 5.0), (m, "a", "requests", T0 + timedelta(seconds=9), 7.0),
