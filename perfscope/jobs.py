@@ -348,7 +348,7 @@ def store_requests(spark, tables_dir, store_root: str | None = None):
     """Requests appended to a month-partitioned store, read back with ``month``."""
     root = store_root or new_work_dir(spark, "requests")
     req = _requests(spark, tables_dir)
-    ingest.write_requests(req, root, store.new_batch_id())
+    ingest.write_requests(req, root, store.new_batch_id(), clustered=True)
     stored = store.read_appended(spark, root, STORED_REQUESTS)
     return stored.select(*REQUEST_COLUMNS, F.col("month").cast("int"))
 

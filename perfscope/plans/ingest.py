@@ -124,11 +124,16 @@ def read_stored_dictionary(spark, store_root: str) -> DataFrame:
     return d.select("column_name", "value", "id")
 
 
-def write_requests(requests: DataFrame, root: str, batch_id) -> bool:
-    """Append request rows as one batch, partitioned by month and clustered
-    by scheme, hour, host, server and script within files."""
-    return store.append_batch(with_month(requests), root, batch_id,
-                              partition_by=("month",), sort_within=REQUEST_SORT)
+def write_requests(requests: DataFrame, root: str, batch_id, clustered: bool = False) -> bool:
+    """Append request rows as one batch, partitioned by month and sorted by
+    scheme, hour, host, server and script within files.
+
+    ``clustered`` sorts across files as well, so that a question about one host or
+    script opens few of them. It pays for large batches; upkeep does the same for
+    small ones when it merges them. The timestamp divides the rows of a busy script.
+    """
+    return store.append_batch(with_month(requests), root, batch_id, partition_by=("month",), sort_within=REQUEST_SORT,
+                              spread_by=("month", *REQUEST_SORT, "timestamp") if clustered else ())
 
 
 def write_dictionary(entries: DataFrame, root: str, batch_id) -> bool:

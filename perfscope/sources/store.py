@@ -127,19 +127,20 @@ def batch_committed(spark: SparkSession, root: str, batch_id: str | int) -> bool
 
 
 def append_batch(df: DataFrame, root: str, batch_id: str | int, partition_by=(),
-                 sort_within=()) -> bool:
+                 sort_within=(), spread_by=()) -> bool:
     """Store ``df`` as batch ``batch_id`` of the append table at ``root``.
 
     Returns False, writing nothing, when the batch is already committed.
     Rows are sorted within files so that Parquet min/max statistics can skip
-    row groups on range scans.
+    row groups on range scans. With ``spread_by`` each file holds one range of
+    those columns, so that scans skip whole files; this costs a shuffle.
     """
     spark = df.sparkSession
     target = f"{root}/batch_id={batch_id}"
     if FileSystem(spark, root).exists(target):
         return False
     staged = _stage_dir(root)
-    out = df
+    out = df.repartitionByRange(*spread_by) if spread_by else df
     if partition_by or sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode("errorifexists")

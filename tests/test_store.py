@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perfscope.operators.rollups import BASE_ROLLUP, rollup_state
-from perfscope.plans import materialize
+from perfscope.plans import ingest, materialize
 from perfscope.sources import store
 from perfscope.sources.tables import read_table
 
@@ -50,6 +50,25 @@ def test_scan_reads_only_overlapping_months(spark, scratch, sf0001):
     assert scan.count() == state.count()
 
 
+def test_questions_about_one_host_open_few_request_files(spark, scratch, sf0001):
+    hour = read_table(spark, sf0001, "requests").withColumn("timestamp", F.lit("2026-04-30 10:00:00").cast("timestamp"))
+    requests = hour.withColumn("schema", F.lit("https")).repartition(8)
+    overlapping = {}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these rows would fit into one file
+    try:
+        for clustered in (False, True):
+            root = f"{scratch}/{clustered}"
+            ingest.write_requests(requests, root, "b", clustered=clustered)
+            files = (store.read_appended(spark, root, ingest.STORED_REQUESTS).groupBy(F.input_file_name())
+                     .agg(F.min("hostname").alias("low"), F.max("hostname").alias("high"), F.count("*").alias("n")).collect())
+            assert len(files) > 4 and sum(f.n for f in files) == requests.count()
+            hosts = [r.hostname for r in requests.select("hostname").distinct().collect()]
+            overlapping[clustered] = sum(f.low <= host <= f.high for host in hosts for f in files) / len(hosts) / len(files)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert overlapping[False] > 0.9 and overlapping[True] < 0.35
+
+
 def test_a_failed_commit_stops_the_job(spark, scratch, monkeypatch):
     monkeypatch.setattr(store.FileSystem, "rename", lambda self, source, target: False)
     with pytest.raises(OSError):
