@@ -19,7 +19,7 @@ from perfscope.llm.tables import saved
 
 RANGE_BYTES = 32 << 20
 SAMPLES_PER_RANGE = 64
-LEAST_RANGES = 256
+LEAST_RANGES, MOST_RANGES = 256, 4096  # the sample that the driver sees stays below three megabytes
 GROUP_SHARE = 100  # equal texts stay together up to a hundredth of a shard
 
 
@@ -44,7 +44,8 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     sized = saved(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                               F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")), "sized")
     total = sized.agg(F.sum("size")).first()[0] or 0
-    ranges = max(LEAST_RANGES, total // RANGE_BYTES)
+    wanted = max(LEAST_RANGES, total // RANGE_BYTES)
+    ranges = min(wanted, MOST_RANGES)  # in larger corpora each is divided again below
     # A document is drawn with a probability in proportion to its size.
     chance = F.col("size") * (SAMPLES_PER_RANGE * ranges / max(1, total))
     drawn = sized.where((F.pmod(F.xxhash64("key", "doc_id"), F.lit(1 << 30)) / (1 << 30)) < chance).select("key")
@@ -56,20 +57,21 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
             yield pd.Series(np.searchsorted(bounds.value, key.to_numpy(), side="right"))
 
     ranged = saved(sized.withColumn("range", range_of("key")), "ranged")
-    limit = 2 * max(1, total // ranges)
-    # Row counts of the small tables below follow the number of ranges, not of documents.
+    limit = 2 * max(1, total // wanted)
+    # A table by range is small; those by part of a range grow with the corpus and are never broadcast by force.
     full = ranged.groupBy("range").agg(F.sum("size").alias("held")).where(F.col("held") > limit)
     heavy = saved(ranged.join(F.broadcast(full), "range").groupBy("range", "key").agg(F.sum("size").alias("weight"))
                   .where(F.col("weight") > limit).withColumn("spread", F.ceil(F.col("weight") / limit)), "heavy-texts")
     rest = full.join(heavy.groupBy("range").agg(F.sum("weight").alias("heavy")), "range", "left")
     parts = saved(rest.select("range", F.ceil((F.col("held") - F.coalesce("heavy", F.lit(0))) / limit).alias("parts")), "parts")
     # The parts of a heavy text follow those of the other texts of its range.
-    own = (_running(heavy.withColumn("n", F.col("spread")), ["key"], "skipped", "range").join(parts, "range")
+    earlier = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    own = (heavy.withColumn("skipped", F.coalesce(F.sum("spread").over(earlier), F.lit(0))).join(parts, "range")
            .select("range", "key", "weight", "spread", (F.col("parts") + F.col("skipped")).alias("lead")))
-    cut = (ranged.join(F.broadcast(parts), "range", "left").join(F.broadcast(own), ["range", "key"], "left")
+    cut = (ranged.join(F.broadcast(parts), "range", "left").join(own, ["range", "key"], "left")
            .withColumn("part", F.when(F.col("lead").isNull(), F.pmod(F.xxhash64("key", F.lit(1)), F.greatest("parts", F.lit(1))))
                        .otherwise(F.col("lead") + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("spread")))))
-    bases = (_running(cut.groupBy("range", "part", "lead").agg(F.sum("size").alias("n")), ["range", "part"], "before")
+    bases = (_running(cut.groupBy("range", "part", "lead").agg(F.sum("size").alias("n")))
              .withColumn("text_start", F.min("before").over(Window.partitionBy("range", "lead"))).drop("lead"))
 
     inside = Window.partitionBy("range", "part").orderBy("key", "doc_id")
@@ -78,18 +80,23 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     placed = (cut.withColumn("end", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("start", F.col("end") - F.col("size"))
               .withColumn("group", F.sum("size").over(same)).withColumn("first", F.min("start").over(same))
-              .join(F.broadcast(bases), ["range", "part"])
+              .join(bases, ["range", "part"])
               .withColumn("at", F.when(F.coalesce("weight", "group") * GROUP_SHARE > share, F.col("before") + F.col("start"))
                           .when(F.col("lead").isNull(), F.col("before") + F.col("first")).otherwise(F.col("text_start")))
               .withColumn("shard", F.least(F.floor(F.col("at") / share), F.lit(shards - 1)).cast("int")))
     placed = saved(placed.select("doc_id", "size", "text_crc32", "shard", "range", "part", "key"), "placed")
-    slots = _running(placed.groupBy("shard", "range", "part").agg(F.count("*").alias("n")), ["range", "part"], "before", "shard")
+    slots = _running(placed.groupBy("shard", "range", "part").agg(F.count("*").alias("n")), "shard")
     row = F.row_number().over(Window.partitionBy("shard", "range", "part").orderBy("key", "doc_id"))
-    return (placed.withColumn("row", row).join(F.broadcast(slots), ["shard", "range", "part"])
+    return (placed.withColumn("row", row).join(slots, ["shard", "range", "part"])
             .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("row") - 1).alias("slot")))
 
 
-def _running(counts: DataFrame, order: list[str], name: str, *within: str) -> DataFrame:
-    """``n`` of all earlier rows, in a table of one row for each part of a range."""
-    window = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn(name, F.coalesce(F.sum("n").over(window), F.lit(0))).drop("n")
+def _running(counts: DataFrame, *within: str) -> DataFrame:
+    """``before``: the sum of ``n`` over all earlier parts of ranges. Whole ranges
+    are added up first, so that no task sees the parts of more than one."""
+    earlier = lambda by, order: Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = (counts.groupBy(*within, "range").agg(F.sum("n").alias("n"))
+             .select(*within, "range", F.coalesce(F.sum("n").over(earlier(within, "range")), F.lit(0)).alias("base")))
+    inside = F.coalesce(F.sum("n").over(earlier([*within, "range"], "part")), F.lit(0))
+    return counts.withColumn("inside", inside).join(whole, [*within, "range"]).withColumn(
+        "before", F.col("base") + F.col("inside")).drop("n", "base", "inside")

@@ -198,6 +198,19 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert sharding.with_shards(docs).count() == docs.count() and sharding.with_shards(empty).count() == 0
 
 
+def test_few_ranges_of_a_large_corpus_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 2000)
+    monkeypatch.setattr(sharding, "LEAST_RANGES", 2)
+    monkeypatch.setattr(sharding, "MOST_RANGES", 3)
+    texts = ["hot text"] * 12_000 + [f"text {i % 6000}" for i in range(12_000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sharding.with_shards(rows, 8).join(rows, "doc_id").toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(found) == len(texts) and len(sizes) == 8 and sizes.max() < 1.02 * sizes.min()
+    assert found[found.text != "hot text"].groupby("text").shard.nunique().max() == 1
+    assert all(sorted(part.slot) == list(range(len(part))) for _, part in found.groupby("shard"))
+
+
 def test_equal_texts_share_a_shard_beside_heavy_ones(spark):
     for heavy in ([(-i, "hot text") for i in range(1, 12_000)],
                   [(i * 10_000 - 200_000, " ".join(some_words(150, i % 10))) for i in range(20)]):
