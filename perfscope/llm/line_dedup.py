@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.llm.set_links import linked_classes
-from perfscope.llm.tables import saved
+from perfscope.llm.tables import PassingTables, saved
 from perfscope.llm.word_sets import bucket_counts, buckets, distinct, hashed_words, parities, parts_of, word_hashes
 
 LINE_BITS = 17
@@ -93,15 +93,19 @@ def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFra
                         ["row", "doc_id", "line", "unit", "node", "size", "parity", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    described = saved(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
-        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, parity long, prefix array<long>"), "lines")
+    whole, distinct_lines = PassingTables(spark, "lines"), PassingTables(spark, "distinct-lines")
+    described = whole.saved(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
+        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, parity long, prefix array<long>"), "described")
     # Smaller sets are linked to equal ones only, and those are one node already.
-    records = saved(described.where(100 * F.col("size") >= percent * (F.col("size") + 1))
+    records = distinct_lines.saved(described.where(100 * F.col("size") >= percent * (F.col("size") + 1))
                     .select("node", "unit", "size", F.lit(1).alias("needs"), "parity", "prefix")
-                    .dropDuplicates(["node"]), "distinct-lines")
+                    .dropDuplicates(["node"]), "records")
+    lines = saved(described.select("row", "doc_id", "line", "node"), "lines")
+    whole.delete()
     units = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("unit"), "text")
     classes = linked_classes(records, units, line_sets, percent)
-    return described.select("row", "doc_id", "line", "node"), classes
+    distinct_lines.delete()
+    return lines, classes
 
 
 def _described(text: bytes, counts: np.ndarray, percent: int, min_words: int) -> Iterator[tuple]:

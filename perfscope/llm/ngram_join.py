@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfscope.llm.set_links import linked_classes, list_array
-from perfscope.llm.tables import saved
+from perfscope.llm.tables import PassingTables, saved
 from perfscope.llm.word_sets import bucket_counts, buckets, parities, rarest_first, set_hash, shingles
 
 MAX_MATCHES = 4
@@ -73,12 +73,16 @@ def ngram_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     own = [c for c in docs.columns if c != "text"]
     inner = docs.select(F.struct(*own).alias("own"), F.xxhash64("text").alias("unit"), "text")
     kinds = f"own {inner.schema['own'].dataType.simpleString()}, unit long, node long, size int, needs int, parity long, prefix array<long>, spread array<int>"
-    described = saved(inner.mapInArrow(describe, kinds), "shingled")
-    records = saved(described.where("size > 0").select("node", "unit", "size", "needs", "parity", "prefix", "spread")
-                    .dropDuplicates(["node"]), "distinct-sets")
+    whole, distinct_sets = PassingTables(spark, "shingled"), PassingTables(spark, "distinct-sets")
+    described = whole.saved(inner.mapInArrow(describe, kinds), "described")
+    records = distinct_sets.saved(described.where("size > 0").select("node", "unit", "size", "needs", "parity", "prefix", "spread")
+                                  .dropDuplicates(["node"]), "records")
+    sets = saved(described.select("own", "size", "node"), "sets")
+    whole.delete()
     classes = linked_classes(records, docs.select(F.xxhash64("text").alias("unit"), "text"),
                              lambda texts: [tokens_of(text) for text in texts], percent)
-    return (described.select("own.*", F.col("size").cast("long").alias("n_shingles"), "node")
+    distinct_sets.delete()
+    return (sets.select("own.*", F.col("size").cast("long").alias("n_shingles"), "node")
             .join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")))
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perfscope.llm.tables import release_shuffles, saved
+from perfscope.llm.tables import PassingTables, release_shuffles, saved
 from perfscope.llm.word_sets import KeyFilter
 
 MAX_STEPS = 60
@@ -74,7 +74,7 @@ def _reachable(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
-              sets_of: Callable[[list[str | None]], list[np.ndarray]], percent: int) -> DataFrame:
+              sets_of: Callable[[list[str | None]], list[np.ndarray]], percent: int, passing: PassingTables) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold.
 
     Two sets share at most the smaller count of each class of their spreads.
@@ -87,13 +87,13 @@ def _verified(pairs: DataFrame, records: DataFrame, units: DataFrame,
         most = F.aggregate(F.zip_with("x.spread", "y.spread", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
         pairs = pairs.join(x, "a").join(y, "b").where(
             (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))).select("a", "b")
-    pairs = saved(pairs, "pairs")
+    pairs = passing.saved(pairs, "pairs")
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    members = saved(records.select("node", "unit", "needs", "prefix").join(nodes, "node"), "members")
+    members = passing.saved(records.select("node", "unit", "needs", "prefix").join(nodes, "node"), "members")
     probable = units.sparkSession.sparkContext.broadcast(KeyFilter(members.select("unit")))  # 8 MB at any input size
     tokens = (units.select("unit", "text").mapInArrow(_token_lists(sets_of, probable), "unit long, tokens array<long>")
               .dropDuplicates(["unit"]))
-    sets = saved(members.join(tokens, "unit").drop("unit"), "sets")
+    sets = passing.saved(members.join(tokens, "unit").drop("unit"), "sets")
     x = sets.select(F.col("node").alias("a"), F.struct("needs", "prefix", "tokens").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.struct("needs", "prefix", "tokens").alias("y"))
     shared = F.size(F.array_intersect("x.tokens", "y.tokens"))
@@ -111,11 +111,12 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
     candidates are made again. Returns ``node`` and ``root`` for the nodes of
     classes of two or more, other than their roots.
     """
+    passing = PassingTables(units.sparkSession, "set-links")
     postings = records.select("node", "size", "parity", F.posexplode("prefix").alias("pos", "token"))
     # The head is the set with the fewest rarer tokens; 48 bits tell sets of one token apart.
     place = F.shiftleft(F.col("pos").cast("long"), 48).bitwiseOR(F.col("node").bitwiseAND((1 << 48) - 1))
     heads = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1").drop("n")
-    shared = saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
+    shared = passing.saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
     release_shuffles(units.sparkSession)
 
     rows = shared.select("token", "is_head", F.struct("node", "size", "parity", "pos").alias("x"))
@@ -123,8 +124,9 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
     stars = (rows.alias("r").join(first.alias("f"), (F.col("r.token") == F.col("f.token"))
                                   & (F.col("x.node") != F.col("y.node")) & _reachable(percent))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = saved(_verified(stars, records, units, sets_of, percent), "links")
-    classes = components(links)
+    checked = PassingTables(units.sparkSession, "checked-sets")
+    classes = components(_verified(stars, records, units, sets_of, percent, checked))
+    checked.delete()
 
     known = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_tokens = (known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -136,8 +138,10 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
                                  (F.col("l.token") == F.col("r.token")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _verified(rest, records, units, sets_of, percent)
-    return components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    more = _verified(rest, records, units, sets_of, percent, passing)
+    found = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    passing.delete()
+    return found
 
 
 def _token_lists(sets_of: Callable[[list[str | None]], list[np.ndarray]], probable):

@@ -36,6 +36,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class PassingTables:
+    """Saved tables that only some steps of one computation need. They lie in a
+    folder of their own, which ``delete`` removes once no later step reads them."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._made = spark, new_work_dir(spark, name), 0
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        small_batches(self._spark)
+        self._made += 1
+        path = f"{self._folder}/{name}-{self._made}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def delete(self) -> None:
+        """Delete the tables, and the shuffle files of the queries that read them."""
+        folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        release_shuffles(self._spark)
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")

@@ -14,6 +14,7 @@ from perfscope.llm import (decontaminate, language_id, line_dedup, neighbours, n
                            token_files, toxicity, word_bpe, word_sets)
 from perfscope.llm.jobs import tokenizer
 from perfscope.llm.wavelet import WaveletMatrix, write_matrix
+from perfscope.session import work_root
 
 # All texts here are made up for the tests.
 KINDS = "doc_id long, text string, score string, node string"
@@ -283,3 +284,12 @@ def test_every_stage_takes_odd_rows(spark, docs, empty):
             out = stage(spark, rows, folder)
             assert i == len(corpus_pipeline.STAGES) - 1 or out.columns == rows.columns
             assert out.count() <= rows.count()
+
+
+def test_line_dedup_leaves_no_large_table_behind(spark):
+    before = set(os.listdir(work_root(spark)))
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(words[i:i + 40]) + "\n" + " ".join(words[i:i + 39])) for i in range(200)]
+    line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(work_root(spark))) - before}
+    assert left == {"lines", "first-lines", "links"}
