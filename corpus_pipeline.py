@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor left and the
 folder of the stored tables, and returns documents. ``run`` writes the result
-of each stage to the shared work folder and reads it again for the next.
+of each stage to the shared work folder, reads it again for the next and then
+deletes it; that of the last stage stays.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from perfscope.llm import decontaminate, line_dedup, ngram_join, toxicity, word_bpe
 from perfscope.llm.jobs import tokenizer
-from perfscope.llm.tables import packed, read, saved, unpacked
+from perfscope.llm.tables import PassingTables, packed, read, unpacked
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +61,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the stored documents."""
-    docs = read(spark, folder, "documents")
+    docs, before = read(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        result = PassingTables(spark, name.replace(" ", "-"))
+        docs = result.saved(stage(spark, docs, folder), "documents")
+        if before:
+            before.delete()
+        before = result
     return docs
