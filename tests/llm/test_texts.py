@@ -293,3 +293,13 @@ def test_line_dedup_leaves_no_large_table_behind(spark):
     line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     left = {name.rsplit("-", 1)[0] for name in set(os.listdir(work_root(spark))) - before}
     assert left == {"lines", "first-lines", "links"}
+
+
+def test_quality_is_learned_from_every_labelled_text(spark):
+    texts = [" ".join(some_words(30, i)) + (" !! ?? ** 77" * (i % 9) if i % 3 == 0 else ".") for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(240)], "doc_id long, quality int")
+    model = quality.learn_quality(docs, labels, 60)
+    assert np.allclose(model["mean"], np.mean([quality.features(text) for text in texts], axis=0))
+    rated = quality.with_quality(docs, model).join(labels, "doc_id")
+    assert rated.where("(score >= 0.3) = (quality = 1)").count() > 220
