@@ -492,8 +492,7 @@ def _run_available(query) -> None:
 def stream_ingest_packets(spark, tables_dir, store_root: str | None = None):
     """Streaming ingest of the packets; returns the stored requests."""
     root = store_root or new_work_dir(spark, "stream_ingest")
-    stream = packets.read_packets(spark, stream_pattern(tables_dir, "packets"), streaming=True,
-                                  max_files_per_trigger=1)
+    stream = packets.read_packets(spark, stream_pattern(tables_dir, "packets"), streaming=True)
     q = stream_ingest.start_ingest(stream, _table(spark, tables_dir, "dictionary_entries"), root,
                                    f"{root}/_checkpoint", {"availableNow": True})
     _run_available(q)

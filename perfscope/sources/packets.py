@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from perfscope.operators.normalize import reject_reason
 from perfscope.schemas import PACKETS, WIRE, WIRE_COLUMNS
 from perfscope.sources import wire_format
+from perfscope.sources.tables import BATCH_BYTES
 
 DECODED = T.StructType([*WIRE.fields, T.StructField("decode_error", T.StringType()),
                         T.StructField("payload", T.BinaryType())])
@@ -27,13 +28,14 @@ def read_packets(spark: SparkSession, path: str, streaming: bool = False,
 
     A batch read first compares the files' own schema with the declared one
     and fails on any difference; every read also fails on a row whose
-    columns are missing.
+    columns are missing. A micro-batch of a stream takes ``BATCH_BYTES`` of
+    files, or as many files as ``max_files_per_trigger`` says.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if streaming:
         reader = spark.readStream.schema(PACKETS)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+        reader = reader.option(*limit)
         return _check_columns(reader.parquet(path))
     stored = spark.read.parquet(path).schema
     declared = {f.name: f.dataType for f in PACKETS.fields}

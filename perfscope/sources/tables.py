@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perfscope.schemas import TABLES
 
+# Bytes of files in one micro-batch of a stream that has to catch up. Every batch has
+# a fixed cost, so their number follows the data and not how many files hold it.
+BATCH_BYTES = 512 << 20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -31,8 +35,8 @@ def stream_pattern(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The same table as a file stream, with its declared schema."""
     use_utc(spark)
-    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", 1)
             .parquet(stream_pattern(tables_dir, name)))

@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from perfscope import jobs
 from perfscope.operators.rollups import BASE_ROLLUP, rollup
 from perfscope.schemas import REQUESTS
 from perfscope.sources import store
@@ -88,3 +90,11 @@ def test_stream_ingest_survives_restart_and_replay(spark, scratch, sf0001):
     assert entries.count() == entries.select("column_name", "value").distinct().count()
     want = new_dictionary_entries(build_dictionary(decode_packets(packets)), known)
     assert entries.count() == want.count()
+
+
+@pytest.mark.parametrize("job, stored", [("stream_ingest_packets", "requests")])
+def test_small_files_share_a_micro_batch(spark, scratch, sf0001, job, stored):
+    for table in ("packets", "requests", "wire_records", "dictionary_entries"):
+        read_table(spark, sf0001, table).repartition(3).write.parquet(f"{scratch}/tables/{table}.parquet")
+    getattr(jobs, job)(spark, f"{scratch}/tables", f"{scratch}/store")
+    assert len(store.FileSystem(spark, scratch).list_dirs(f"{scratch}/store/{stored}")) == 2  # a batch and the staging folder
