@@ -38,5 +38,5 @@ def stream_pattern(tables_dir: str, name: str) -> str:
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The same table as a file stream, with its declared schema."""
     use_utc(spark)
-    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(stream_pattern(tables_dir, name)))
