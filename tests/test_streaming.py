@@ -96,7 +96,8 @@ def test_stream_ingest_survives_restart_and_replay(spark, scratch, sf0001):
                                          ("stream_packets_to_reports", "requests"),
                                          ("stream_ingest_counts", "ingest_counts"),
                                          ("stream_base_rollup", "state"),
-                                         ("stream_dictionary", "entries")])
+                                         ("stream_dictionary", "entries"),
+                                         ("stream_tag_rollup", "state")])
 def test_small_files_share_a_micro_batch(spark, scratch, sf0001, job, stored):
     for table in ("packets", "requests", "wire_records", "dictionary_entries"):
         read_table(spark, sf0001, table).repartition(3).write.parquet(f"{scratch}/tables/{table}.parquet")
