@@ -22,7 +22,7 @@ from perfscope.plans.ingest import REQUEST_SORT
 from perfscope.schemas import DICTIONARY, REQUESTS, STORED_REQUESTS
 from perfscope.sources import store
 
-FILE_BYTES = 256 << 20
+FILE_BYTES = 64 << 20  # one task sorts the rows of a file, several times as large in memory
 
 
 @dataclass(frozen=True)
