@@ -22,16 +22,18 @@ classes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perfscope.llm.tables import PassingTables, release_shuffles, saved
 from perfscope.llm.word_sets import KeyFilter
 
 MAX_STEPS = 60
+SLICES = 4  # of the prefix tokens, compared one after another
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -111,39 +113,59 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
     candidates are made again. Returns ``node`` and ``root`` for the nodes of
     classes of two or more, other than their roots.
     """
-    passing = PassingTables(units.sparkSession, "set-links")
-    postings = records.select("node", "size", "parity", F.posexplode("prefix").alias("pos", "token"))
-    # The head is the set with the fewest rarer tokens; 48 bits tell sets of one token apart.
-    place = F.shiftleft(F.col("pos").cast("long"), 48).bitwiseOR(F.col("node").bitwiseAND((1 << 48) - 1))
-    heads = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1").drop("n")
-    shared = passing.saved(postings.join(heads, "token").withColumn("is_head", place == F.col("head")).drop("head"), "postings")
-    release_shuffles(units.sparkSession)
-
-    rows = shared.select("token", "is_head", F.struct("node", "size", "parity", "pos").alias("x"))
-    first = rows.where("is_head").select("token", F.col("x").alias("y"))
-    stars = (rows.alias("r").join(first.alias("f"), (F.col("r.token") == F.col("f.token"))
-                                  & (F.col("x.node") != F.col("y.node")) & _reachable(percent))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    checked = PassingTables(units.sparkSession, "checked-sets")
+    passing, checked = (PassingTables(units.sparkSession, name) for name in ("set-links", "checked-sets"))
+    each = F.struct("node", "size", "parity", "pos")
+    # The head is the set with the fewest rarer tokens.
+    in_order = Window.partitionBy("token").orderBy("pos", "node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def with_heads(postings: DataFrame) -> DataFrame:
+        return (postings.select(each.alias("x"), F.first(each).over(in_order).alias("y"))
+                .where((F.col("x.node") != F.col("y.node")) & _reachable(percent)))
+
+    stars = _pairs_by_token(records.select("node", "size", "parity", "prefix"), with_heads, checked)
     classes = components(_verified(stars, records, units, sets_of, percent, checked))
     checked.delete()
 
-    known = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_tokens = (known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                   .where("low <> high").select("token"))
-    release_shuffles(units.sparkSession)
-    # Not saved: both sides of the join read the same shuffle files.
-    left = known.join(open_tokens, "token").select("token", F.struct("node", "size", "parity", "pos", "root").alias("x"))
-    rest = (left.alias("l").join(left.select("token", F.col("x").alias("y")).alias("r"),
-                                 (F.col("l.token") == F.col("r.token")) & (F.col("x.node") < F.col("y.node"))
-                                 & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    of_token = Window.partitionBy("token")
+
+    def between_classes(postings: DataFrame) -> DataFrame:
+        left = (postings.select("token", F.struct("node", "size", "parity", "pos", "root").alias("x"),
+                                F.min("root").over(of_token).alias("low"), F.max("root").over(of_token).alias("high"))
+                .where("low <> high").select("token", "x"))
+        # ``y`` is the smaller set, so that _reachable allows it early positions only.
+        smaller = (left.where((100 + percent) * F.col("x.pos") <= (100 - percent) * F.col("x.size"))
+                   .select("token", F.col("x").alias("y")))
+        in_size_order = F.struct("y.size", "y.node") < F.struct("x.size", "x.node")
+        return left.alias("l").join(smaller.alias("r"), (F.col("l.token") == F.col("r.token")) & in_size_order
+                                    & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
+
+    known = passing.saved(records.select("node", "size", "parity", "prefix").join(classes, "node", "left")
+                          .withColumn("root", F.coalesce("root", "node")), "known")
+    rest = _pairs_by_token(known, between_classes, passing)
     more = _verified(rest, records, units, sets_of, percent, passing)
     found = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     passing.delete()
     return found
 
 
+def _pairs_by_token(records: DataFrame, pairs_of: Callable[[DataFrame], DataFrame], passing: PassingTables) -> DataFrame:
+    """The different pairs (a, b) of the nodes x and y that ``pairs_of`` finds among
+    the sets of each prefix token.
+
+    One slice of the tokens follows the other, so that the shuffle files of one
+    slice lie on disk at a time: together they are larger than the texts.
+    """
+    others = [c for c in records.columns if c != "prefix"]
+    found = []
+    for i in range(SLICES):
+        postings = (records.select(*others, F.posexplode("prefix").alias("pos", "token"))
+                    .where(F.pmod("token", F.lit(SLICES)) == i))
+        found.append(passing.saved(pairs_of(postings).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+                                   .distinct(), "pairs-of-tokens"))
+        release_shuffles(records.sparkSession)
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def _token_lists(sets_of: Callable[[list[str | None]], list[np.ndarray]], probable):
     """Token sets of the units that the filter lets pass."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

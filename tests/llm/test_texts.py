@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from perfscope.llm import (decontaminate, language_id, line_dedup, neighbours, ngram_join, quality, sharding,
+from perfscope.llm import (decontaminate, language_id, line_dedup, neighbours, ngram_join, quality, set_links, sharding,
                            token_files, toxicity, word_bpe, word_sets)
 from perfscope.llm.jobs import tokenizer
+from perfscope.llm.tables import PassingTables
 from perfscope.llm.wavelet import WaveletMatrix, write_matrix
 from perfscope.session import work_root
 
@@ -303,3 +304,17 @@ def test_quality_is_learned_from_every_labelled_text(spark):
     assert np.allclose(model["mean"], np.mean([quality.features(text) for text in texts], axis=0))
     rated = quality.with_quality(docs, model).join(labels, "doc_id")
     assert rated.where("(score >= 0.3) = (quality = 1)").count() > 220
+
+
+def test_prefix_tokens_are_paired_slice_by_slice(spark):
+    records = spark.createDataFrame([(i, [i // 2, 1000 + i]) for i in range(100)], "node long, prefix array<long>")
+    sizes = []
+
+    def neighbours_of(postings):
+        sizes.append(postings.count())
+        x, y = (postings.select("token", F.struct("node").alias(side)) for side in "xy")
+        return x.join(y, "token").where("x.node < y.node")
+
+    pairs = set_links._pairs_by_token(records, neighbours_of, PassingTables(spark, "test"))
+    assert sorted(map(tuple, pairs.collect())) == [(i, i + 1) for i in range(0, 100, 2)]
+    assert sum(sizes) == 200 and max(sizes) <= 60
