@@ -1,10 +1,10 @@
 """Exact quantiles of groups too large to hold in memory.
 
 A sketch answers exactly while it keeps every value of its group. For the
-groups beyond that, the rows are counted per distinct value, the counts are
-added up over coarse ranges of values, and only the ranges that hold a wanted
-position are looked at value by value. A hot group is spread over its values
-and ranges, so no task sorts or holds a whole group.
+groups beyond that, the rows are counted over coarse ranges of values, which
+every map task does for itself, and only the ranges that hold a wanted position
+are looked at value by value. So few values are shuffled, and no task sorts or
+holds those of a whole group.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from perfscope.functions.quantiles import QUANTILES
 
 
 def value_range(value: Column) -> Column:
-    """A number that never falls as ``value`` rises: about 180 ranges for each
+    """A number that never falls as ``value`` rises: about 22 ranges for each
     doubling, from a millionth up."""
-    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 1e6) * 256)
+    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 1e6) * 32)
 
 
 def large_groups(rows: DataFrame, more_than: int) -> DataFrame:
@@ -34,11 +34,8 @@ def quantiles_by_group(rows: DataFrame, measures: tuple[str, ...], qs=QUANTILES)
     value at 0-based position ``q (n - 1)`` of the group's ascending non-null
     values; a measure without any is NULL.
     """
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                      for m in measures])
-    counts = (rows.select("group", F.inline(cells)).where(F.col("value").isNotNull())
-              .groupBy("group", "measure", "value").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("range", value_range(F.col("value"))))
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"),
+                               value_range(F.col(m).cast("double")).alias("range")) for m in measures])
 
     def holds(position: Column, first: str, n: str) -> Column:
         return (position >= F.col(first)) & (position < F.col(first) + F.col(n))
@@ -47,11 +44,18 @@ def quantiles_by_group(rows: DataFrame, measures: tuple[str, ...], qs=QUANTILES)
     neighbours = [f(p) for p in positions for f in (F.floor, F.ceil)]
 
     whole = Window.partitionBy("group", "measure")
-    ranges = (counts.groupBy("group", "measure", "range").agg(F.sum("n").alias("range_n"))
+    ranges = (rows.select("group", F.inline(cells)).where(F.col("value").isNotNull())
+              .groupBy("group", "measure", "range").agg(F.count(F.lit(1)).alias("range_n"))
               .withColumn("total", F.sum("range_n").over(whole))
               .withColumn("range_first", F.sum("range_n").over(whole.orderBy("range")) - F.col("range_n")))
     wanted = ranges.where(F.array_contains(F.array(*[holds(p, "range_first", "range_n") for p in neighbours]), True))
 
+    # At most two ranges for each measure and quantile.
+    of_group = wanted.groupBy("group").agg(F.collect_list(F.struct("measure", "range")).alias("wanted"))
+    near = F.filter(cells, lambda c: F.array_contains("wanted", F.struct(c["measure"], c["range"])))
+    counts = (rows.join(of_group, "group").select("group", F.inline(near))
+              .groupBy("group", "measure", "range", "value").agg(F.count(F.lit(1)).alias("n")))
+
     inside = Window.partitionBy("group", "measure", "range").orderBy("value")
     values = (counts.join(wanted, ["group", "measure", "range"])
               .withColumn("first", F.col("range_first") + F.sum("n").over(inside) - F.col("n")))

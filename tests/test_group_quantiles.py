@@ -60,3 +60,25 @@ def test_slow_scripts_with_many_requests_are_exact(spark, sf001):
     want = {r.script_name: r.q for r in inside.groupBy("script_name").agg(exact_quantiles("request_time").alias("q")).collect()}
     for r in got:
         assert np.allclose([r.request_time_90, r.request_time_95, r.request_time_99], want[r.script_name], rtol=1e-9)
+
+
+def _shuffled_records(plan) -> list[int]:
+    """Records that each exchange of an executed plan has written."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffled_records(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _shuffled_records(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "ShuffleExchangeExec" else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in _shuffled_records(children.apply(i))]
+
+
+def test_values_far_from_the_quantiles_are_not_shuffled(spark):
+    """Made-up values, all different: six measures of 50,000 rows in one group."""
+    measures = tuple("abcdef")
+    rows = spark.range(50_000).select(F.struct(F.lit("hot").alias("g")).alias("group"),
+                                      *[(F.col("id") / (i + 3.0)).alias(m) for i, m in enumerate(measures)])
+    found = quantiles_by_group(rows, measures)
+    assert np.allclose(found.collect()[0].a_exact, [0.9 * 49_999 / 3, 0.95 * 49_999 / 3, 0.99 * 49_999 / 3])
+    assert max(_shuffled_records(found._jdf.queryExecution().executedPlan())) <= 50_000
