@@ -27,6 +27,7 @@ from perfscope.llm.word_sets import hashes_of, parts_of
 RADIUS = 11  # three bits a block, less one
 SHINGLE = 5
 ITEMS_PER_PASS = 10_000
+CHARACTERS = 500_000  # searched at once; the word counters of more do not fit in a processor's cache
 MAX_WINDOW = 200  # words; byte counters hold up to 255
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 48 or 58 <= c < 97 or 123 <= c < 128 else c
                  for c in range(256))
@@ -67,10 +68,23 @@ def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
     lift = np.uint64(int.from_bytes(bytes([127 - length // 2] * 8), "little"))
     for lane in range(8):
         counted = sums[lane, length:] - sums[lane, :-length]
-        prints |= ((counted + lift) & _HIGH) >> np.uint64(7 - lane)
+        counted += lift
+        counted &= _HIGH
+        counted >>= np.uint64(7 - lane)
+        prints |= counted
     return prints
 
 
+def shingle_places(hashes: np.ndarray) -> np.ndarray:
+    """A number of 20 bits for each run of ``SHINGLE`` words."""
+    n = max(0, len(hashes) - SHINGLE + 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(SHINGLE):
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += hashes[i:i + n]
+    return (total >> np.uint64(44)).astype(np.int64)
+
+
 class ItemIndex:
     """The fingerprints of benchmark items by window length, and their shingles."""
 
@@ -78,12 +92,16 @@ class ItemIndex:
         split = [(item, words_of(text)) for item, text in items]
         self.items = [(item, weighted_shingles(words), len(words)) for item, words in split if words]
         words = [w for _, w in split if w]
+        self.sizes = np.array([len(w) for w in words], np.int64)
+        self.shingled = np.zeros(1 << 20, bool)
         self.tables: dict[int, tuple] = {}
         lengths = window_lengths(min(map(len, words), default=1), max(map(len, words), default=1))
         owned: dict[int, list[tuple[int, int, int]]] = {}
         for i, item in enumerate(words):
             length = max(n for n in lengths if n <= len(item))
-            prints = fingerprints(running_bits(hashes_of(item)), length)
+            hashes = hashes_of(item)
+            self.shingled[shingle_places(hashes)] = True
+            prints = fingerprints(running_bits(hashes), length)
             for offset in {0, len(item) - length}:
                 owned.setdefault(length, []).append((int(prints[offset]), i, offset))
         for length, rows in owned.items():
@@ -96,9 +114,8 @@ class ItemIndex:
         found = [np.empty((2, 0), np.int64)]
         for b, (starts, sizes, rows) in enumerate(blocks):
             value = prints.view(np.uint16)[b::4]
-            left = sizes[value]
-            window = np.flatnonzero(left)
-            left, at = left[window], starts[value[window]]
+            window = np.flatnonzero((sizes > 0).take(value))
+            left, at = sizes[value[window]], starts[value[window]]
             while len(window):  # one candidate of each window at a time
                 row = rows[at]
                 close = np.flatnonzero(np.bitwise_count(prints[window] ^ known[row]) <= RADIUS)
@@ -188,11 +205,17 @@ def passages(texts: list[str | None], index: ItemIndex, threshold: float) -> lis
     hashes = hashes_of([w for words in split for w in words])
     sums = running_bits(hashes)
     first = np.concatenate([[0], np.cumsum([len(w) for w in split])])
+    # How many shingles of any item start before each word: most windows with a near
+    # fingerprint have none around them, and are left out before they are compared.
+    shared = np.concatenate([[0], np.cumsum(index.shingled[shingle_places(hashes)])])
     starts: dict[tuple[int, int], set[int]] = {}
     for length, (_, owners, offsets, _) in index.tables.items():
         prints = fingerprints(sums, length)
         windows, rows = index.near(prints, length)
-        within = owner[windows] == owner[windows + length - 1]
+        sizes = index.sizes[owners[rows]]
+        reach = ((1 - threshold) * sizes).astype(np.int64) + offsets[rows]
+        low, high = (np.clip(at, 0, len(shared) - 1) for at in (windows - reach, windows + reach + sizes))
+        within = (owner[windows] == owner[windows + length - 1]) & ((shared[high] > shared[low]) | (sizes < SHINGLE))
         for window, row in zip(windows[within].tolist(), rows[within].tolist()):
             doc = int(owner[window])
             start = max(0, window - int(first[doc]) - int(offsets[row]))
@@ -244,7 +267,7 @@ def _search(index, threshold: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).field("text").to_pylist()
-            found = [hits for part in parts_of(texts, 2_000_000) for hits in passages(part, index.value, threshold)]
+            found = [hits for part in parts_of(texts, CHARACTERS) for hits in passages(part, index.value, threshold)]
             known = batch.column(1).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([a + b for a, b in zip(known, found)], HIT)], ["row", "leaks"])

@@ -133,6 +133,16 @@ def test_long_items_alone_are_found():
     assert [[(h["item_id"], h["first_word"], h["similarity"]) for h in hits] for hits in found] == [[(1, 20, 1.0)], []]
 
 
+def test_windows_without_a_shingle_of_the_item_are_not_compared(monkeypatch):
+    words = some_words(30, 62)
+    index, compared = decontaminate.ItemIndex([(1, " ".join(words))]), []
+    spans = decontaminate.spans
+    monkeypatch.setattr(decontaminate, "spans", lambda starts, reach: compared.append(starts) or spans(starts, reach))
+    # The same words in another order have the same fingerprint.
+    assert decontaminate.passages([" ".join(words[::-1])], index, 0.8) == [[]] and not compared
+    assert len(decontaminate.passages([" ".join(words)], index, 0.8)[0]) == 1 and compared
+
+
 def test_fingerprints_count_bits_of_each_window():
     hashes = np.random.default_rng(1).integers(0, 2**63, 300, dtype=np.uint64)
     for length in (1, 7, 200):
