@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from perfscope.llm.set_links import linked_classes
 from perfscope.llm.tables import PassingTables, saved
-from perfscope.llm.word_sets import bucket_counts, buckets, distinct, hashed_words, parities, parts_of, word_hashes
+from perfscope.llm.word_sets import (bucket_counts, buckets, distinct, hashed_words, parities, parts_of, upper_parities,
+                                      word_hashes)
 
 LINE_BITS = 17
 LINES = 1 << LINE_BITS  # described at once
@@ -59,7 +60,8 @@ def line_prefixes(tokens: np.ndarray, words: np.ndarray, counts: np.ndarray, per
     identity += _set_sums(tokens, start)
     length = size + (-percent * size) // 100 + 1
     lead = np.arange(len(owner)) - start[owner] < length[owner]
-    return {"node": identity.view(np.int64), "size": size, "parity": parities(tokens, start), "length": length, "prefix": tokens[lead].view(np.int64)}
+    return {"node": identity.view(np.int64), "size": size, "parity": parities(tokens, start),
+            "upper": upper_parities(tokens, start), "length": length, "prefix": tokens[lead].view(np.int64)}
 
 
 def line_sets(lines: list[str | None]) -> list[np.ndarray]:
@@ -90,15 +92,15 @@ def line_classes(docs: DataFrame, percent: int, min_words: int) -> tuple[DataFra
                     doc = np.searchsorted(firsts, at, side="right") - 1
                     yield pa.RecordBatch.from_arrays(
                         [rows.take(pa.array(doc)), ids.take(pa.array(doc)), pa.array(at - firsts[doc], pa.int32()), *columns],
-                        ["row", "doc_id", "line", "unit", "node", "size", "parity", "prefix"])
+                        ["row", "doc_id", "line", "unit", "node", "size", "parity", "upper", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     whole, distinct_lines = PassingTables(spark, "lines"), PassingTables(spark, "distinct-lines")
     described = whole.saved(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
-        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, parity long, prefix array<long>"), "described")
+        describe, f"row long, doc_id {kind}, line int, unit long, node long, size int, parity long, upper long, prefix array<long>"), "described")
     # Smaller sets are linked to equal ones only, and those are one node already.
     records = distinct_lines.saved(described.where(100 * F.col("size") >= percent * (F.col("size") + 1))
-                    .select("node", "unit", "size", F.lit(1).alias("needs"), "parity", "prefix")
+                    .select("node", "unit", "size", F.lit(1).alias("needs"), "parity", "upper", "prefix")
                     .dropDuplicates(["node"]), "records")
     lines = saved(described.select("row", "doc_id", "line", "node"), "lines")
     whole.delete()
@@ -126,7 +128,7 @@ def _described(text: bytes, counts: np.ndarray, percent: int, min_words: int) ->
         lines = lines[use]
         unit = [xxhash.xxh64_intdigest(text[ends[i - 1] + 1 if i else 0:ends[i]], SPARK_SEED) for i in lines]
         yield (lines, pa.array(np.array(unit, np.uint64).view(np.int64)), pa.array(found["node"][use]),
-               pa.array(found["size"][use], pa.int32()), pa.array(found["parity"][use]),
+               pa.array(found["size"][use], pa.int32()), pa.array(found["parity"][use]), pa.array(found["upper"][use]),
                pa.ListArray.from_arrays(pa.array(ends_of_prefix), pa.array(prefix)))
 
 

@@ -5,7 +5,7 @@ for each distinct set, with its size and the leading tokens of its
 rarest-first order (its prefix). Two sets that reach the threshold share a
 token of their prefixes. From there on this module
 
-1. links the sets of each prefix token to one of them, its head, so that a
+1. links the sets of each prefix token to a few of them, its heads, so that a
    group of n near copies costs n comparisons;
 2. compares the pairs that are still in different classes, as far as the
    positions of a shared token allow the threshold to be reached;
@@ -14,9 +14,9 @@ token of their prefixes. From there on this module
 Records have: ``node`` long (identity of the set), ``unit`` long (xxhash64 of a
 text with this set), ``size`` int, ``needs`` int (prefix tokens that it must
 share with a partner that needs as many), ``parity`` long (see
-``word_sets.parities``), ``prefix`` array<long> and, where sets are large,
-``spread`` array<int>: how many tokens of the whole set fall into each of a few
-classes.
+``word_sets.parities``), ``prefix`` array<long>, optionally ``upper`` long (see
+``word_sets.upper_parities``) and, where sets are large, ``spread`` array<int>: how
+many tokens of the whole set fall into each of a few classes.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from perfscope.llm.word_sets import KeyFilter
 
 MAX_STEPS = 60
 SLICES = 4  # of the prefix tokens, compared one after another
+DRAWN_HEADS = 3  # of each prefix token, besides its first set
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -65,11 +66,14 @@ def components(edges: DataFrame) -> DataFrame:
     raise RuntimeError(f"no stable components after {MAX_STEPS} steps")
 
 
-def _reachable(percent: int) -> Column:
+def _reachable(percent: int, halves: bool) -> Column:
     """Whether x and y can reach the threshold if the token at their positions
-    (from 0) is the first that they share, and each odd parity is a difference."""
+    (from 0) is the first that they share, and each odd parity is a difference,
+    counted by ``halves`` where there are upper parities."""
     shared = F.least(F.expr("x.size - x.pos"), F.expr("y.size - y.pos"))
-    apart = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity")))
+    apart = F.bit_count(F.expr("x.parity ^ y.parity"))
+    if halves:
+        apart = F.expr("bit_count(x.upper ^ y.upper) + bit_count(x.parity ^ x.upper ^ y.parity ^ y.upper)")
     return ((100 + percent) * shared >= percent * (F.col("x.size") + F.col("y.size"))) \
         & ((100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))) \
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
@@ -114,22 +118,27 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
     classes of two or more, other than their roots.
     """
     passing, checked = (PassingTables(units.sparkSession, name) for name in ("set-links", "checked-sets"))
-    each = F.struct("node", "size", "parity", "pos")
-    # The head is the set with the fewest rarer tokens.
+    described = [c for c in ("node", "size", "parity", "upper") if c in records.columns]
+    reachable = _reachable(percent, "upper" in described)
+    each = F.struct(*described, "pos")
+    # One head is the set with the fewest rarer tokens. The others are drawn for each
+    # token, since a large group may have few links to the first.
+    of_token = Window.partitionBy("token")
     in_order = Window.partitionBy("token").orderBy("pos", "node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def with_heads(postings: DataFrame) -> DataFrame:
-        return (postings.select(each.alias("x"), F.first(each).over(in_order).alias("y"))
-                .where((F.col("x.node") != F.col("y.node")) & _reachable(percent)))
+        drawn = [F.min(F.struct(F.xxhash64("node", "token", F.lit(i)).alias("lot"), each.alias("head"))).over(of_token)
+                 for i in range(DRAWN_HEADS)]
+        return (postings.select(each.alias("x"), F.first(each).over(in_order).alias("first"), F.array(*drawn).alias("drawn"))
+                .select("x", F.explode(F.concat(F.array("first"), F.col("drawn.head"))).alias("y"))
+                .where((F.col("x.node") != F.col("y.node")) & reachable))
 
-    stars = _pairs_by_token(records.select("node", "size", "parity", "prefix"), with_heads, checked)
+    stars = _pairs_by_token(records.select(*described, "prefix"), with_heads, checked)
     classes = components(_verified(stars, records, units, sets_of, percent, checked))
     checked.delete()
 
-    of_token = Window.partitionBy("token")
-
     def between_classes(postings: DataFrame) -> DataFrame:
-        left = (postings.select("token", F.struct("node", "size", "parity", "pos", "root").alias("x"),
+        left = (postings.select("token", F.struct(*described, "pos", "root").alias("x"),
                                 F.min("root").over(of_token).alias("low"), F.max("root").over(of_token).alias("high"))
                 .where("low <> high").select("token", "x"))
         # ``y`` is the smaller set, so that _reachable allows it early positions only.
@@ -137,9 +146,9 @@ def linked_classes(records: DataFrame, units: DataFrame, sets_of: Callable[[list
                    .select("token", F.col("x").alias("y")))
         in_size_order = F.struct("y.size", "y.node") < F.struct("x.size", "x.node")
         return left.alias("l").join(smaller.alias("r"), (F.col("l.token") == F.col("r.token")) & in_size_order
-                                    & (F.col("x.root") != F.col("y.root")) & _reachable(percent))
+                                    & (F.col("x.root") != F.col("y.root")) & reachable)
 
-    known = passing.saved(records.select("node", "size", "parity", "prefix").join(classes, "node", "left")
+    known = passing.saved(records.select(*described, "prefix").join(classes, "node", "left")
                           .withColumn("root", F.coalesce("root", "node")), "known")
     rest = _pairs_by_token(known, between_classes, passing)
     more = _verified(rest, records, units, sets_of, percent, passing)

@@ -128,6 +128,13 @@ def parities(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(np.uint64(1) << (tokens.view(np.uint64) & np.uint64(63)), starts).view(np.int64)
 
 
+def upper_parities(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The same of the tokens whose next bit is set. With both, sets are told apart
+    by 128 classes: those of long sets are all mixed in 64."""
+    tokens = tokens.view(np.uint64)
+    return np.bitwise_xor.reduceat((tokens >> np.uint64(6) & np.uint64(1)) << (tokens & np.uint64(63)), starts).view(np.int64)
+
+
 def set_hash(tokens: np.ndarray) -> int:
     """Order-free identity of a sorted token set."""
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)

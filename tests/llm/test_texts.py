@@ -328,3 +328,19 @@ def test_prefix_tokens_are_paired_slice_by_slice(spark):
     pairs = set_links._pairs_by_token(records, neighbours_of, PassingTables(spark, "test"))
     assert sorted(map(tuple, pairs.collect())) == [(i, i + 1) for i in range(0, 100, 2)]
     assert sum(sizes) == 200 and max(sizes) <= 60
+
+
+def test_long_lines_that_share_half_their_words_are_ruled_out_by_parities(spark):
+    tokens = np.random.default_rng(5).integers(0, 2**42, (40, 225), dtype=np.uint64)
+
+    def described(sets: np.ndarray) -> list[dict]:
+        return [{"size": 150, "pos": 0, "parity": int(word_sets.parities(s, [0])[0]),
+                 "upper": int(word_sets.upper_parities(s, [0])[0])} for s in sets]
+
+    def reachable(other: np.ndarray) -> int:
+        rows = list(zip(described(tokens[:, :150]), described(other)))
+        each = "struct<size:int,pos:int,parity:long,upper:long>"
+        return spark.createDataFrame(rows, f"x {each}, y {each}").where(set_links._reachable(80, True)).count()
+
+    assert reachable(tokens[:, 75:]) <= 2
+    assert reachable(tokens[:, 16:166]) == 40  # these share 134 of 166
