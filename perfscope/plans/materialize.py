@@ -25,7 +25,7 @@ from perfscope.operators.rollups import (
     rollup_state,
     value_state,
 )
-from perfscope.plans.timerange import bucket_range
+from perfscope.plans.timerange import bucket_range, ceil_to, floor_to, to_utc
 from perfscope.schemas import REQUESTS
 from perfscope.sources import store
 
@@ -97,13 +97,24 @@ def month_bounds(month: int) -> tuple[datetime, datetime]:
 
 
 def rebuild_rollup_month(requests: DataFrame, root: str, month: int,
-                         spec: RollupSpec = STORED_ROLLUP) -> list[int]:
+                         spec: RollupSpec = STORED_ROLLUP, start=None, end=None) -> list[int]:
     """Recompute one month of stored state from the request table and commit
     it as that month's new version; other months are not touched.
 
-    The month predicate is on the raw timestamp, so Parquet skips the row
-    groups of other months (and stored request tables prune by folder).
+    With ``start`` and ``end`` (excluded) only the buckets of that period are
+    recomputed. The month's other buckets are taken over as they are stored, also
+    those whose requests are gone.
+
+    The predicate is on the raw timestamp, so Parquet skips the row groups of
+    other times (and stored request tables prune by folder).
     """
-    start, end = month_bounds(month)
-    rows = requests.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-    return write_rollup(rollup_state(rows, spec), root, spec, months=[month])
+    spark = requests.sparkSession
+    low, high = month_bounds(month)
+    kept = None
+    if start is not None and store.current_month_paths(spark, root, [month]):
+        low, high = max(low, floor_to(to_utc(start), spec.grain)), min(high, ceil_to(to_utc(end), spec.grain))
+        stored = store.read_months(spark, root, state_schema(spark, spec), [month]).drop("month")
+        kept = stored.where((F.col("timestamp") < F.lit(low)) | (F.col("timestamp") >= F.lit(high)))
+    rows = requests.where((F.col("timestamp") >= F.lit(low)) & (F.col("timestamp") < F.lit(high)))
+    state = rollup_state(rows, spec)
+    return write_rollup(state if kept is None else kept.unionByName(state), root, spec, months=[month])

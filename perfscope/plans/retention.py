@@ -54,7 +54,7 @@ def retire_month(spark: SparkSession, requests_root: str, rollup_root: str, plat
 def repair_period(packets: DataFrame, known_dictionary: DataFrame, store_root: str, rollup_root: str, start, end,
                   batch_id: str) -> None:
     """Replace the stored requests from ``start`` (included) to ``end`` by those in
-    the captured packets of that time, and rebuild the months' rollup.
+    the captured packets of that time, and rebuild the rollup of the period.
 
     A packet delivered twice (equal payload and arrival) counts once. Requests
     outside the period stay as they are. ``batch_id`` names the capture and
@@ -84,4 +84,4 @@ def repair_period(packets: DataFrame, known_dictionary: DataFrame, store_root: s
         retired += folders
     store.replace_partitions(spark, root, writers, retired)
     for month in months:
-        materialize.rebuild_rollup_month(month_requests(spark, root, month)[0], rollup_root, month)
+        materialize.rebuild_rollup_month(month_requests(spark, root, month)[0], rollup_root, month, start=start, end=end)

@@ -108,6 +108,23 @@ def test_a_repaired_period_holds_what_was_captured(spark, sf0001, scratch, store
         assert rebuilt.agg(F.sum("request_count")).first()[0] == want.count()
 
 
+def test_a_repair_rebuilds_the_rollup_of_its_period_only(spark, sf0001, scratch, stores):
+    packets = read_packets(spark, table_path(sf0001, "packets"))
+    requests, known = (read_table(spark, sf0001, t) for t in ("requests", "dictionary_entries"))
+    start, end = "2026-04-30 12:00:02", "2026-05-01 12:00:00"
+    materialize.materialize_rollup(requests, f"{scratch}/months")
+    retention.repair_period(packets, known, scratch, f"{scratch}/months", start, end, "one")
+    same(materialize.read_rollup(spark, f"{scratch}/months"), rollup(ingest.read_stored_requests(spark, scratch), exact(BASE_ROLLUP)))
+
+    # April's requests go, and its rollup is all that is left of them.
+    retention.retire_month(spark, f"{scratch}/requests", f"{scratch}/months", f"{scratch}/platform", 202604)
+    earlier = F.col("timestamp") < "2026-04-30 12:00:00"
+    before = materialize.read_rollup(spark, f"{scratch}/months").where(earlier)
+    retention.repair_period(packets, known, scratch, f"{scratch}/months", "2026-04-30 12:00:00", end, "two")
+    assert before.count() > 0
+    same(materialize.read_rollup(spark, f"{scratch}/months").where(earlier), before)
+
+
 def test_running_the_ingest_job_again_stores_nothing(spark, sf0001, scratch):
     counts = []
     for _ in range(2):
